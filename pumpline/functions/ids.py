@@ -20,10 +20,21 @@ def new_run_seed() -> str:
     return uuid.uuid4().hex
 
 
+def _hex16(col: Column) -> Column:
+    # Sixteen lowercase hex digits of a 64-bit hash (two's complement for negatives).
+    return F.lpad(F.lower(F.hex(col)), 16, "0")
+
+
 def file_load_id(run_seed: str, file_name: Column) -> Column:
-    """Lowercase 36-character version-4 UUID derived from the run seed and file name."""
-    h = F.sha2(F.concat(F.lit(run_seed + "/"), file_name), 256)
-    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    """Lowercase 36-character version-4 UUID derived from the run seed and file name.
+
+    Two seeded 64-bit xxHash values of ``seed/file`` give the 128 bits; the
+    version nibble is set to 4 and the variant to one of 8, 9, a, b.
+    """
+    keyed = F.concat(F.lit(run_seed + "/"), file_name)
+    low = F.xxhash64(F.lit("b"), keyed)
+    h = F.concat(_hex16(F.xxhash64(F.lit("a"), keyed)), _hex16(low))
+    variant = F.substring(F.lit("89ab"), (F.pmod(low, F.lit(4)) + 1).cast("int"), 1)
     return F.concat(
         F.substring(h, 1, 8),
         F.lit("-"),

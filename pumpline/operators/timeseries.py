@@ -23,17 +23,21 @@ so no step keeps a whole series in one task:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpline.config import GRID_STEP_MICROS, SENSORS
+from pumpline.session import shared_dir
 
 # Sentinel for a null run number inside join and partition keys. Run numbers are
 # 32-bit, so a value outside that range never collides with a real one.
 _NULL_RUN = -(2**40)
 
-# Grid slots per block: about 28 days of 10-minute slots.
-DEFAULT_BLOCK_SLOTS = 4096
+# Grid slots per block: 2**20 ten-minute slots, about 20 years. A block is the
+# most one task ever holds of a series; longer series are split across tasks.
+DEFAULT_BLOCK_SLOTS = 1 << 20
 
 
 def run_key(col: Column) -> Column:
@@ -69,12 +73,53 @@ def series_bounds(in_runs: DataFrame, step_micros: int = GRID_STEP_MICROS) -> Da
     )
 
 
-def _on_grid_readings(in_runs: DataFrame, bounds: DataFrame, step_micros: int) -> DataFrame:
+# Largest number of series whose bounds are broadcast to every task (about 60
+# bytes each); beyond it the readings meet their bounds in a shuffle join.
+BROADCAST_SERIES_MAX = 1_000_000
+
+
+@dataclass(frozen=True)
+class GridBounds:
+    """Materialized bounds of every series, with what the plan needs to know about them."""
+
+    table: DataFrame  # series_bounds columns plus _nblk
+    n_series: int
+    multi_block: bool
+
+    def side(self) -> DataFrame:
+        """The bounds as a join side: broadcast when their checked row count allows it."""
+        return F.broadcast(self.table) if self.n_series <= BROADCAST_SERIES_MAX else self.table
+
+
+def grid_bounds(in_runs: DataFrame, step_micros: int, block_slots: int) -> GridBounds:
+    """Compute the series bounds once and checkpoint them in the shared folder.
+
+    The bounds are one row per series, small next to the readings; holding
+    them as a checkpoint lets every later step read them instead of
+    re-aggregating the readings, and gives an exact size for the broadcast
+    decision.
+    """
+    spark = in_runs.sparkSession
+    shared_dir(spark)
+    table = (
+        series_bounds(in_runs, step_micros)
+        .withColumn("_nblk", F.floor((F.col("grid_slots") - 1) / F.lit(block_slots)) + 1)
+        .checkpoint(eager=True)
+    )
+    n_series = table.count()
+    multi = table.where(F.col("kept") & (F.col("_nblk") > 1)).limit(1).count() > 0
+    return GridBounds(table, n_series, multi)
+
+
+def _on_grid_readings(
+    in_runs: DataFrame, bounds: GridBounds, step_micros: int, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Readings of kept series with their slot index and whether they sit on the grid."""
-    kept = bounds.where("kept").select(
+    kept = bounds.side().where("kept").select(
         F.col("pozo").alias("_b_pozo"),
         run_key(F.col("numero_equipo")).alias("_b_run"),
         F.unix_micros("first_time").alias("_first_us"),
+        *carry,
     )
     r = in_runs.withColumn("_run", run_key(F.col("numero_equipo")))
     joined = r.join(kept, (r["pozo"] == kept["_b_pozo"]) & (r["_run"] == kept["_b_run"]), "inner")
@@ -89,7 +134,7 @@ def _on_grid_readings(in_runs: DataFrame, bounds: DataFrame, step_micros: int) -
 
 def off_grid_counts(in_runs: DataFrame, step_micros: int = GRID_STEP_MICROS) -> DataFrame:
     """Per kept series: readings, those on a grid time, and those the grid discards."""
-    bounds = series_bounds(in_runs, step_micros)
+    bounds = grid_bounds(in_runs, step_micros, DEFAULT_BLOCK_SLOTS)
     tagged = _on_grid_readings(in_runs, bounds, step_micros)
     agg = tagged.groupBy("pozo", "numero_equipo").agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -106,40 +151,44 @@ def off_grid_counts(in_runs: DataFrame, step_micros: int = GRID_STEP_MICROS) ->
 
 def _grid_rows(
     in_runs: DataFrame,
+    bounds: GridBounds,
     sensors: tuple[str, ...],
     step_micros: int,
     block_slots: int,
 ) -> DataFrame:
     """Slots and on-grid readings of kept series, one shuffle keyed by (pozo, run, block).
 
-    Columns: ``pozo, numero_equipo, _run, _blk, _slot, timestamp, <sensors>``.
+    Columns: ``pozo, numero_equipo, _run, _blk, _nblk, _slot, _is_reading,
+    timestamp, <sensors>``, sorted within each partition by ``_row_order``.
     A slot holding readings keeps exactly those readings; an empty slot is one
-    all-null row.
+    all-null row. ``_nblk`` (blocks in the series) is constant per series and
+    rides along as a partition key, so a filter on it reaches the sources.
     """
     n = _partitions(in_runs)
-    bounds = series_bounds(in_runs, step_micros)
-    tagged = _on_grid_readings(in_runs, bounds, step_micros)
+    tagged = _on_grid_readings(in_runs, bounds, step_micros, carry=("_nblk",))
     readings = tagged.where("_on_grid").select(
         "pozo",
         "numero_equipo",
         "_run",
-        (F.col("_slot") / F.lit(block_slots)).cast("long").alias("_blk"),
+        F.floor(F.col("_slot") / F.lit(block_slots)).alias("_blk"),
+        "_nblk",
         "_slot",
+        F.lit(True).alias("_is_reading"),
         "timestamp",
         *sensors,
-        F.lit(True).alias("_is_reading"),
     )
 
-    kept = bounds.where("kept").select(
+    kept = bounds.table.where("kept").select(
         "pozo",
         "numero_equipo",
         run_key(F.col("numero_equipo")).alias("_run"),
         F.unix_micros("first_time").alias("_first_us"),
         "grid_slots",
+        "_nblk",
     )
+    # Two-level generation: one row per block, spread over the cluster, then its slots.
     blocks = kept.withColumn(
-        "_blk",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("grid_slots") - 1) / F.lit(block_slots)))),
+        "_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nblk") - 1))
     ).repartition(n, "pozo", "_run", "_blk")
     block_start = F.col("_blk") * F.lit(block_slots)
     block_end = F.least(block_start + F.lit(block_slots - 1), F.col("grid_slots") - 1)
@@ -148,16 +197,20 @@ def _grid_rows(
         "numero_equipo",
         "_run",
         "_blk",
+        "_nblk",
         "_slot",
+        F.lit(False).alias("_is_reading"),
         F.timestamp_micros(F.col("_first_us") + F.col("_slot") * F.lit(step_micros)).alias("timestamp"),
         *[F.lit(None).cast("double").alias(s) for s in sensors],
-        F.lit(False).alias("_is_reading"),
     )
 
     both = readings.unionByName(slots).repartition(n, "pozo", "_run", "_blk")
-    per_slot = Window.partitionBy("pozo", "_run", "_blk", "_slot")
-    flagged = both.withColumn("_has_reading", F.max(F.col("_is_reading").cast("int")).over(per_slot) == 1)
-    return flagged.where(F.col("_is_reading") | ~F.col("_has_reading")).drop("_is_reading", "_has_reading")
+    # Readings sort before the generated row of their slot, so that row is dropped
+    # exactly when the row before it holds the same slot.
+    in_block = Window.partitionBy("pozo", "_run", "_blk", "_nblk").orderBy(*_row_order(sensors))
+    flagged = both.withColumn("_prev_slot", F.lag("_slot").over(in_block))
+    keep = F.col("_is_reading") | F.col("_prev_slot").isNull() | (F.col("_prev_slot") != F.col("_slot"))
+    return flagged.where(keep).drop("_prev_slot")
 
 
 def readings_grid(
@@ -167,13 +220,15 @@ def readings_grid(
     block_slots: int = DEFAULT_BLOCK_SLOTS,
 ) -> DataFrame:
     """Each kept series on its grid, sensors as read (no filling)."""
-    grid = _grid_rows(in_runs, sensors, step_micros, block_slots)
+    bounds = grid_bounds(in_runs, step_micros, block_slots)
+    grid = _grid_rows(in_runs, bounds, sensors, step_micros, block_slots)
     return grid.select("timestamp", *sensors, "pozo", "numero_equipo")
 
 
 def _row_order(sensors: tuple[str, ...]) -> list[Column]:
-    # Time, then sensor values in column order: NaN above numbers, nulls last.
-    return [F.col("_slot").asc()] + [F.col(s).asc_nulls_last() for s in sensors]
+    # Time, then readings before a generated empty slot, then sensor values in
+    # column order: NaN above numbers, nulls last.
+    return [F.col("_slot").asc(), F.col("_is_reading").desc()] + [F.col(s).asc_nulls_last() for s in sensors]
 
 
 def _present(s: str) -> Column:
@@ -192,16 +247,44 @@ def interpolate(
     at position ``i`` between the nearest non-null ``lo`` (at ``i_lo``) and
     ``hi`` (at ``i_hi``) becomes ``lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))``.
     Leading and trailing nulls stay null; NaN is a value.
+
+    Neighbours inside a block come from ``lag``/``lead ... IGNORE NULLS`` over
+    the block's sort, which the grid step already produced. Only series longer
+    than one block need the per-block summary that carries neighbours and row
+    offsets across block edges; the filter on the block count is a partition
+    key, so Catalyst pushes it to the sources and other series skip that work.
     """
-    grid = _grid_rows(in_runs, sensors, step_micros, block_slots)
-    in_block = Window.partitionBy("pozo", "_run", "_blk").orderBy(*_row_order(sensors))
+    bounds = grid_bounds(in_runs, step_micros, block_slots)
+    grid = _grid_rows(in_runs, bounds, sensors, step_micros, block_slots)
+    in_block = Window.partitionBy("pozo", "_run", "_blk", "_nblk").orderBy(*_row_order(sensors))
     ranked = grid.withColumn("_rn", F.row_number().over(in_block).cast("long"))
+    marked = ranked.withColumns({f"_p_{s}": _present(s) for s in sensors})
+    with_near = marked.select(
+        "pozo",
+        "numero_equipo",
+        "_run",
+        "_blk",
+        "_rn",
+        "timestamp",
+        *sensors,
+        *[F.expr(f"lag(_p_{s}, 1) ignore nulls").over(in_block).alias(f"_prev_{s}") for s in sensors],
+        *[F.expr(f"lead(_p_{s}, 1) ignore nulls").over(in_block).alias(f"_next_{s}") for s in sensors],
+    )
+
+    if not bounds.multi_block:
+        return with_near.select(
+            "timestamp", *[_filled(s, F.col("_rn") - 1, F.lit(0), None, None) for s in sensors], "pozo", "numero_equipo"
+        )
 
-    # Per-block summary: row count, first and last non-null (position, value) per sensor.
-    summary = ranked.groupBy("pozo", "_run", "_blk").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.min(_present(s)).alias(f"_first_{s}") for s in sensors],
-        *[F.max(_present(s)).alias(f"_last_{s}") for s in sensors],
+    # Per-block summary of multi-block series: row count, first and last non-null per sensor.
+    summary = (
+        marked.where(F.col("_nblk") > 1)
+        .groupBy("pozo", "_run", "_blk", "_nblk")
+        .agg(
+            F.count(F.lit(1)).alias("_cnt"),
+            *[F.min(f"_p_{s}").alias(f"_first_{s}") for s in sensors],
+            *[F.max(f"_p_{s}").alias(f"_last_{s}") for s in sensors],
+        )
     )
     across = Window.partitionBy("pozo", "_run").orderBy("_blk")
     summary = summary.withColumn(
@@ -223,31 +306,14 @@ def interpolate(
         *[globalize(f"_first_{s}").alias(f"_gfirst_{s}") for s in sensors],
         *[globalize(f"_last_{s}").alias(f"_glast_{s}") for s in sensors],
     )
+    carry_order = Window.partitionBy("_c_pozo", "_c_run").orderBy("_c_blk")
     carries = carries.select(
         "_c_pozo",
         "_c_run",
         "_c_blk",
         "_offset",
-        *[
-            F.expr(f"lag(_glast_{s}, 1) ignore nulls").over(
-                Window.partitionBy("_c_pozo", "_c_run").orderBy("_c_blk")
-            ).alias(f"_cprev_{s}")
-            for s in sensors
-        ],
-        *[
-            F.expr(f"lead(_gfirst_{s}, 1) ignore nulls").over(
-                Window.partitionBy("_c_pozo", "_c_run").orderBy("_c_blk")
-            ).alias(f"_cnext_{s}")
-            for s in sensors
-        ],
-    )
-
-    # Nearest non-null neighbours inside the block, as (position, value).
-    marked = ranked.withColumns({f"_p_{s}": _present(s) for s in sensors})
-    with_near = marked.select(
-        "*",
-        *[F.expr(f"lag(_p_{s}, 1) ignore nulls").over(in_block).alias(f"_prev_{s}") for s in sensors],
-        *[F.expr(f"lead(_p_{s}, 1) ignore nulls").over(in_block).alias(f"_next_{s}") for s in sensors],
+        *[F.expr(f"lag(_glast_{s}, 1) ignore nulls").over(carry_order).alias(f"_cprev_{s}") for s in sensors],
+        *[F.expr(f"lead(_gfirst_{s}, 1) ignore nulls").over(carry_order).alias(f"_cnext_{s}") for s in sensors],
     )
 
     joined = with_near.join(
@@ -255,19 +321,26 @@ def interpolate(
         (with_near["pozo"] == carries["_c_pozo"])
         & (with_near["_run"] == carries["_c_run"])
         & (with_near["_blk"] == carries["_c_blk"]),
-        "inner",
+        "left",
     )
 
-    i = F.col("_offset") + F.col("_rn") - 1
+    offset = F.coalesce(F.col("_offset"), F.lit(0))
+    i = offset + F.col("_rn") - 1
+    return joined.select(
+        "timestamp",
+        *[_filled(s, i, offset, F.col(f"_cprev_{s}"), F.col(f"_cnext_{s}")) for s in sensors],
+        "pozo",
+        "numero_equipo",
+    )
 
-    def filled(s: str) -> Column:
-        prev, nxt = F.col(f"_prev_{s}"), F.col(f"_next_{s}")
-        cprev, cnext = F.col(f"_cprev_{s}"), F.col(f"_cnext_{s}")
-        i_lo = F.coalesce(F.col("_offset") + prev["pos"] - 1, cprev["pos"])
-        lo = F.coalesce(prev["v"], cprev["v"])
-        i_hi = F.coalesce(F.col("_offset") + nxt["pos"] - 1, cnext["pos"])
-        hi = F.coalesce(nxt["v"], cnext["v"])
-        line = lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))
-        return F.when(F.col(s).isNotNull(), F.col(s)).otherwise(line).alias(s)
 
-    return joined.select("timestamp", *[filled(s) for s in sensors], "pozo", "numero_equipo")
+def _filled(s: str, i: Column, offset: Column, cprev: Column | None, cnext: Column | None) -> Column:
+    """Sensor ``s`` with a null filled from its nearest non-null neighbours (global positions)."""
+    prev, nxt = F.col(f"_prev_{s}"), F.col(f"_next_{s}")
+    i_lo, lo = offset + prev["pos"] - 1, prev["v"]
+    i_hi, hi = offset + nxt["pos"] - 1, nxt["v"]
+    if cprev is not None:
+        i_lo, lo = F.coalesce(i_lo, cprev["pos"]), F.coalesce(lo, cprev["v"])
+        i_hi, hi = F.coalesce(i_hi, cnext["pos"]), F.coalesce(hi, cnext["v"])
+    line = lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))
+    return F.when(F.col(s).isNotNull(), F.col(s)).otherwise(line).alias(s)

@@ -22,8 +22,8 @@ def _frames(spark: SparkSession, source_dir: str, **kwargs) -> LakeFrames:
 def required_columns(f: LakeFrames) -> list[tuple[str, DataFrame, list[str]]]:
     """The ten not-null checks of the silver readings and the two gold tables."""
     return [
-        ("lecturas_silver", f.lecturas, ["timestamp", "pozo", "numero_equipo"]),
-        ("sensor_cobertura_real", f.coverage_valid, ["pozo", "numero_equipo", "sensor"]),
+        ("lecturas_silver", f.lecturas_stored, ["timestamp", "pozo", "numero_equipo"]),
+        ("sensor_cobertura_real", f.stored_coverage_valid, ["pozo", "numero_equipo", "sensor"]),
         ("document_chunks", f.daily_chunks, ["id", "pozo", "numero_equipo", "fecha"]),
     ]
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumpline.config import DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ, SENSORS
 from pumpline.operators import bronze, documents, intervals, profile, timeseries
+from pumpline.session import shared_dir
 from pumpline.sources.exports import Exports, load_exports
 
 
@@ -74,6 +75,17 @@ class LakeFrames:
     def sensor_catalog(self) -> DataFrame:
         return profile.sensor_catalog(self.lecturas, self.sensors)
 
+    @cached_property
+    def lecturas_stored(self) -> DataFrame:
+        """The silver readings checkpointed in the shared folder, for plans that read them twice.
+
+        Gold reads the readings once for coverage and again for the chunks;
+        materializing them once (as the daily jobs do with the written table)
+        keeps the resampling from running twice.
+        """
+        shared_dir(self.exports.readings.sparkSession)
+        return self.lecturas.checkpoint(eager=True)
+
     # Gold
     @cached_property
     def coverage(self) -> DataFrame:
@@ -83,9 +95,13 @@ class LakeFrames:
     def coverage_valid(self) -> DataFrame:
         return profile.coverage_valid(self.coverage, self.min_share)
 
+    @cached_property
+    def stored_coverage_valid(self) -> DataFrame:
+        return profile.coverage_valid(profile.sensor_coverage(self.lecturas_stored, self.sensors), self.min_share)
+
     @cached_property
     def valid_long(self) -> DataFrame:
-        return documents.valid_sensor_readings(self.lecturas, self.coverage_valid, self.sensors)
+        return documents.valid_sensor_readings(self.lecturas_stored, self.stored_coverage_valid, self.sensors)
 
     @cached_property
     def daily_chunks(self) -> DataFrame:
