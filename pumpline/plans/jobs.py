@@ -151,7 +151,7 @@ def bronze_parse_failures(lake: Lake) -> DataFrame:
 
 
 def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    readings = lake.spark.read.option("mergeSchema", "true").parquet(lake.path("bronze", BRONZE_READINGS))
+    readings = lake.read("bronze", BRONZE_READINGS, merge_schema=True)
     readings = readings.select(
         "timestamp", *bronze.conform_sensors(readings), "pozo", "id_ingestion", "source_file", "ingestion_timestamp"
     )

@@ -36,6 +36,16 @@ def bronze_ingest(spark: SparkSession, source_dir: str, run_time: dt.datetime |
     return jobs.ingest_bronze(lake, exports, run_time)
 
 
+def new_files_to_ingest_counts(
+    spark: SparkSession, source_dir: str, run_time: dt.datetime | str | None = None
+) -> DataFrame:
+    """New files (not in the ledger) present at ``run_time``, with their row counts."""
+    exports = load_exports(spark, source_dir).landed_by(run_time)
+    return exports.files().join(exports.ledger.select("file_name"), "file_name", "left_anti").select(
+        "file_name", "table_name", F.col("rows").cast("long")
+    )
+
+
 def ledger_update(spark: SparkSession, source_dir: str, run_time: dt.datetime | str | None = None) -> DataFrame:
     """The ledger after one bronze run: earlier entries unchanged, each new file added once."""
     exports = load_exports(spark, source_dir)

@@ -26,6 +26,19 @@ from pumpline.config import LEDGER
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Partition columns that hold text even when they look numeric.
+TEXT_PARTITIONS = frozenset({"pozo", "source_file"})
+
+# How each partitioned table is laid out on storage.
+PARTITIONS = {
+    ("bronze", "sensor_data"): ("source_file",),
+    ("bronze", "equipos"): ("source_file",),
+    ("bronze", "eventos"): ("source_file",),
+    ("silver", "lecturas_silver"): ("pozo",),
+    ("gold", "sensor_cobertura_real"): ("pozo",),
+    ("gold", "document_chunks"): ("pozo",),
+}
+
 LEDGER_SCHEMA = StructType(
     [StructField("file_name", StringType(), True), StructField("ingestion_timestamp", TimestampType(), True)]
 )
@@ -55,7 +68,9 @@ class Lake:
     def create(self) -> "Lake":
         """Create the three layer databases and an empty ledger, keeping what exists."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root.rstrip('/')}/{layer}'"
+            )
         ledger = self.path("bronze", LEDGER)
         if not _exists(self.spark, ledger):
             self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(ledger)
@@ -70,8 +85,22 @@ class Lake:
         fresh.write.mode("append").parquet(self.path("bronze", LEDGER))
 
     # I/O
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+    def read(self, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
+        """Read a table; partition values (well ids, file names) stay text.
+
+        Partition discovery would otherwise infer ``pozo=00417`` as the number
+        417, losing the leading zeros that tell wells apart.
+        """
+        path = self.path(layer, table)
+        reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
+        found = reader.parquet(path).schema
+        pinned = StructType(
+            [
+                StructField(f.name, StringType(), True) if f.name in TEXT_PARTITIONS else f
+                for f in found.fields
+            ]
+        )
+        return reader.schema(pinned).parquet(path)
 
     def exists(self, layer: str, table: str) -> bool:
         return _exists(self.spark, self.path(layer, table))
@@ -103,9 +132,16 @@ class Lake:
         """(Re)register a written folder as an external Parquet table of its layer."""
         name = f"`{self.database(layer)}`.`{table}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
-        if self.spark.catalog.tableExists(f"{self.database(layer)}.{table}"):
-            self.spark.sql(f"REFRESH TABLE {name}")
+        fields = self.read(layer, table).schema.fields
+        parts = PARTITIONS.get((layer, table), ())
+        ordered = [f for f in fields if f.name not in parts] + [f for f in fields if f.name in parts]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{self.path(layer, table)}'"
+        )
+        if parts:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def registered(self) -> DataFrame:
         """One row per registered table of the three layers: ``layer, table_name, n_columns``."""
