@@ -15,12 +15,17 @@ UDF. It is a small per-value helper inside a distributed projection.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.types import StringType
 
+# Python workers may not have this package on their path: ship these functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def value_text_py(value: float | None) -> str:
     """Reference implementation of the rule for one Python value."""
