@@ -46,9 +46,9 @@ def route(file_name: Column, field: str = DEFAULT_FIELD) -> Column:
 def well_from_name(file_name: Column, table_name: str, field: str = DEFAULT_FIELD) -> Column:
     """Well id in the name, failing the query with the file name when it does not fit."""
     pattern = well_pattern(table_name, field)
-    return F.when(
-        file_name.rlike(pattern), F.regexp_extract(file_name, pattern, 1)
-    ).otherwise(
+    well = F.regexp_extract(file_name, pattern, 1)
+    # regexp_extract gives "" when the name does not match (the digits are never empty).
+    return F.when(well != F.lit(""), well).otherwise(
         F.raise_error(
             F.concat(
                 F.lit(f"export file name does not fit {table_name} pattern: "),

@@ -7,8 +7,10 @@ dates, impossible dates, surrounding spaces) becomes null, silently. Run and
 stoppage dates also accept ``T`` as the separator.
 
 The offset makes the result an instant, so parsing never depends on the session
-time zone. Spark's ``XXX`` pattern alone would also accept ``Z``; the regular
-expression guard rules that out.
+time zone. Once the regular expression has fixed the exact shape, Spark's own
+string-to-timestamp cast (a hand-written parser, several times cheaper than a
+pattern formatter) reads it, rejecting impossible dates and times and offsets
+beyond 18 hours, exactly as a strict ``yyyy-MM-dd HH:mm:ssXXX`` pattern would.
 """
 
 from __future__ import annotations
@@ -16,25 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OFFSET = r"[+-]\d{2}(:?)\d{2}"
 READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:?\d{2}$"
 RUN_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}[+-]\d{2}:?\d{2}$"
 
 
-def _parse_space_form(text: Column) -> Column:
-    """Parse guarded ``YYYY-MM-DD HH:MM:SS±offset`` text, either offset form."""
-    colon_offset = F.substring(text, -3, 1) == F.lit(":")
-    return F.when(
-        colon_offset, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    ).otherwise(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXX")))
-
-
 def parse_reading_time(text: Column) -> Column:
     """Reading time: space separator only; null when the text does not fit."""
-    return F.when(text.rlike(READING_TIME_PATTERN), _parse_space_form(text))
+    return F.when(text.rlike(READING_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_run_date(text: Column) -> Column:
     """Run and stoppage dates: ``T`` or space separator; null when the text does not fit."""
     spaced = F.overlay(text, F.lit(" "), F.lit(11), F.lit(1))
-    return F.when(text.rlike(RUN_DATE_PATTERN), _parse_space_form(spaced))
+    return F.when(text.rlike(RUN_DATE_PATTERN), spaced.try_cast("timestamp"))

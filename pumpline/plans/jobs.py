@@ -301,3 +301,43 @@ def run_all(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Export to an external SQL database
+
+# Columns appended per silver table; None means every column.
+JDBC_EXPORT_COLUMNS: dict[str, tuple[str, ...] | None] = {
+    "lecturas_silver": None,
+    "sensor_coverage_silver": ("pozo", "numero_equipo", "sensor"),
+    "equipos_silver": (
+        "pozo",
+        "numero_equipo",
+        "modelo_bomba",
+        "marca_bomba",
+        "modelo_motor",
+        "fecha_entrada_operacion",
+        "fecha_salida_operacion",
+        "estado_equipo",
+    ),
+    "eventos_silver": ("pozo", "numero_equipo", "tipo_evento", "descripcion", "fecha_inicio", "fecha_fin", "comentario"),
+}
+
+
+def export_silver_jdbc(lake: Lake, url: str, properties: dict[str, str] | None = None, batch_size: int = 500) -> DataFrame:
+    """Append four silver tables to same-named tables of a SQL database, ``batch_size`` rows per insert batch.
+
+    Spark's JDBC writer creates missing target tables and appends otherwise
+    (there is no merge, so appending twice doubles the rows). Each executor
+    writes its own partitions over its own connection. Returns
+    ``table_name, rows_appended, rows_after``.
+    """
+    props = dict(properties or {})
+    reports = []
+    for table, columns in JDBC_EXPORT_COLUMNS.items():
+        source = read_lecturas(lake) if table == "lecturas_silver" else lake.read("silver", table)
+        out = source.select(*columns) if columns else source
+        out.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=props)
+        appended = out.count()
+        after = lake.spark.read.jdbc(url, table, properties=props).count()
+        reports.append((table, appended, after))
+    return lake.spark.createDataFrame(reports, "table_name string, rows_appended bigint, rows_after bigint")
