@@ -446,6 +446,37 @@ SELECT l.pozo, l.fecha_entrada, l.ultima_salida, l.estado_actual, c.cantidad_equ
 FROM latest l LEFT JOIN counts c ON l.pozo = c.pozo
 """
 
+LEDGER_REPLAY = """
+WITH rows_ AS (
+    SELECT source_file AS file_name, landed_at FROM well_readings
+    UNION ALL SELECT source_file, landed_at FROM pump_runs
+    UNION ALL SELECT source_file, landed_at FROM pump_stoppages
+),
+files AS (
+    SELECT file_name, min(landed_at) AS first_landed_at FROM rows_
+    WHERE file_name NOT IN (SELECT file_name FROM ingest_ledger WHERE file_name IS NOT NULL)
+    GROUP BY file_name
+),
+sched AS (
+    SELECT file_name, first_landed_at,
+           timezone('America/Mexico_City',
+                    CAST(CAST(timezone('America/Mexico_City', first_landed_at) AS DATE) AS TIMESTAMP) + INTERVAL 6 HOUR)
+               AS same_day
+    FROM files
+),
+runs_ AS (
+    SELECT file_name,
+           CASE WHEN same_day >= first_landed_at THEN same_day
+                ELSE timezone('America/Mexico_City',
+                              CAST(CAST(timezone('America/Mexico_City', first_landed_at) AS DATE) + 1 AS TIMESTAMP)
+                              + INTERVAL 6 HOUR) END AS run_time
+    FROM sched
+)
+SELECT r.file_name, r.run_time, count(*) AS rows_ingested
+FROM runs_ r JOIN rows_ x ON x.file_name = r.file_name AND x.landed_at <= r.run_time
+GROUP BY r.file_name, r.run_time
+"""
+
 # Query name -> statement, for the queries whose result this file states.
 STATEMENTS: dict[str, str] = {
     "parse_reading_times": PARSE_READING_TIMES,
@@ -480,4 +511,5 @@ STATEMENTS: dict[str, str] = {
     "equipment_status": EQUIPMENT_STATUS,
     "latest_run_per_well": LATEST_RUN_PER_WELL,
     "well_summary": WELL_SUMMARY,
+    "ledger_replay": LEDGER_REPLAY,
 }

@@ -215,14 +215,18 @@ def ledger_replay(spark: SparkSession, source_dir: str, tz: str = "America/Mexic
         at_hour(F.date_add(first_day, 1))
     )
     scheduled = files.select("file_name", run_time.alias("run_time"))
-    rows = (
+    # Rows per file and landing instant first (combined map-side), so even a file
+    # holding a large share of all rows reaches the join as a handful of counts.
+    versions = (
         exports.readings.select("source_file", "landed_at")
         .unionByName(exports.runs.select("source_file", "landed_at"))
         .unionByName(exports.stoppages.select("source_file", "landed_at"))
+        .groupBy("source_file", "landed_at")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    joined = rows.join(scheduled, rows["source_file"] == scheduled["file_name"], "inner")
+    joined = versions.join(scheduled, versions["source_file"] == scheduled["file_name"], "inner")
     return (
         joined.where(F.col("landed_at") <= F.col("run_time"))
         .groupBy("file_name", "run_time")
-        .agg(F.count(F.lit(1)).cast("long").alias("rows_ingested"))
+        .agg(F.sum("_n").cast("long").alias("rows_ingested"))
     )

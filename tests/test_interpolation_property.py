@@ -81,3 +81,21 @@ def test_interpolation_matches_direct_restatement(spark, rows, block):
     df = spark.createDataFrame(data, "timestamp timestamp, a double, b double, pozo string, numero_equipo int")
     got = timeseries.interpolate(df, SENSORS, block_slots=block).collect()
     assert norm(tuple(r) for r in got) == norm(expected_rows(rows))
+
+
+def test_partitioning_changes_nothing(spark, data_root):
+    import os
+
+    from pumpline.plans.frames import LakeFrames
+
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = LakeFrames.from_folder(spark, folder).lecturas.collect()
+            results.append(norm(tuple(r) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
