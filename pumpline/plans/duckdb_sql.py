@@ -20,13 +20,14 @@ def _cols(fmt: str, sep: str = ", ") -> str:
 
 
 # Strict text-to-instant parsing: the exact shape first, then DuckDB's %z (both offset forms).
+# Instants are carried as plain timestamps holding UTC wall-clock time.
 _READING_TIME = (
     "CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}[+-]\\d{{2}}:?\\d{{2}}') "
-    "THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S%z') END"
+    "THEN timezone('UTC', try_strptime({t}, '%Y-%m-%d %H:%M:%S%z')) END"
 )
 _RUN_DATE = (
     "CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}[+-]\\d{{2}}:?\\d{{2}}') "
-    "THEN try_strptime(replace({t}, 'T', ' '), '%Y-%m-%d %H:%M:%S%z') END"
+    "THEN timezone('UTC', try_strptime(replace({t}, 'T', ' '), '%Y-%m-%d %H:%M:%S%z')) END"
 )
 
 
@@ -144,9 +145,9 @@ valid_long AS (
 ),
 lines AS (
     SELECT pozo, numero_equipo, "timestamp", sensor, valor,
-           strftime(timezone('America/Mexico_City', "timestamp"), '%Y-%m-%d %H:%M') || ' | ' || sensor || ': ' ||
+           strftime(timezone('America/Mexico_City', timezone('UTC', "timestamp")), '%Y-%m-%d %H:%M') || ' | ' || sensor || ': ' ||
            CASE WHEN valor IS NULL THEN 'null' WHEN isnan(valor) THEN 'nan' ELSE CAST(valor AS VARCHAR) END AS line,
-           CAST(timezone('America/Mexico_City', "timestamp") AS DATE) AS fecha
+           CAST(timezone('America/Mexico_City', timezone('UTC', "timestamp")) AS DATE) AS fecha
     FROM valid_long
 )"""
 
@@ -216,7 +217,7 @@ FROM (SELECT source_file, {run_date('fecha_paro')} AS t FROM pump_stoppages) GRO
 """
 
 NEW_FILES_TO_INGEST = """
-SELECT file_name, min(landed_at) AS first_landed_at FROM (
+SELECT file_name, timezone('UTC', min(landed_at)) AS first_landed_at FROM (
     SELECT source_file AS file_name, landed_at FROM well_readings
     UNION ALL SELECT source_file, landed_at FROM pump_runs
     UNION ALL SELECT source_file, landed_at FROM pump_stoppages
@@ -411,14 +412,14 @@ WHERE NOT EXISTS (
 EQUIPMENT_STATUS = f"""
 WITH {_BRONZE}
 SELECT pozo, numero_equipo, modelo_bomba, marca_bomba, modelo_motor, fecha_entrada_operacion, fecha_salida_operacion,
-       CASE WHEN fecha_salida_operacion IS NULL OR fecha_salida_operacion > now() THEN 'activo' ELSE 'inactivo' END AS estado_equipo
+       CASE WHEN fecha_salida_operacion IS NULL OR fecha_salida_operacion > timezone('UTC', now()) THEN 'activo' ELSE 'inactivo' END AS estado_equipo
 FROM bronze_runs
 """
 
 _LATEST = f"""
 {_BRONZE},
 status AS (
-    SELECT *, CASE WHEN fecha_salida_operacion IS NULL OR fecha_salida_operacion > now() THEN 'activo' ELSE 'inactivo' END AS estado_equipo
+    SELECT *, CASE WHEN fecha_salida_operacion IS NULL OR fecha_salida_operacion > timezone('UTC', now()) THEN 'activo' ELSE 'inactivo' END AS estado_equipo
     FROM bronze_runs
 ),
 latest AS (
@@ -472,7 +473,7 @@ runs_ AS (
                               + INTERVAL 6 HOUR) END AS run_time
     FROM sched
 )
-SELECT r.file_name, r.run_time, count(*) AS rows_ingested
+SELECT r.file_name, timezone('UTC', r.run_time) AS run_time, count(*) AS rows_ingested
 FROM runs_ r JOIN rows_ x ON x.file_name = r.file_name AND x.landed_at <= r.run_time
 GROUP BY r.file_name, r.run_time
 """

@@ -16,9 +16,10 @@ def shared_dir(spark: SparkSession) -> str:
     made and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+        current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="pumpline-ckpt-")
