@@ -150,11 +150,16 @@ def bronze_parse_failures(lake: Lake) -> DataFrame:
 # Silver
 
 
-def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_bronze_readings(lake: Lake) -> DataFrame:
+    """``sensor_data`` in its column order; sensors missing from older files read as nulls."""
     readings = lake.read("bronze", BRONZE_READINGS, merge_schema=True)
-    readings = readings.select(
+    return readings.select(
         "timestamp", *bronze.conform_sensors(readings), "pozo", "id_ingestion", "source_file", "ingestion_timestamp"
     )
+
+
+def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
+    readings = read_bronze_readings(lake)
     runs = lake.read("bronze", BRONZE_RUNS)
     stops = lake.read("bronze", BRONZE_STOPPAGES)
     return readings, runs, stops
@@ -164,6 +169,13 @@ def read_lecturas(lake: Lake) -> DataFrame:
     return lake.read("silver", "lecturas_silver").select(*LECTURAS_COLUMNS)
 
 
+def write_lecturas(lake: Lake, readings: DataFrame, runs: DataFrame, only_present: bool = False) -> None:
+    """Resample bronze readings within their runs and write ``lecturas_silver`` (partitioned by well)."""
+    lecturas = timeseries.interpolate(intervals.readings_in_runs(readings, runs))
+    lake.replace_table("silver", "lecturas_silver", lecturas, partition_by=["pozo"], only_present=only_present)
+    lake.register("silver", "lecturas_silver")
+
+
 def refresh_silver(
     lake: Lake, as_of: dt.datetime | str | None = None, wells: DataFrame | None = None
 ) -> DataFrame:
@@ -179,11 +191,7 @@ def refresh_silver(
         runs_for_readings = runs.join(wells, "pozo", "left_semi")
     else:
         runs_for_readings = runs
-    in_runs = intervals.readings_in_runs(readings, runs_for_readings)
-    lecturas = timeseries.interpolate(in_runs)
-    lake.replace_table("silver", "lecturas_silver", lecturas, partition_by=["pozo"], only_present=wells is not None)
-    lake.register("silver", "lecturas_silver")
-
+    write_lecturas(lake, readings, runs_for_readings, only_present=wells is not None)
     written = read_lecturas(lake)
     lake.replace_table("silver", "sensor_coverage_silver", profile.sensor_catalog(written))
     lake.replace_table("silver", "equipos_silver", profile.equipment_status(runs, as_of))
@@ -208,17 +216,29 @@ def refresh_gold(
     and the two gold tables. With ``wells``, only those wells' partitions are
     recomputed.
     """
-    lecturas = read_lecturas(lake)
-    scope = lecturas.join(wells, "pozo", "left_semi") if wells is not None else lecturas
-    valid = profile.coverage_valid(profile.sensor_coverage(scope), min_share)
+    write_coverage(lake, min_share, wells)
+    write_chunks(lake, tz, wells)
+    return gold_checks(lake)
+
+
+def _scope(df: DataFrame, wells: DataFrame | None) -> DataFrame:
+    return df.join(wells, "pozo", "left_semi") if wells is not None else df
+
+
+def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE, wells: DataFrame | None = None) -> None:
+    """Write ``sensor_cobertura_real`` from the written silver readings."""
+    valid = profile.coverage_valid(profile.sensor_coverage(_scope(read_lecturas(lake), wells)), min_share)
     lake.replace_table("gold", "sensor_cobertura_real", valid, partition_by=["pozo"], only_present=wells is not None)
     lake.register("gold", "sensor_cobertura_real")
-    cobertura = read_gold_cobertura(lake)
-    cob_scope = cobertura.join(wells, "pozo", "left_semi") if wells is not None else cobertura
-    chunks = documents.daily_chunks(documents.valid_sensor_readings(scope, cob_scope), tz)
+
+
+def write_chunks(lake: Lake, tz: str = DEFAULT_TZ, wells: DataFrame | None = None) -> None:
+    """Write ``document_chunks`` from the written silver readings and coverage table."""
+    lecturas = _scope(read_lecturas(lake), wells)
+    cobertura = _scope(read_gold_cobertura(lake), wells)
+    chunks = documents.daily_chunks(documents.valid_sensor_readings(lecturas, cobertura), tz)
     lake.replace_table("gold", "document_chunks", chunks, partition_by=["pozo"], only_present=wells is not None)
     lake.register("gold", "document_chunks")
-    return gold_checks(lake)
 
 
 def read_gold_cobertura(lake: Lake) -> DataFrame:

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_FIELD, DEFAULT_TZ, LEDGER
+from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_FIELD, DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ, LEDGER
+from pumpline.operators.bronze import LoadRun
 from pumpline.functions.localtime import local_day
 from pumpline.plans import jobs
 from pumpline.session import new_work_dir
@@ -73,6 +74,49 @@ def refresh_known_files(spark: SparkSession, source_dir: str, run_time: dt.datet
     return out.select("file_name", "table_name", F.col("rows").cast("long"))
 
 
+def publish_bronze_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``sensor_data`` as written: one Parquet part per export file, read back from a fresh lake."""
+    exports = load_exports(spark, source_dir, with_ledger=False)
+    lake = fresh_lake(spark, "sensor_data")
+    readings_files = exports.files().where(F.col("table_name") == BRONZE_READINGS).select("file_name")
+    plan = jobs.plan_ingest(lake, exports, refresh=True, only_files=readings_files)
+    jobs.write_bronze(lake, plan, LoadRun(), tables=(BRONZE_READINGS,))
+    return jobs.read_bronze_readings(lake)
+
+
+def _silver_readings_lake(spark: SparkSession, source_dir: str, label: str) -> Lake:
+    """A fresh lake holding the bronze readings and runs and the silver readings built from them."""
+    exports = load_exports(spark, source_dir, with_ledger=False)
+    lake = fresh_lake(spark, label)
+    needed = exports.files().where(F.col("table_name").isin(BRONZE_READINGS, BRONZE_RUNS)).select("file_name")
+    plan = jobs.plan_ingest(lake, exports, refresh=True, only_files=needed)
+    jobs.write_bronze(lake, plan, LoadRun(), tables=(BRONZE_READINGS, BRONZE_RUNS))
+    jobs.write_lecturas(lake, jobs.read_bronze_readings(lake), lake.read("bronze", BRONZE_RUNS))
+    return lake
+
+
+def publish_lecturas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``lecturas_silver`` as written by the silver job, read back."""
+    return jobs.read_lecturas(_silver_readings_lake(spark, source_dir, "lecturas"))
+
+
+def publish_coverage(
+    spark: SparkSession, source_dir: str, min_share: float = DEFAULT_MIN_VALID_SHARE
+) -> DataFrame:
+    """``sensor_cobertura_real`` as written by the gold job, read back."""
+    lake = _silver_readings_lake(spark, source_dir, "cobertura")
+    jobs.write_coverage(lake, min_share)
+    return jobs.read_gold_cobertura(lake)
+
+
+def publish_chunks(spark: SparkSession, source_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``document_chunks`` as written by the gold job (coverage first), read back."""
+    lake = _silver_readings_lake(spark, source_dir, "chunks")
+    jobs.write_coverage(lake)
+    jobs.write_chunks(lake, tz)
+    return jobs.read_chunks(lake)
+
+
 def _bronze_all(spark: SparkSession, exports: Exports, label: str, run_time=None) -> Lake:
     lake = fresh_lake(spark, label)
     jobs.ingest_bronze(lake, exports, run_time, refresh=True)

@@ -132,3 +132,30 @@ def test_primary_key_report(spark, small):
     assert rows["eventos_silver"].duplicate_key_rows == 0 and rows["eventos_silver"].null_key_rows == 0
     assert rows["ingested_files"].duplicate_key_rows == 0
     assert rows["sensor_data"].rows == LakeFrames.from_folder(spark, small).bronze_readings.count()
+
+
+@pytest.mark.parametrize(
+    "publish,name",
+    [
+        ("publish_lecturas", "interpolated_readings"),
+        ("publish_coverage", "sensor_coverage_valid"),
+        ("publish_chunks", "daily_chunks"),
+    ],
+)
+def test_written_tables_equal_their_statements(spark, small, publish, name):
+    from pumpline.plans.duckdb_sql import STATEMENTS
+
+    assert_same_rows(getattr(refresh, publish)(spark, small), STATEMENTS[name], small)
+
+
+def test_written_bronze_readings_equal_the_lazy_rows(spark, small):
+    from pumpline.plans import bronze
+
+    written = refresh.publish_bronze_readings(spark, small)
+    lazy = bronze.bronze_readings(spark, small)
+    assert written.columns == lazy.columns
+    cols = [c for c in written.columns if c not in ("id_ingestion", "ingestion_timestamp")]
+    assert written.select(cols).exceptAll(lazy.select(cols)).count() == 0
+    assert lazy.select(cols).exceptAll(written.select(cols)).count() == 0
+    per_file = written.groupBy("source_file").agg(F.countDistinct("id_ingestion").alias("n")).collect()
+    assert all(r.n == 1 for r in per_file)
