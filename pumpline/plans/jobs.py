@@ -124,10 +124,30 @@ def ingest_bronze(
     run = run or bronze.LoadRun(field_code=field)
     plan = plan_ingest(lake, exports, run_time, refresh, field, only_files)
     write_bronze(lake, plan, run)
+    log_parse_failures(lake, plan, run)
     record_files(lake, plan, run)
     return plan.files.select("file_name", "table_name", "pozo", F.col("rows").cast("long"))
 
 
+def log_parse_failures(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> None:
+    """Append this run's date parse failures (per export table and column) to ``parse_failure_log``.
+
+    Bad dates become nulls silently in bronze, so each run records how many
+    date texts of the files it published did not parse.
+    """
+
+    def published(df: DataFrame, table: str) -> DataFrame:
+        names = plan.files.where(F.col("table_name") == table).select(F.col("file_name").alias("source_file"))
+        return df.join(names, "source_file", "left_semi")
+
+    report = quality.parse_failures(
+        published(plan.snapshot.readings, BRONZE_READINGS),
+        published(plan.snapshot.runs, BRONZE_RUNS),
+        published(plan.snapshot.stoppages, BRONZE_STOPPAGES),
+    ).withColumn("ingestion_timestamp", F.lit(run.loaded_at).cast("timestamp"))
+    lake.append("bronze", "parse_failure_log", report)
+
+
 def bronze_parse_failures(lake: Lake) -> DataFrame:
     """Date values in bronze that failed to parse, per table and column (null after parsing)."""
     readings = lake.read("bronze", BRONZE_READINGS)

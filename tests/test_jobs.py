@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from pumpline.config import LEDGER
 from pumpline.operators.bronze import LoadRun
+from pumpline.plans import bronze as bronze_plans
 from pumpline.plans import jobs, refresh
 from pumpline.plans.duckdb_sql import DAILY_CHUNKS, INTERPOLATED_READINGS
 from pumpline.plans.frames import LakeFrames
@@ -159,3 +160,16 @@ def test_written_bronze_readings_equal_the_lazy_rows(spark, small):
     assert lazy.select(cols).exceptAll(written.select(cols)).count() == 0
     per_file = written.groupBy("source_file").agg(F.countDistinct("id_ingestion").alias("n")).collect()
     assert all(r.n == 1 for r in per_file)
+
+
+def test_each_bronze_run_logs_its_parse_failures(spark, small, tmp_path):
+    exports = load_exports(spark, small)
+    lake = new_lake(spark, tmp_path)
+    jobs.ingest_bronze(lake, exports)
+    log = {(r.table_name, r.column_name): (r.non_null, r.failures) for r in lake.read("bronze", "parse_failure_log").collect()}
+    assert len(log) == 5
+    truth = {
+        (r.table_name, r.column_name): (r.non_null, r.failures)
+        for r in bronze_plans.parse_failure_report(spark, small).collect()
+    }
+    assert log == truth  # an empty ledger publishes every file
