@@ -106,9 +106,10 @@ def grid_bounds(in_runs: DataFrame, step_micros: int, block_slots: int) -> GridB
         .withColumn("_nblk", F.floor((F.col("grid_slots") - 1) / F.lit(block_slots)) + 1)
         .checkpoint(eager=True)
     )
-    n_series = table.count()
-    multi = table.where(F.col("kept") & (F.col("_nblk") > 1)).limit(1).count() > 0
-    return GridBounds(table, n_series, multi)
+    facts = table.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("kept") & (F.col("_nblk") > 1)).alias("multi")
+    ).first()
+    return GridBounds(table, facts["n"], facts["multi"] > 0)
 
 
 def _on_grid_readings(
