@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, DEFAULT_FIELD
-from pumpline.functions.filenames import route, well_from_routed_name
+from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, DEFAULT_FIELD, SENSORS
+from pumpline.functions.filenames import well_from_routed_name
 from pumpline.functions.timeparse import parse_reading_time, parse_run_date
 from pumpline.operators import quality
 from pumpline.operators.bronze import LoadRun, with_lineage
 from pumpline.plans.frames import LakeFrames
-from pumpline.sources.exports import Exports, load_exports
+from pumpline.sources.exports import load_exports
 
 
 def bronze_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,13 +58,9 @@ def parse_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.parse_failures(e.readings, e.runs, e.stoppages)
 
 
-def _files_of(exports: Exports) -> DataFrame:
-    return exports.files()
-
-
 def well_from_filename(spark: SparkSession, source_dir: str, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per export file and kind, the well id in its name; a name that does not fit fails the query."""
-    files = _files_of(load_exports(spark, source_dir, with_ledger=False))
+    files = load_exports(spark, source_dir, with_ledger=False).files()
     return files.select(
         "file_name",
         "table_name",
@@ -79,7 +75,7 @@ def lineage_stamp(spark: SparkSession, source_dir: str, run: LoadRun | None = No
     computed on the per-file counts rather than on every row.
     """
     run = run or LoadRun()
-    files = _files_of(load_exports(spark, source_dir, with_ledger=False))
+    files = load_exports(spark, source_dir, with_ledger=False).files()
     parts = []
     for table_name in (BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES):
         one = files.where(F.col("table_name") == table_name).withColumnRenamed("file_name", "source_file")
@@ -112,7 +108,7 @@ def new_files_to_ingest(
 ) -> DataFrame:
     """Export files present by ``run_time`` whose exact name is not in the ledger."""
     e = load_exports(spark, source_dir).landed_by(run_time)
-    files = _files_of(e)
+    files = e.files()
     ledger = e.ledger.select("file_name")
     return files.join(ledger, "file_name", "left_anti").select("file_name", "first_landed_at")
 
@@ -129,8 +125,6 @@ def file_header_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     at least one of its rows, in column order. One aggregate per file, then one
     per header.
     """
-    from pumpline.config import SENSORS
-
     readings = load_exports(spark, source_dir, with_ledger=False).readings
     per_file = readings.groupBy("source_file").agg(*[F.count(s).alias(s) for s in SENSORS])
     names = F.array(F.lit("timestamp"), *[F.when(F.col(s) > 0, F.lit(s)) for s in SENSORS])
@@ -140,10 +134,3 @@ def file_header_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return headers.groupBy("header").agg(
         F.count(F.lit(1)).alias("n_files"), F.sort_array(F.collect_list("source_file")).alias("files")
     )
-
-
-def file_routing_names(names: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
-    """Route ``file_name`` rows to bronze tables; names matching no pattern are dropped."""
-    return names.select("file_name", route(F.col("file_name"), field).alias("table_name")).where(
-        F.col("table_name").isNotNull()
-    )

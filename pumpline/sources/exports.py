@@ -15,7 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import EXPORT_LEDGER, EXPORT_READINGS, EXPORT_RUNS, EXPORT_STOPPAGES
+from pumpline.config import (
+    BRONZE_READINGS,
+    BRONZE_RUNS,
+    BRONZE_STOPPAGES,
+    EXPORT_LEDGER,
+    EXPORT_READINGS,
+    EXPORT_RUNS,
+    EXPORT_STOPPAGES,
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -61,8 +69,6 @@ class Exports:
 
     def files(self) -> DataFrame:
         """One row per export file: ``file_name, table_name, first_landed_at, rows``."""
-        from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES
-
         parts = []
         for df, table_name in (
             (self.readings, BRONZE_READINGS),
