@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpline.llm.running import running_totals
 from pumpline.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,21 +20,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE = 256
 
 
-def running_total(table: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
-    """``table`` with the sum of ``value`` over all rows earlier in ``order``.
-
-    Rows are range-partitioned; only one total per partition is gathered.
-    """
-    placed = table.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    placed = stored(placed, "ranges")
-    parts = placed.groupBy("_part").agg(F.sum(value).alias("_sum"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))
-    return placed.join(F.broadcast(offsets), "_part").withColumn(name, total).drop("_part", "_offset")
-
-
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, repeats: int) -> DataFrame:
     """Per source: its words, its target, and the words of all sources before it.
 
@@ -80,7 +66,7 @@ def mix_sources(
     targets = stored(source_targets(sizes, weights, share, repeats), "targets")
     known = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     known = known.withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
-    queued = running_total(known, ["number", "turn", "doc_id", "size", "row"], "size", "place")
+    queued = running_totals(known, ["number", "turn", "doc_id", "size", "row"], {"place": "size"})
     queued = stored(queued.withColumn("place", F.col("place") - F.col("source_start")), "queue")
 
     cut = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(SLICE))).alias("start")
@@ -90,7 +76,7 @@ def mix_sources(
     position = F.col("round") * F.col("source_size") + F.col("place") + F.col("start")
     slices = slices.select("row", "number", "words", position.alias("position"), ((position + F.col("words")) / F.col("target")).alias("finish"))
     budget = targets.agg(F.floor(F.sum("target") + 0.5).alias("budget"))
-    sent = running_total(slices, ["finish", "number", "position"], "words", "spent").join(F.broadcast(budget))
+    sent = running_totals(slices, ["finish", "number", "position"], {"spent": "words"}).join(F.broadcast(budget))
     taken = sent.where("spent < budget").groupBy("row").agg(F.sum(F.least("words", F.col("budget") - F.col("spent"))).alias("taken"))
     return queued.join(taken, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")

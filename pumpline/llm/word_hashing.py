@@ -54,29 +54,44 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts, and the word offsets between texts."""
+    hashes, offsets, _ = prefix_hashes(texts, _IS_SPACE, (None,))
+    return hashes[0], offsets
+
+
+def prefix_hashes(
+    texts: pa.Array, separators: np.ndarray, lengths: tuple[int | None, ...]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word's first bytes, one row for each of ``lengths`` (None: the whole word).
+
+    ``separators`` marks the byte values between words. Also returns the word
+    offsets between texts and the byte position at which each word starts.
+    Texts are worked through in blocks, so memory follows the number of words.
+    """
     raw, offsets = text_bytes(texts)
-    hashes, starts_at = [], []
+    hashes, starts_at = [np.zeros((len(lengths), 0), dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
     at = 0
     while at < len(raw):
         end = min(at + BLOCK_BYTES, len(raw))
-        while end < len(raw) and not _IS_SPACE[raw[end]]:
-            ahead = np.flatnonzero(_IS_SPACE[raw[end : end + 4096]])
+        while end < len(raw) and not separators[raw[end]]:
+            ahead = np.flatnonzero(separators[raw[end : end + 4096]])
             end = end + int(ahead[0]) if len(ahead) else min(end + 4096, len(raw))
         block = raw[at:end]
         inner = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, end, "left")] - at
-        word = np.concatenate(([False], ~_IS_SPACE[block], [False]))
+        word = np.concatenate(([False], ~separators[block], [False]))
         begins, ends = word[1:] & ~word[:-1], word[:-1] & ~word[1:]
-        inside = inner[word[inner] & word[inner + 1]] if len(inner) else inner
+        inside = inner[word[inner] & word[inner + 1]]
         begins[inside] = True
         ends[inside] = True
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_VALUES[block] * _power_table(_BASE, len(block))[: len(block)])))
-        hashes.append(mix((sums[last] - sums[first]) * _power_table(_BASE_INVERSE, len(block) + 1)[first]))
+        values = _BYTE_VALUES[block] * _power_table(_BASE, len(block))[: len(block)]
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(values)))
+        unshift = _power_table(_BASE_INVERSE, len(block) + 1)[first]
+        stops = [last if n is None else np.minimum(last, first + n) for n in lengths]
+        hashes.append(np.stack([mix((sums[stop] - sums[first]) * unshift) for stop in stops]))
         starts_at.append(first + at)
         at = end
-    if not hashes:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_at), offsets)
+    starts = np.concatenate(starts_at)
+    return np.concatenate(hashes, axis=1), np.searchsorted(starts, offsets), starts
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
