@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pumpline.llm.licence_templates import NOTICES
 from pumpline.llm.storage import stored
-from pumpline.llm.word_hashing import prefix_hashes, text_bytes
+from pumpline.llm.word_hashing import prefix_hashes, small_batches, text_bytes
 
 _BYTES = np.arange(256)
 _BETWEEN_WORDS = ~((_BYTES >= 128) | ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 48) & (_BYTES <= 57))
@@ -83,7 +83,7 @@ def scan_licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICE
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, files = np.zeros(len(templates.vocabulary), dtype=np.int64), 0
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             words, _, text = _words(batch.column(0))
             term = templates.terms(words)
             pairs = np.unique(text[term >= 0] * len(held) + term[term >= 0])
@@ -96,7 +96,7 @@ def scan_licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICE
     templates.weigh(np.array([frequency.get(k, 0) for k in range(len(templates.vocabulary))], dtype=float), frequency.get(-1, 0))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             words, line, text = _words(batch.column("text"))
             lines, line = np.unique(line, return_inverse=True)
             text_of_line = np.zeros(len(lines), dtype=np.int64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pumpline.llm.connected import components, relabelled
 from pumpline.llm.parity_sketches import Bands, differing_bits, fold, folded_bits, piece_keys
 from pumpline.llm.storage import probably_in, stored
-from pumpline.llm.word_hashing import mix, shingle_sets
+from pumpline.llm.word_hashing import mix, shingle_sets, small_batches
 
 #: Documents that share one piece are compared in blocks of about this many.
 BLOCK = 2048
@@ -71,7 +71,7 @@ def _sketches(texts: DataFrame, words: int, bands: Bands) -> DataFrame:
     """Per document: set size, two fingerprints of the set, piece keys and folded sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             sizes, prints, keys, bits = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 in_bands = bands.of_size(len(shingles)) if len(shingles) else []
@@ -134,7 +134,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """The pairs ``a``, ``b`` whose texts have at least the asked similarity."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text_a"):
             sets = zip(shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words), strict=True)
             keep = []
             for left, right in sets:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pumpline.llm.storage import probably_in
 from pumpline.llm.training_sample import held_out, sample_texts, training_labels
-from pumpline.llm.word_hashing import text_bytes
+from pumpline.llm.word_hashing import small_batches, text_bytes
 
 #: Hashed trigrams; the model's size whatever the input.
 FEATURES = 1 << 18
@@ -47,7 +47,7 @@ def feature_counts(docs: DataFrame, labels: DataFrame, label: str) -> tuple[np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, FEATURES + 1), dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             for found, kind in zip(trigram_sets(batch.column("text")), batch.column("label").to_pylist(), strict=True):
                 totals[kind, found] += 1
                 totals[kind, -1] += 1
@@ -132,7 +132,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 5000, thresh
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale, weights, slope, offset = model.value
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             logits = slope * margins(trigram_sets(batch.column("text")), scale, weights) + offset
             scores = 1 / (1 + np.exp(-np.clip(logits, -40, 40)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])

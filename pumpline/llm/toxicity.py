@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.llm.training_sample import held_out, sample_texts
-from pumpline.llm.word_hashing import prefix_hashes, text_bytes
+from pumpline.llm.word_hashing import prefix_hashes, small_batches, text_bytes
 
 #: Hashed features; the model's size whatever the input.
 FEATURES = 1 << 20
@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             texts = batch.column("text")
             features, sentence, document, starts = sentence_words(texts)
             p = shared.value.probabilities(features, sentence, len(document))
