@@ -89,8 +89,8 @@ def piece_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
 
 
 def folded_bits(shingles: np.ndarray, band: Band) -> np.ndarray:
-    """The sketch folded to a few bits per allowed difference, as 64-bit words."""
-    width = 1 << max(8, (4 * band.allowed).bit_length())
+    """The sketch folded to 1024 bits, or a few per allowed difference if that is more, as 64-bit words."""
+    width = 1 << max(10, (4 * band.allowed).bit_length())
     flips = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
 

@@ -52,6 +52,16 @@ def sentence_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return features, np.cumsum(new) - 1, text[new], starts[new]
 
 
+def sample_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``sentence_words`` of all texts but the first bytes, worked out in small batches to bound memory."""
+    parts, sentences, done = [], 0, 0
+    for batch in small_batches([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        features, sentence, document, _ = sentence_words(batch.column(0))
+        parts.append((features, (sentence + sentences).astype(np.int32), document + done))
+        sentences, done = sentences + len(document), done + len(batch)
+    return tuple(np.concatenate(part, axis=-1) for part in zip(*parts, strict=True))
+
+
 def telling_features(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which features are commoner in toxic documents than chance explains, by a likelihood ratio test.
 
@@ -78,7 +88,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 300, rate: float = 0.1,
         share = (toxic.sum() + 1) / (len(toxic) + 2)
         return SentenceModel(np.zeros(FEATURES), float(np.log(share / (1 - share))))
     toxic = toxic.astype(float)
-    features, sentence, document, _ = sentence_words(texts)
+    features, sentence, document = sample_words(texts)
     chosen = telling_features(features, document[sentence], toxic)
     used = np.flatnonzero(chosen)
     held = chosen[features]
