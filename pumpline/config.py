@@ -16,21 +16,6 @@ SENSORS: tuple[str, ...] = (
     "vibracion_y",
 )
 
-# Columns that are never sensors, even when numeric.
-NON_SENSOR_COLUMNS: frozenset[str] = frozenset(
-    {
-        "timestamp",
-        "pozo",
-        "numero_equipo",
-        "id_ingestion",
-        "source_file",
-        "ingestion_timestamp",
-        "landed_at",
-    }
-)
-
-SERIES_KEYS: tuple[str, str] = ("pozo", "numero_equipo")
-
 # Field code in export file names, e.g. KAAN-00417_all.csv.
 DEFAULT_FIELD = "KAAN"
 
@@ -54,22 +39,3 @@ EXPORT_READINGS = "well_readings"
 EXPORT_RUNS = "pump_runs"
 EXPORT_STOPPAGES = "pump_stoppages"
 EXPORT_LEDGER = "ingest_ledger"
-
-RUN_COLUMNS: tuple[str, ...] = (
-    "numero_equipo",
-    "modelo_bomba",
-    "marca_bomba",
-    "modelo_motor",
-    "fecha_entrada_operacion",
-    "fecha_salida_operacion",
-)
-
-STOPPAGE_COLUMNS: tuple[str, ...] = (
-    "categoria_principal",
-    "categoria_secundaria",
-    "fecha_inicio",
-    "fecha_fin",
-    "comentario",
-)
-
-LINEAGE_COLUMNS: tuple[str, ...] = ("pozo", "id_ingestion", "source_file", "ingestion_timestamp")

@@ -25,13 +25,13 @@ KIND_PREFIXES: tuple[tuple[str, str], ...] = (
 def well_pattern(table_name: str, field: str = DEFAULT_FIELD) -> str:
     """Regular expression capturing the well id of one export kind."""
     prefix = dict(KIND_PREFIXES)[table_name]
-    return rf"^{re.escape(prefix)}{re.escape(field)}-(\d+)_all\.csv$"
+    return rf"^{re.escape(prefix)}{re.escape(field)}-(\d+)_all\.csv\z"
 
 
 def route_pattern(table_name: str, field: str = DEFAULT_FIELD) -> str:
     """Whole-name pattern (``KAAN-*_all.csv`` style) routing a file to a table."""
     prefix = dict(KIND_PREFIXES)[table_name]
-    return rf"^{re.escape(prefix)}{re.escape(field)}-.*_all\.csv$"
+    return rf"^{re.escape(prefix)}{re.escape(field)}-.*_all\.csv\z"
 
 
 def route(file_name: Column, field: str = DEFAULT_FIELD) -> Column:

@@ -148,25 +148,6 @@ def log_parse_failures(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> Non
     lake.append("bronze", "parse_failure_log", report)
 
 
-def bronze_parse_failures(lake: Lake) -> DataFrame:
-    """Date values in bronze that failed to parse, per table and column (null after parsing)."""
-    readings = lake.read("bronze", BRONZE_READINGS)
-    runs = lake.read("bronze", BRONZE_RUNS)
-    stops = lake.read("bronze", BRONZE_STOPPAGES)
-    parts = [
-        readings.agg(F.count_if(F.col("timestamp").isNull()).alias("n")).select(
-            F.lit(BRONZE_READINGS).alias("table_name"), F.lit("timestamp").alias("column_name"), "n"
-        ),
-        runs.agg(F.count_if(F.col("fecha_entrada_operacion").isNull()).alias("n")).select(
-            F.lit(BRONZE_RUNS), F.lit("fecha_entrada_operacion"), "n"
-        ),
-        stops.agg(F.count_if(F.col("fecha_inicio").isNull()).alias("n")).select(
-            F.lit(BRONZE_STOPPAGES), F.lit("fecha_inicio"), "n"
-        ),
-    ]
-    return parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-
-
 # Silver
 
 
@@ -189,11 +170,19 @@ def read_lecturas(lake: Lake) -> DataFrame:
     return lake.read("silver", "lecturas_silver").select(*LECTURAS_COLUMNS)
 
 
-def write_lecturas(lake: Lake, readings: DataFrame, runs: DataFrame, only_present: bool = False) -> None:
+def _write_wells(lake: Lake, layer: str, table: str, df: DataFrame, wells: DataFrame | None) -> None:
+    """Write a table partitioned by well: whole, or only the partitions of ``wells``."""
+    if wells is not None:
+        lake.replace_wells(layer, table, df, wells)
+        return
+    lake.replace_table(layer, table, df, partition_by=["pozo"])
+    lake.register(layer, table)
+
+
+def write_lecturas(lake: Lake, readings: DataFrame, runs: DataFrame, wells: DataFrame | None = None) -> None:
     """Resample bronze readings within their runs and write ``lecturas_silver`` (partitioned by well)."""
     lecturas = timeseries.interpolate(intervals.readings_in_runs(readings, runs))
-    lake.replace_table("silver", "lecturas_silver", lecturas, partition_by=["pozo"], only_present=only_present)
-    lake.register("silver", "lecturas_silver")
+    _write_wells(lake, "silver", "lecturas_silver", lecturas, wells)
 
 
 def refresh_silver(
@@ -205,13 +194,14 @@ def refresh_silver(
     for those wells and written over their partitions; the small tables are
     always rebuilt whole. Returns ``table_name, row_count``.
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     readings, runs, stops = read_bronze(lake)
     if wells is not None:
         readings = readings.join(wells, "pozo", "left_semi")
         runs_for_readings = runs.join(wells, "pozo", "left_semi")
     else:
         runs_for_readings = runs
-    write_lecturas(lake, readings, runs_for_readings, only_present=wells is not None)
+    write_lecturas(lake, readings, runs_for_readings, wells)
     written = read_lecturas(lake)
     lake.replace_table("silver", "sensor_coverage_silver", profile.sensor_catalog(written))
     lake.replace_table("silver", "equipos_silver", profile.equipment_status(runs, as_of))
@@ -248,8 +238,7 @@ def _scope(df: DataFrame, wells: DataFrame | None) -> DataFrame:
 def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE, wells: DataFrame | None = None) -> None:
     """Write ``sensor_cobertura_real`` from the written silver readings."""
     valid = profile.coverage_valid(profile.sensor_coverage(_scope(read_lecturas(lake), wells)), min_share)
-    lake.replace_table("gold", "sensor_cobertura_real", valid, partition_by=["pozo"], only_present=wells is not None)
-    lake.register("gold", "sensor_cobertura_real")
+    _write_wells(lake, "gold", "sensor_cobertura_real", valid, wells)
 
 
 def write_chunks(lake: Lake, tz: str = DEFAULT_TZ, wells: DataFrame | None = None) -> None:
@@ -257,8 +246,7 @@ def write_chunks(lake: Lake, tz: str = DEFAULT_TZ, wells: DataFrame | None = Non
     lecturas = _scope(read_lecturas(lake), wells)
     cobertura = _scope(read_gold_cobertura(lake), wells)
     chunks = documents.daily_chunks(documents.valid_sensor_readings(lecturas, cobertura), tz)
-    lake.replace_table("gold", "document_chunks", chunks, partition_by=["pozo"], only_present=wells is not None)
-    lake.register("gold", "document_chunks")
+    _write_wells(lake, "gold", "document_chunks", chunks, wells)
 
 
 def read_gold_cobertura(lake: Lake) -> DataFrame:

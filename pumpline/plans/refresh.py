@@ -177,7 +177,8 @@ def landing_midpoint(exports: Exports) -> DataFrame:
 
 def _cutoffs(exports: Exports, t1, t2) -> tuple:
     if t1 is None:
-        t1 = landing_midpoint(exports).first()["t"]
+        micros = landing_midpoint(exports).select(F.unix_micros("t")).first()[0]
+        t1 = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
     return t1, t2
 
 

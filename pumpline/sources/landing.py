@@ -101,6 +101,10 @@ def _check_header_case(headers: list[str]) -> None:
         seen[key] = h
 
 
+# Text no cell holds: only an empty cell without quotes is null, a quoted one is empty text.
+NO_CELL = "\u0000"
+
+
 def scan_text(spark: SparkSession, files_with_headers: DataFrame, multiline: bool = False) -> DataFrame:
     """Read every file with its own header, all columns as text, aligned by name.
 
@@ -117,6 +121,9 @@ def scan_text(spark: SparkSession, files_with_headers: DataFrame, multiline: boo
             .option("enforceSchema", False)
             .option("escape", '"')
             .option("multiLine", multiline)
+            .option("nullValue", NO_CELL)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .schema(schema)
             .csv(list(g.paths))
@@ -129,6 +136,7 @@ def scan_text(spark: SparkSession, files_with_headers: DataFrame, multiline: boo
 
 def coerce_measure(text: Column, name: str) -> Column:
     """A sensor cell as double; text that is not a number fails the query naming file and column."""
+    text = F.nullif(text, F.lit(""))
     bad = text.isNotNull() & ~text.rlike(NUMBER_PATTERN)
     return F.when(
         bad,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -45,11 +46,14 @@ LEDGER_SCHEMA = StructType(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``; a table that can't be read is an error, not absent."""
     try:
         spark.read.format("parquet").load(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,7 @@ class Lake:
             )
         ledger = self.path("bronze", LEDGER)
         if not _exists(self.spark, ledger):
-            self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(ledger)
+            self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
         self.register("bronze", LEDGER)
         return self
 
@@ -125,6 +129,28 @@ class Lake:
             writer = writer.option("partitionOverwriteMode", "dynamic" if only_present else "static")
         writer.parquet(self.path(layer, table))
 
+    def replace_wells(self, layer: str, table: str, df: DataFrame, wells: DataFrame) -> None:
+        """Replace the partitions of ``wells`` (a frame of ``pozo``) by the rows of ``df``.
+
+        A dynamic overwrite leaves partitions that get no new rows as they were;
+        those that still hold an old file afterwards are emptied.
+        """
+
+        def files() -> DataFrame:
+            return self.read(layer, table).select("pozo", F.col("_metadata.file_path").alias("file")).distinct()
+
+        old = files().join(wells, "pozo", "left_semi").checkpoint(eager=True)
+        self.replace_table(layer, table, df, partition_by=["pozo"], only_present=True)
+        self.register(layer, table)
+        stale = files().join(old, ["pozo", "file"], "left_semi").select("pozo").distinct()
+        name = f"`{self.database(layer)}`.`{table}`"
+        nothing = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.spark.table(name).schema.fields if f.name != "pozo"
+        )
+        for row in stale.collect():
+            well = row.pozo.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (pozo = '{well}') SELECT {nothing} WHERE false")
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         df.write.mode("append").option("compression", "zstd").parquet(self.path(layer, table))
 
@@ -132,7 +158,7 @@ class Lake:
         """(Re)register a written folder as an external Parquet table of its layer."""
         name = f"`{self.database(layer)}`.`{table}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        fields = self.read(layer, table).schema.fields
+        fields = self.read(layer, table, merge_schema=True).schema.fields
         parts = PARTITIONS.get((layer, table), ())
         ordered = [f for f in fields if f.name not in parts] + [f for f in fields if f.name in parts]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
@@ -158,7 +184,3 @@ class Lake:
     def count(self, layer: str, table: str) -> int:
         return self.read(layer, table).count()
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """Zero rows with the full schema of ``df``."""
-    return df.where(F.lit(False))

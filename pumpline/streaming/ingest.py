@@ -23,6 +23,10 @@ from pumpline.sources import landing
 from pumpline.sources.tables import Lake
 
 
+# The file source ignores files much older than the newest one unless told otherwise.
+NO_AGE_LIMIT = "36500d"
+
+
 def ingest_paths(lake: Lake, paths: DataFrame, field: str = DEFAULT_FIELD) -> None:
     """Publish the export files at ``paths`` (a ``path`` column) that the ledger does not hold yet."""
     spark = lake.spark
@@ -70,6 +74,7 @@ def stream_files(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", NO_AGE_LIMIT)
         .load(landing_folder)
         .select("path")
     )
