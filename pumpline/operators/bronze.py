@@ -18,10 +18,10 @@ from pumpline.config import (
     BRONZE_RUNS,
     BRONZE_STOPPAGES,
     DEFAULT_FIELD,
-    SENSORS,
 )
 from pumpline.functions.filenames import well_from_name
 from pumpline.functions.ids import file_load_id, new_run_seed
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.functions.timeparse import parse_reading_time, parse_run_date
 
 
@@ -52,28 +52,20 @@ def with_lineage(df: DataFrame, table_name: str, run: LoadRun, file_col: str = "
     )
 
 
-def conform_sensors(df: DataFrame, sensors: tuple[str, ...] = SENSORS) -> list:
-    """Sensor columns as doubles; a sensor missing from the input is a null column."""
-    present = set(df.columns)
-    return [
-        (F.col(s).cast("double") if s in present else F.lit(None).cast("double")).alias(s)
-        for s in sensors
-    ]
-
-
 def _optional(df: DataFrame, name: str, dtype: str = "string"):
     return (F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name)
 
 
-def bronze_readings(exports: DataFrame, run: LoadRun, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
-    """``sensor_data`` rows: parsed time, double sensors, lineage. Null times stay."""
+def bronze_readings(exports: DataFrame, run: LoadRun) -> DataFrame:
+    """``sensor_data`` rows: parsed time, every sensor as double, lineage. Null times stay."""
+    sensors = sensor_columns(exports)
     typed = exports.select(
         parse_reading_time(F.col("timestamp")).alias("timestamp"),
-        *conform_sensors(exports, sensors),
+        *[named(s).cast("double").alias(s) for s in sensors],
         F.col("source_file"),
     )
     out = with_lineage(typed, BRONZE_READINGS, run)
-    return out.select("timestamp", *sensors, "pozo", "id_ingestion", "source_file", "ingestion_timestamp")
+    return out.select("timestamp", *map(named, sensors), "pozo", "id_ingestion", "source_file", "ingestion_timestamp")
 
 
 def bronze_runs(exports: DataFrame, run: LoadRun) -> DataFrame:

@@ -11,21 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpline.config import DEFAULT_TZ, SENSORS
+from pumpline.config import DEFAULT_TZ
 from pumpline.functions.localtime import compact_day, local_day, local_minute_text
 from pumpline.functions.numtext import value_text
+from pumpline.functions.sensors import named, sensor_columns
 
 
-def readings_long(lecturas: DataFrame, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
+def readings_long(lecturas: DataFrame) -> DataFrame:
     """One row per reading and sensor column, nulls kept: ``pozo, numero_equipo, timestamp, sensor, valor``."""
     return lecturas.unpivot(
-        ["pozo", "numero_equipo", "timestamp"], list(sensors), "sensor", "valor"
+        ["pozo", "numero_equipo", "timestamp"], [named(s) for s in sensor_columns(lecturas)], "sensor", "valor"
     ).select("pozo", "numero_equipo", "timestamp", "sensor", "valor")
 
 
-def valid_sensor_readings(
-    lecturas: DataFrame, valid: DataFrame, sensors: tuple[str, ...] = SENSORS
-) -> DataFrame:
+def valid_sensor_readings(lecturas: DataFrame, valid: DataFrame) -> DataFrame:
     """Long readings whose (pozo, numero_equipo, sensor) passed the coverage threshold.
 
     Instead of unpivoting every sensor and then semi-joining (a shuffle of ten
@@ -35,7 +34,7 @@ def valid_sensor_readings(
     """
     valid_sets = valid.groupBy("pozo", "numero_equipo").agg(F.collect_set("sensor").alias("_valid"))
     joined = lecturas.join(valid_sets, ["pozo", "numero_equipo"], "inner")
-    cells = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("valor")) for s in sensors])
+    cells = F.array(*[F.struct(F.lit(s).alias("sensor"), named(s).alias("valor")) for s in sensor_columns(lecturas)])
     kept = F.filter(cells, lambda c: F.array_contains(F.col("_valid"), c["sensor"]))
     return joined.select("pozo", "numero_equipo", "timestamp", F.explode(kept).alias("_c")).select(
         "pozo", "numero_equipo", "timestamp", "_c.sensor", "_c.valor"

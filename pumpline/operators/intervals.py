@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpline.config import SENSORS
+from pumpline.functions.sensors import named, sensor_columns
 
 
 def _runs_side(runs: DataFrame) -> DataFrame:
@@ -36,13 +36,14 @@ def _contains(start: Column, end: Column) -> Column:
     )
 
 
-def readings_in_runs(readings: DataFrame, runs: DataFrame, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
+def readings_in_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each reading paired with every run of its well whose period covers its time.
 
     A reading on a shared boundary or inside overlapping runs appears once per
     run; readings with a null time, of wells without runs, or outside every run
     are dropped. Equipment columns are not carried.
     """
+    sensors = [named(s) for s in sensor_columns(readings)]
     r = readings.where(F.col("timestamp").isNotNull()).select("timestamp", *sensors, "pozo")
     u = _runs_side(runs)
     joined = r.join(u, (F.col("pozo") == F.col("_r_pozo")) & _covers(F.col("timestamp")), "inner")

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpline.config import DEFAULT_MIN_VALID_SHARE, SENSORS
+from pumpline.config import DEFAULT_MIN_VALID_SHARE
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.sources.exports import as_instant
 
 
@@ -83,10 +84,10 @@ def well_summary(runs: DataFrame, as_of: dt.datetime | str | None = None) -> Dat
     )
 
 
-def sensor_catalog(lecturas: DataFrame, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
+def sensor_catalog(lecturas: DataFrame) -> DataFrame:
     """``sensor_coverage_silver``: every sensor name for every well-run in the resampled readings."""
     series = lecturas.select("pozo", "numero_equipo").distinct()
-    names = F.array(*[F.lit(s) for s in sensors])
+    names = F.array(*[F.lit(s) for s in sensor_columns(lecturas)])
     return series.select("pozo", "numero_equipo", F.explode(names).alias("sensor"))
 
 
@@ -95,17 +96,18 @@ def round3(ratio: Column) -> Column:
     return F.round(ratio * F.lit(1000.0)) / F.lit(1000.0)
 
 
-def sensor_coverage(lecturas: DataFrame, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
+def sensor_coverage(lecturas: DataFrame) -> DataFrame:
     """Per series and sensor: rows, non-null values (NaN counts) and their rounded share.
 
     One wide aggregate over a single scan, then an unpivot of the counts.
     """
+    sensors = [named(s) for s in sensor_columns(lecturas)]
     wide = lecturas.groupBy("pozo", "numero_equipo").agg(
         F.count(F.lit(1)).alias("total_registros"),
-        *[F.count(F.col(s)).alias(s) for s in sensors],
+        *[F.count(named(s)).alias(s) for s in sensor_columns(lecturas)],
     )
     long = wide.unpivot(
-        ["pozo", "numero_equipo", "total_registros"], list(sensors), "sensor", "registros_validos"
+        ["pozo", "numero_equipo", "total_registros"], sensors, "sensor", "registros_validos"
     )
     return long.select(
         "pozo",

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpline.config import SENSORS
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.functions.timeparse import parse_reading_time, parse_run_date
 
 
@@ -144,12 +144,13 @@ def run_date_cells(runs: DataFrame, stoppages: DataFrame,
     return both.where(F.col("text").isNotNull()).withColumn("parsed", parse_run_date(F.col("text")))
 
 
-def duplicate_reading_times(bronze_readings: DataFrame, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
+def duplicate_reading_times(bronze_readings: DataFrame) -> DataFrame:
     """Instants where a well has several reading rows, with the number of distinct value tuples.
 
     Grouping normalizes NaN, so NaN equals NaN and null equals null.
     """
     timed = bronze_readings.where(F.col("timestamp").isNotNull())
+    sensors = [named(s) for s in sensor_columns(bronze_readings)]
     per_tuple = timed.groupBy("pozo", "timestamp", *sensors).agg(F.count(F.lit(1)).alias("_c"))
     per_time = per_tuple.groupBy("pozo", "timestamp").agg(
         F.sum("_c").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_distinct")

@@ -28,7 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpline.config import GRID_STEP_MICROS, SENSORS
+from pumpline.config import GRID_STEP_MICROS
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.session import shared_dir
 
 # Sentinel for a null run number inside join and partition keys. Run numbers are
@@ -214,16 +215,27 @@ def _grid_rows(
     return flagged.where(keep).drop("_prev_slot")
 
 
+def _plain_names(in_runs: DataFrame) -> tuple[DataFrame, tuple[str, ...], tuple[str, ...]]:
+    """The readings with sensors renamed ``v0, v1, ...``, these names, and the result's column names.
+
+    A sensor's own name may hold any character, which column expressions would have to quote.
+    """
+    sensors = sensor_columns(in_runs)
+    plain = tuple(f"v{i}" for i in range(len(sensors)))
+    renamed = in_runs.select("timestamp", *[named(s).alias(p) for s, p in zip(sensors, plain)], "pozo", "numero_equipo")
+    return renamed, plain, ("timestamp", *sensors, "pozo", "numero_equipo")
+
+
 def readings_grid(
     in_runs: DataFrame,
-    sensors: tuple[str, ...] = SENSORS,
     step_micros: int = GRID_STEP_MICROS,
     block_slots: int = DEFAULT_BLOCK_SLOTS,
 ) -> DataFrame:
     """Each kept series on its grid, sensors as read (no filling)."""
+    in_runs, sensors, names = _plain_names(in_runs)
     bounds = grid_bounds(in_runs, step_micros, block_slots)
     grid = _grid_rows(in_runs, bounds, sensors, step_micros, block_slots)
-    return grid.select("timestamp", *sensors, "pozo", "numero_equipo")
+    return grid.select("timestamp", *sensors, "pozo", "numero_equipo").toDF(*names)
 
 
 def _row_order(sensors: tuple[str, ...]) -> list[Column]:
@@ -238,7 +250,6 @@ def _present(s: str) -> Column:
 
 def interpolate(
     in_runs: DataFrame,
-    sensors: tuple[str, ...] = SENSORS,
     step_micros: int = GRID_STEP_MICROS,
     block_slots: int = DEFAULT_BLOCK_SLOTS,
 ) -> DataFrame:
@@ -255,6 +266,7 @@ def interpolate(
     offsets across block edges; the filter on the block count is a partition
     key, so Catalyst pushes it to the sources and other series skip that work.
     """
+    in_runs, sensors, names = _plain_names(in_runs)
     bounds = grid_bounds(in_runs, step_micros, block_slots)
     grid = _grid_rows(in_runs, bounds, sensors, step_micros, block_slots)
     in_block = Window.partitionBy("pozo", "_run", "_blk", "_nblk").orderBy(*_row_order(sensors))
@@ -275,7 +287,7 @@ def interpolate(
     if not bounds.multi_block:
         return with_near.select(
             "timestamp", *[_filled(s, F.col("_rn") - 1, F.lit(0), None, None) for s in sensors], "pozo", "numero_equipo"
-        )
+        ).toDF(*names)
 
     # Per-block summary of multi-block series: row count, first and last non-null per sensor.
     summary = (
@@ -332,7 +344,7 @@ def interpolate(
         *[_filled(s, i, offset, F.col(f"_cprev_{s}"), F.col(f"_cnext_{s}")) for s in sensors],
         "pozo",
         "numero_equipo",
-    )
+    ).toDF(*names)
 
 
 def _filled(s: str, i: Column, offset: Column, cprev: Column | None, cnext: Column | None) -> Column:

@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, DEFAULT_FIELD, SENSORS
+from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, DEFAULT_FIELD
 from pumpline.functions.filenames import well_from_routed_name
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.functions.timeparse import parse_reading_time, parse_run_date
 from pumpline.operators import quality
 from pumpline.operators.bronze import LoadRun, with_lineage
@@ -126,8 +127,9 @@ def file_header_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     per header.
     """
     readings = load_exports(spark, source_dir, with_ledger=False).readings
-    per_file = readings.groupBy("source_file").agg(*[F.count(s).alias(s) for s in SENSORS])
-    names = F.array(F.lit("timestamp"), *[F.when(F.col(s) > 0, F.lit(s)) for s in SENSORS])
+    sensors = sensor_columns(readings)
+    per_file = readings.groupBy("source_file").agg(*[F.count(named(s)).alias(s) for s in sensors])
+    names = F.array(F.lit("timestamp"), *[F.when(named(s) > 0, F.lit(s)) for s in sensors])
     headers = per_file.select(
         "source_file", F.array_join(F.filter(names, lambda x: x.isNotNull()), ",").alias("header")
     )

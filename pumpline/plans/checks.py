@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import BRONZE_READINGS, SENSORS
+from pumpline.config import BRONZE_READINGS
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.operators.bronze import with_lineage
 from pumpline.operators import quality
 from pumpline.plans.frames import LakeFrames
@@ -88,10 +89,11 @@ def raw_json_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     f = _frames(spark, source_dir)
     readings = f.exports.readings
-    per_file = readings.groupBy("source_file").agg(*[F.count(s).alias(s) for s in SENSORS])
+    sensors = sensor_columns(readings)
+    per_file = readings.groupBy("source_file").agg(*[F.count(named(s)).alias(s) for s in sensors])
     headers = per_file.select(
         F.col("source_file").alias("_h_file"),
-        F.filter(F.array(*[F.when(F.col(s) > 0, F.lit(s)) for s in SENSORS]), lambda x: x.isNotNull()).alias(
+        F.filter(F.array(*[F.when(named(s) > 0, F.lit(s)) for s in sensors]), lambda x: x.isNotNull()).alias(
             "_header"
         ),
     )
@@ -100,11 +102,11 @@ def raw_json_landing(spark: SparkSession, source_dir: str) -> DataFrame:
         *[
             F.struct(
                 F.lit(s).alias("k"),
-                F.when(F.isnan(F.col(s)) | F.col(s).isNull(), F.lit(None).cast("double"))
-                .otherwise(F.col(s))
+                F.when(F.isnan(named(s)) | named(s).isNull(), F.lit(None).cast("double"))
+                .otherwise(named(s))
                 .alias("v"),
             )
-            for s in SENSORS
+            for s in sensors
         ]
     )
     sensor_json = F.to_json(

@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpline.config import DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ, SENSORS
+from pumpline.config import DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ
 from pumpline.operators import bronze, documents, intervals, profile, timeseries
 from pumpline.session import shared_dir
 from pumpline.sources.exports import Exports, load_exports
@@ -27,7 +27,6 @@ class LakeFrames:
     tz: str = DEFAULT_TZ
     as_of: dt.datetime | str | None = None
     min_share: float = DEFAULT_MIN_VALID_SHARE
-    sensors: tuple[str, ...] = SENSORS
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "LakeFrames":
@@ -36,7 +35,7 @@ class LakeFrames:
     # Bronze
     @cached_property
     def bronze_readings(self) -> DataFrame:
-        return bronze.bronze_readings(self.exports.readings, self.run, self.sensors)
+        return bronze.bronze_readings(self.exports.readings, self.run)
 
     @cached_property
     def bronze_runs(self) -> DataFrame:
@@ -49,11 +48,11 @@ class LakeFrames:
     # Silver
     @cached_property
     def readings_in_runs(self) -> DataFrame:
-        return intervals.readings_in_runs(self.bronze_readings, self.bronze_runs, self.sensors)
+        return intervals.readings_in_runs(self.bronze_readings, self.bronze_runs)
 
     @cached_property
     def lecturas(self) -> DataFrame:
-        return timeseries.interpolate(self.readings_in_runs, self.sensors)
+        return timeseries.interpolate(self.readings_in_runs)
 
     @cached_property
     def equipment_status(self) -> DataFrame:
@@ -73,7 +72,7 @@ class LakeFrames:
 
     @cached_property
     def sensor_catalog(self) -> DataFrame:
-        return profile.sensor_catalog(self.lecturas, self.sensors)
+        return profile.sensor_catalog(self.lecturas)
 
     @cached_property
     def lecturas_stored(self) -> DataFrame:
@@ -89,7 +88,7 @@ class LakeFrames:
     # Gold
     @cached_property
     def coverage(self) -> DataFrame:
-        return profile.sensor_coverage(self.lecturas, self.sensors)
+        return profile.sensor_coverage(self.lecturas)
 
     @cached_property
     def coverage_valid(self) -> DataFrame:
@@ -97,11 +96,11 @@ class LakeFrames:
 
     @cached_property
     def stored_coverage_valid(self) -> DataFrame:
-        return profile.coverage_valid(profile.sensor_coverage(self.lecturas_stored, self.sensors), self.min_share)
+        return profile.coverage_valid(profile.sensor_coverage(self.lecturas_stored), self.min_share)
 
     @cached_property
     def valid_long(self) -> DataFrame:
-        return documents.valid_sensor_readings(self.lecturas_stored, self.stored_coverage_valid, self.sensors)
+        return documents.valid_sensor_readings(self.lecturas_stored, self.stored_coverage_valid)
 
     @cached_property
     def daily_chunks(self) -> DataFrame:

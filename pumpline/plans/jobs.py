@@ -29,9 +29,9 @@ from pumpline.config import (
     DEFAULT_MIN_VALID_SHARE,
     DEFAULT_TZ,
     LEDGER,
-    SENSORS,
 )
 from pumpline.functions.filenames import well_from_routed_name
+from pumpline.functions.sensors import named, sensor_columns
 from pumpline.operators import bronze, documents, intervals, profile, quality, timeseries
 from pumpline.session import shared_dir
 from pumpline.sources.exports import Exports
@@ -41,8 +41,6 @@ BRONZE_TABLES = (BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES)
 SILVER_TABLES = ("lecturas_silver", "sensor_coverage_silver", "equipos_silver", "eventos_silver", "pozos_silver")
 GOLD_TABLES = ("sensor_cobertura_real", "document_chunks")
 
-LECTURAS_COLUMNS = ("timestamp", *SENSORS, "pozo", "numero_equipo")
-
 
 # Bronze
 
@@ -97,7 +95,8 @@ def write_bronze(lake: Lake, plan: IngestPlan, run: bronze.LoadRun, tables: tupl
         names = plan.files.where(F.col("table_name") == table).select(F.col("file_name").alias("source_file"))
         rows = source.join(names, "source_file", "left_semi")
         lake.replace_files(table, build(rows))
-        lake.register("bronze", table)
+        if lake.exists("bronze", table):  # no export of this kind may have landed yet
+            lake.register("bronze", table)
 
 
 def record_files(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> None:
@@ -152,11 +151,10 @@ def log_parse_failures(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> Non
 
 
 def read_bronze_readings(lake: Lake) -> DataFrame:
-    """``sensor_data`` in its column order; sensors missing from older files read as nulls."""
+    """``sensor_data`` with every sensor that any file has; a file without it reads as nulls."""
     readings = lake.read("bronze", BRONZE_READINGS, merge_schema=True)
-    return readings.select(
-        "timestamp", *bronze.conform_sensors(readings), "pozo", "id_ingestion", "source_file", "ingestion_timestamp"
-    )
+    sensors = [named(s) for s in sensor_columns(readings)]
+    return readings.select("timestamp", *sensors, "pozo", "id_ingestion", "source_file", "ingestion_timestamp")
 
 
 def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -167,7 +165,8 @@ def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def read_lecturas(lake: Lake) -> DataFrame:
-    return lake.read("silver", "lecturas_silver").select(*LECTURAS_COLUMNS)
+    lecturas = lake.read("silver", "lecturas_silver", merge_schema=True)
+    return lecturas.select("timestamp", *[named(s) for s in sensor_columns(lecturas)], "pozo", "numero_equipo")
 
 
 def _write_wells(lake: Lake, layer: str, table: str, df: DataFrame, wells: DataFrame | None) -> None:
@@ -238,7 +237,12 @@ def _scope(df: DataFrame, wells: DataFrame | None) -> DataFrame:
 def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE, wells: DataFrame | None = None) -> None:
     """Write ``sensor_cobertura_real`` from the written silver readings."""
     valid = profile.coverage_valid(profile.sensor_coverage(_scope(read_lecturas(lake), wells)), min_share)
-    _write_wells(lake, "gold", "sensor_cobertura_real", valid, wells)
+    if wells is not None:
+        # One row per series and sensor: small enough to write whole, after it is stored apart from its old self.
+        others = read_gold_cobertura(lake).join(wells, "pozo", "left_anti")
+        valid = others.unionByName(valid).checkpoint(eager=True)
+    lake.replace_table("gold", "sensor_cobertura_real", valid)
+    lake.register("gold", "sensor_cobertura_real")
 
 
 def write_chunks(lake: Lake, tz: str = DEFAULT_TZ, wells: DataFrame | None = None) -> None:

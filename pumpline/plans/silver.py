@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpline.config import SENSORS
 from pumpline.operators import intervals, profile, timeseries
 from pumpline.plans.frames import LakeFrames
 
@@ -34,7 +33,7 @@ def series_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def readings_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each series on its 10-minute grid, off-grid readings discarded, no filling."""
-    return timeseries.readings_grid(LakeFrames.from_folder(spark, source_dir).readings_in_runs, SENSORS)
+    return timeseries.readings_grid(LakeFrames.from_folder(spark, source_dir).readings_in_runs)
 
 
 def off_grid_readings(spark: SparkSession, source_dir: str) -> DataFrame:

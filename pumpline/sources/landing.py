@@ -16,6 +16,7 @@ plan one scan per header.
 
 from __future__ import annotations
 
+import csv
 import sys
 from collections.abc import Iterator
 from functools import reduce
@@ -28,12 +29,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pumpline.config import DEFAULT_FIELD, SENSORS
 from pumpline.functions.filenames import route
+from pumpline.functions.sensors import named, sensor_columns
 
 # Python workers may not have this package on their path: ship these functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A sensor cell must be a plain decimal or scientific number, NaN, or empty.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^NaN$"
+NUMBER_PATTERN = r"\A(?:[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\z"
 
 
 def list_export_files(spark: SparkSession, folder: str, field: str = DEFAULT_FIELD) -> DataFrame:
@@ -114,7 +116,7 @@ def scan_text(spark: SparkSession, files_with_headers: DataFrame, multiline: boo
     _check_header_case([g.header for g in groups])
     frames = []
     for g in groups:
-        names = g.header.split(",")
+        names = next(csv.reader([g.header]))
         schema = StructType([StructField(n, StringType(), True) for n in names])
         df = (
             spark.read.option("header", True)
@@ -146,11 +148,15 @@ def coerce_measure(text: Column, name: str) -> Column:
     ).otherwise(text.cast("double"))
 
 
-def readings_from_text(text_rows: DataFrame, sensors: tuple[str, ...] = SENSORS) -> DataFrame:
-    """``source_file, timestamp_text`` and each sensor as double (null where a file lacks it)."""
+def readings_from_text(text_rows: DataFrame) -> DataFrame:
+    """``source_file, timestamp_text`` and each sensor as double (null where a file lacks it).
+
+    The usual sensors come first, then any other column of the files.
+    """
+    sensors = dict.fromkeys((*SENSORS, *sensor_columns(text_rows)))
     present = set(text_rows.columns)
     cells = [
-        (coerce_measure(F.col(s), s) if s in present else F.lit(None).cast("double")).alias(s) for s in sensors
+        (coerce_measure(named(s), s) if s in present else F.lit(None).cast("double")).alias(s) for s in sensors
     ]
     ts = F.col("timestamp") if "timestamp" in present else F.lit(None).cast("string")
     return text_rows.select("source_file", ts.alias("timestamp_text"), *cells)

@@ -36,7 +36,6 @@ PARTITIONS = {
     ("bronze", "equipos"): ("source_file",),
     ("bronze", "eventos"): ("source_file",),
     ("silver", "lecturas_silver"): ("pozo",),
-    ("gold", "sensor_cobertura_real"): ("pozo",),
     ("gold", "document_chunks"): ("pozo",),
 }
 
@@ -110,9 +109,12 @@ class Lake:
         return _exists(self.spark, self.path(layer, table))
 
     def replace_files(self, table: str, df: DataFrame) -> None:
-        """Write bronze rows, replacing only the partitions of the files present in ``df``."""
+        """Write bronze rows, replacing only the partitions of the files present in ``df``.
+
+        Each export file becomes one part; adaptive execution splits only those too large for a task.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", "source_file").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .partitionBy("source_file")
@@ -161,7 +163,7 @@ class Lake:
         fields = self.read(layer, table, merge_schema=True).schema.fields
         parts = PARTITIONS.get((layer, table), ())
         ordered = [f for f in fields if f.name not in parts] + [f for f in fields if f.name in parts]
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in ordered)
         partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{self.path(layer, table)}'"

@@ -79,7 +79,7 @@ def test_interpolation_matches_direct_restatement(spark, rows, block):
         (T0 + dt.timedelta(microseconds=t * 200_000_000), a, b, pozo, run) for pozo, run, t, a, b in rows
     ]
     df = spark.createDataFrame(data, "timestamp timestamp, a double, b double, pozo string, numero_equipo int")
-    got = timeseries.interpolate(df, SENSORS, block_slots=block).collect()
+    got = timeseries.interpolate(df, block_slots=block).collect()
     assert norm(tuple(r) for r in got) == norm(expected_rows(rows))
 
 
