@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from pumpline.operators import timeseries
 
-SENSORS = ("a", "b")
 STEP = 600_000_000
 T0 = dt.datetime(2023, 1, 1)
 
