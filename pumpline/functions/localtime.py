@@ -44,3 +44,14 @@ def local_minute_text(ts: Column, tz: str) -> Column:
 def compact_day(day: Column) -> Column:
     """``YYYYMMDD`` text of a DateType value, independent of the session zone."""
     return F.regexp_replace(day.cast("string"), "-", "")
+
+
+def next_daily_run(ts: Column, tz: str, hour: int) -> Column:
+    """The first instant at or after ``ts`` when the wall clock of ``tz`` shows ``hour``:00."""
+
+    def at_hour(day: Column) -> Column:
+        local = F.unix_date(day).cast("long") * F.lit(86_400_000_000) + F.lit(hour * 3_600_000_000)
+        return F.to_utc_timestamp(F.timestamp_micros(local), tz)
+
+    day = local_day(ts, tz)
+    return F.when(at_hour(day) >= ts, at_hour(day)).otherwise(at_hour(F.date_add(day, 1)))

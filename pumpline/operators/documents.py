@@ -57,6 +57,17 @@ def reading_lines(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return _with_line(valid_long, tz).select("pozo", "numero_equipo", "timestamp", "sensor", "line")
 
 
+def chunk_marks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Number and hash sum of each daily chunk's readings: equal marks mean equal lines.
+
+    Unlike the chunks themselves, the marks are combined before the shuffle.
+    """
+    line = F.xxhash64("timestamp", "sensor", F.col("valor").cast("string"))
+    return valid_long.groupBy("pozo", "numero_equipo", local_day(F.col("timestamp"), tz).alias("fecha")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line.cast("decimal(20,0)")).alias("hashes")
+    )
+
+
 def daily_chunks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``document_chunks``: lines per well, run and local day, joined by newlines.
 

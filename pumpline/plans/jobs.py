@@ -6,8 +6,7 @@ Ordering keeps retries safe on plain Parquet without transactions:
   any earlier copy), and only then appends the file to the ledger, so a crash
   between the two is repaired by rerunning: the file is still new, its
   partition is replaced, and nothing is doubled;
-* silver and gold replace whole tables (or whole well partitions for the
-  incremental updates), so rerunning them gives identical tables.
+* silver and gold replace whole tables, so rerunning them gives identical tables.
 
 Each job returns a small report DataFrame; the data itself never passes
 through the driver.
@@ -33,13 +32,12 @@ from pumpline.config import (
 from pumpline.functions.filenames import well_from_routed_name
 from pumpline.functions.sensors import named, sensor_columns
 from pumpline.operators import bronze, documents, intervals, profile, quality, timeseries
-from pumpline.session import shared_dir
+from pumpline.session import stored
 from pumpline.sources.exports import Exports
-from pumpline.sources.tables import Lake
+from pumpline.sources.tables import TABLES, Lake
 
 BRONZE_TABLES = (BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES)
-SILVER_TABLES = ("lecturas_silver", "sensor_coverage_silver", "equipos_silver", "eventos_silver", "pozos_silver")
-GOLD_TABLES = ("sensor_cobertura_real", "document_chunks")
+SILVER_TABLES = TABLES["silver"]
 
 
 # Bronze
@@ -75,12 +73,9 @@ def plan_ingest(
     if not refresh:
         files = files.join(lake.read("bronze", LEDGER).select("file_name"), "file_name", "left_anti")
     files = files.withColumn("pozo", well_from_routed_name(F.col("file_name"), F.col("table_name"), field))
-    # Materialize the (small) file list in the shared checkpoint folder: it fails
-    # here on a bad name, before any write, and later steps see a fixed list even
-    # though the ledger it was planned against changes during the run.
-    shared_dir(lake.spark)
-    files = files.checkpoint(eager=True)
-    return IngestPlan(files, snapshot)
+    # Storing the (small) file list fails on a bad name before any table is written,
+    # and later steps see a fixed list while the ledger changes.
+    return IngestPlan(stored(files, "new-files"), snapshot)
 
 
 def write_bronze(lake: Lake, plan: IngestPlan, run: bronze.LoadRun, tables: tuple[str, ...] = BRONZE_TABLES) -> None:
@@ -90,13 +85,15 @@ def write_bronze(lake: Lake, plan: IngestPlan, run: bronze.LoadRun, tables: tupl
         BRONZE_RUNS: (plan.snapshot.runs, lambda df: bronze.bronze_runs(df, run)),
         BRONZE_STOPPAGES: (plan.snapshot.stoppages, lambda df: bronze.bronze_stoppages(df, run)),
     }
+    planned = {row.table_name for row in plan.files.select("table_name").distinct().collect()}
     for table in tables:
+        if table not in planned:
+            continue
         source, build = builders[table]
         names = plan.files.where(F.col("table_name") == table).select(F.col("file_name").alias("source_file"))
         rows = source.join(names, "source_file", "left_semi")
         lake.replace_files(table, build(rows))
-        if lake.exists("bronze", table):  # no export of this kind may have landed yet
-            lake.register("bronze", table)
+        lake.register("bronze", table)
 
 
 def record_files(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> None:
@@ -169,40 +166,25 @@ def read_lecturas(lake: Lake) -> DataFrame:
     return lecturas.select("timestamp", *[named(s) for s in sensor_columns(lecturas)], "pozo", "numero_equipo")
 
 
-def _write_wells(lake: Lake, layer: str, table: str, df: DataFrame, wells: DataFrame | None) -> None:
-    """Write a table partitioned by well: whole, or only the partitions of ``wells``."""
-    if wells is not None:
-        lake.replace_wells(layer, table, df, wells)
-        return
-    lake.replace_table(layer, table, df, partition_by=["pozo"])
-    lake.register(layer, table)
+def write_lecturas(lake: Lake, readings: DataFrame, runs: DataFrame) -> None:
+    """Resample bronze readings within their runs and write ``lecturas_silver``, one partition per series."""
+    lake.replace_table("silver", "lecturas_silver", timeseries.interpolate(intervals.readings_in_runs(readings, runs)))
+    lake.register("silver", "lecturas_silver")
 
 
-def write_lecturas(lake: Lake, readings: DataFrame, runs: DataFrame, wells: DataFrame | None = None) -> None:
-    """Resample bronze readings within their runs and write ``lecturas_silver`` (partitioned by well)."""
-    lecturas = timeseries.interpolate(intervals.readings_in_runs(readings, runs))
-    _write_wells(lake, "silver", "lecturas_silver", lecturas, wells)
-
+def refresh_silver(lake: Lake, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Daily silver job: rebuild the five silver tables from all of bronze. Returns ``table_name, row_count``."""
+    readings, runs, _ = read_bronze(lake)
+    write_lecturas(lake, readings, runs)
+    write_series_and_runs(lake, as_of)
+    return table_counts(lake, "silver", SILVER_TABLES)
 
-def refresh_silver(
-    lake: Lake, as_of: dt.datetime | str | None = None, wells: DataFrame | None = None
-) -> DataFrame:
-    """Daily silver job: rebuild the five silver tables from all of bronze.
 
-    With ``wells`` (a frame of ``pozo``), the readings table is recomputed only
-    for those wells and written over their partitions; the small tables are
-    always rebuilt whole. Returns ``table_name, row_count``.
-    """
+def write_series_and_runs(lake: Lake, as_of: dt.datetime | str | None = None) -> None:
+    """Rebuild the four silver tables that grow with runs and stoppages, from bronze and the written readings."""
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    readings, runs, stops = read_bronze(lake)
-    if wells is not None:
-        readings = readings.join(wells, "pozo", "left_semi")
-        runs_for_readings = runs.join(wells, "pozo", "left_semi")
-    else:
-        runs_for_readings = runs
-    write_lecturas(lake, readings, runs_for_readings, wells)
-    written = read_lecturas(lake)
-    lake.replace_table("silver", "sensor_coverage_silver", profile.sensor_catalog(written))
+    _, runs, stops = read_bronze(lake)
+    lake.replace_table("silver", "sensor_coverage_silver", profile.sensor_catalog(read_lecturas(lake)))
     lake.replace_table("silver", "equipos_silver", profile.equipment_status(runs, as_of))
     lake.replace_table(
         "silver", "eventos_silver", intervals.stoppages_in_runs(intervals.standardize_stoppages(stops), runs)
@@ -210,47 +192,34 @@ def refresh_silver(
     lake.replace_table("silver", "pozos_silver", profile.well_summary(runs, as_of))
     for t in SILVER_TABLES[1:]:
         lake.register("silver", t)
-    return table_counts(lake, "silver", SILVER_TABLES)
 
 
 # Gold
 
 
-def refresh_gold(
-    lake: Lake, tz: str = DEFAULT_TZ, min_share: float = DEFAULT_MIN_VALID_SHARE, wells: DataFrame | None = None
-) -> DataFrame:
+def refresh_gold(lake: Lake, tz: str = DEFAULT_TZ, min_share: float = DEFAULT_MIN_VALID_SHARE) -> DataFrame:
     """Gold job: coverage, then chunks (which read it), then the eleven data checks.
 
     Returns ``table_name, row_count, failed_checks`` for the silver readings
-    and the two gold tables. With ``wells``, only those wells' partitions are
-    recomputed.
+    and the two gold tables.
     """
-    write_coverage(lake, min_share, wells)
-    write_chunks(lake, tz, wells)
+    write_coverage(lake, min_share)
+    write_chunks(lake, tz)
     return gold_checks(lake)
 
 
-def _scope(df: DataFrame, wells: DataFrame | None) -> DataFrame:
-    return df.join(wells, "pozo", "left_semi") if wells is not None else df
-
-
-def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE, wells: DataFrame | None = None) -> None:
+def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE) -> None:
     """Write ``sensor_cobertura_real`` from the written silver readings."""
-    valid = profile.coverage_valid(profile.sensor_coverage(_scope(read_lecturas(lake), wells)), min_share)
-    if wells is not None:
-        # One row per series and sensor: small enough to write whole, after it is stored apart from its old self.
-        others = read_gold_cobertura(lake).join(wells, "pozo", "left_anti")
-        valid = others.unionByName(valid).checkpoint(eager=True)
+    valid = profile.coverage_valid(profile.sensor_coverage(read_lecturas(lake)), min_share)
     lake.replace_table("gold", "sensor_cobertura_real", valid)
     lake.register("gold", "sensor_cobertura_real")
 
 
-def write_chunks(lake: Lake, tz: str = DEFAULT_TZ, wells: DataFrame | None = None) -> None:
+def write_chunks(lake: Lake, tz: str = DEFAULT_TZ) -> None:
     """Write ``document_chunks`` from the written silver readings and coverage table."""
-    lecturas = _scope(read_lecturas(lake), wells)
-    cobertura = _scope(read_gold_cobertura(lake), wells)
-    chunks = documents.daily_chunks(documents.valid_sensor_readings(lecturas, cobertura), tz)
-    _write_wells(lake, "gold", "document_chunks", chunks, wells)
+    valid = documents.valid_sensor_readings(read_lecturas(lake), read_gold_cobertura(lake))
+    lake.replace_table("gold", "document_chunks", documents.daily_chunks(valid, tz))
+    lake.register("gold", "document_chunks")
 
 
 def read_gold_cobertura(lake: Lake) -> DataFrame:
@@ -320,7 +289,7 @@ def run_all(
     refresh_silver(lake, as_of)
     refresh_gold(lake, tz)
     frames = {}
-    for layer, tables in (("bronze", (*BRONZE_TABLES, LEDGER)), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+    for layer, tables in TABLES.items():
         for t in tables:
             frames[(layer, t)] = lake.read(layer, t)
     parts = [

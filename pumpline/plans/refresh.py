@@ -14,10 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_FIELD, DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ, LEDGER
+from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ, LEDGER
 from pumpline.operators.bronze import LoadRun
-from pumpline.functions.localtime import local_day
-from pumpline.plans import jobs
+from pumpline.functions.localtime import next_daily_run
+from pumpline.plans import jobs, late_rows
 from pumpline.session import new_work_dir
 from pumpline.sources.exports import Exports, load_exports
 from pumpline.sources.tables import Lake
@@ -152,13 +152,11 @@ def end_to_end_refresh(
 
 
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tables registered after a full run from an empty lake: ``layer, table_name, n_columns``."""
+    """Databases ``bronze``, ``silver`` and ``gold`` over a newly built lake: ``layer, table_name, n_columns``."""
     exports = load_exports(spark, source_dir, with_ledger=False)
-    prefix = f"pub_{uuid.uuid4().hex[:8]}_"
     root = new_work_dir(spark, "publish")
-    jobs.run_all(spark, exports, root, db_prefix=prefix)
-    lake = Lake(spark, root, prefix).create()
-    return lake.registered()
+    jobs.run_all(spark, exports, root)
+    return Lake(spark, root).publish().registered()
 
 
 def landing_midpoint(exports: Exports) -> DataFrame:
@@ -189,19 +187,12 @@ def _update_after(spark: SparkSession, exports: Exports, t1, t2, label: str, wit
     if with_gold:
         jobs.refresh_gold(lake, tz)
     late = exports.landed_by(t2).landed_between(t1, t2 if t2 is not None else dt.datetime(9999, 1, 1))
-    touched = late.files().select("file_name", "table_name").checkpoint(eager=True)
-    jobs.ingest_bronze(lake, exports, t2, refresh=True, only_files=touched)
-    # Wells whose readings or runs changed; their series are recomputed, nothing else.
-    wells = (
-        touched.where(F.col("table_name").isin(BRONZE_READINGS, BRONZE_RUNS))
-        .select(
-            F.regexp_extract("file_name", rf"{DEFAULT_FIELD}-(\d+)_all\.csv$", 1).alias("pozo")
-        )
-        .distinct()
-    )
-    jobs.refresh_silver(lake, as_of, wells=wells)
+    jobs.ingest_bronze(lake, exports, t2, refresh=True, only_files=late.files())
+    series = late_rows.touched_series(lake, late)
+    before = late_rows.chunk_marks(lake, series, tz) if with_gold else None
+    late_rows.update_silver(lake, series, as_of)
     if with_gold:
-        jobs.refresh_gold(lake, tz, wells=wells)
+        late_rows.update_gold(lake, series, before, tz)
     return lake
 
 
@@ -214,8 +205,7 @@ def late_rows_silver_update(
 ) -> DataFrame:
     """Silver built from rows landed by ``t1``, then updated for rows landed in ``(t1, t2]``.
 
-    Only wells touched by late readings or changed runs are recomputed (their
-    readings partitions are replaced). ``t1`` defaults to the middle of the
+    Only series touched by late readings or changed runs are recomputed. ``t1`` defaults to the middle of the
     landing period and ``t2`` to after the last landing.
     """
     exports = load_exports(spark, source_dir, with_ledger=False)
@@ -231,7 +221,7 @@ def incremental_daily_chunks(
     t2: dt.datetime | str | None = None,
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
-    """Chunks built at ``t1``, then updated for late rows: coverage first, then affected wells' chunks."""
+    """Chunks built at ``t1``, then updated for late rows: coverage first, then the chunks whose lines changed."""
     exports = load_exports(spark, source_dir, with_ledger=False)
     t1, t2 = _cutoffs(exports, t1, t2)
     lake = _update_after(spark, exports, t1, t2, "chunks", True, tz, None)
@@ -249,17 +239,7 @@ def ledger_replay(spark: SparkSession, source_dir: str, tz: str = "America/Mexic
     """
     exports = load_exports(spark, source_dir)
     files = exports.files().join(exports.ledger.select("file_name"), "file_name", "left_anti")
-    first_day = local_day(F.col("first_landed_at"), tz)
-
-    def at_hour(day):
-        # The wall clock "day, hour:00" in tz, as an instant.
-        local = F.unix_date(day).cast("long") * F.lit(86_400_000_000) + F.lit(hour * 3_600_000_000)
-        return F.to_utc_timestamp(F.timestamp_micros(local), tz)
-
-    run_time = F.when(at_hour(first_day) >= F.col("first_landed_at"), at_hour(first_day)).otherwise(
-        at_hour(F.date_add(first_day, 1))
-    )
-    scheduled = files.select("file_name", run_time.alias("run_time"))
+    scheduled = files.select("file_name", next_daily_run(F.col("first_landed_at"), tz, hour).alias("run_time"))
     # Rows per file and landing instant first (combined map-side), so even a file
     # holding a large share of all rows reaches the join as a handful of counts.
     versions = (

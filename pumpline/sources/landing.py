@@ -17,6 +17,7 @@ plan one scan per header.
 from __future__ import annotations
 
 import csv
+import re
 import sys
 from collections.abc import Iterator
 from functools import reduce
@@ -58,7 +59,7 @@ def _open_first_line(path: str) -> str:
     if path.startswith("file:"):
         fs, local = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     else:
-        fs, local = pafs.FileSystem.from_uri(path)
+        fs, local = pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
     with fs.open_input_stream(local) as stream:
         head = b""
         while b"\n" not in head:

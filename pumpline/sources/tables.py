@@ -17,26 +17,36 @@ that appeared since (a new sensor, for example).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from pumpline.config import LEDGER
+from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, LEDGER
+from pumpline.session import stored
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Partition columns that hold text even when they look numeric.
-TEXT_PARTITIONS = frozenset({"pozo", "source_file"})
+# Partition values are stored as text in folder names; these are their types.
+PARTITION_TYPES = {"pozo": StringType(), "source_file": StringType(), "numero_equipo": IntegerType()}
+
+# The tables that users query, by layer.
+TABLES = {
+    "bronze": (BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, LEDGER),
+    "silver": ("lecturas_silver", "sensor_coverage_silver", "equipos_silver", "eventos_silver", "pozos_silver"),
+    "gold": ("sensor_cobertura_real", "document_chunks"),
+}
 
 # How each partitioned table is laid out on storage.
 PARTITIONS = {
     ("bronze", "sensor_data"): ("source_file",),
     ("bronze", "equipos"): ("source_file",),
     ("bronze", "eventos"): ("source_file",),
-    ("silver", "lecturas_silver"): ("pozo",),
-    ("gold", "document_chunks"): ("pozo",),
+    ("silver", "lecturas_silver"): ("pozo", "numero_equipo"),
+    ("gold", "document_chunks"): ("pozo", "numero_equipo"),
 }
 
 LEDGER_SCHEMA = StructType(
@@ -55,6 +65,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def with_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose values in the columns of ``keys`` occur there (``left_anti``: don't), null equal to null."""
+    renamed = keys.select(*[F.col(c).alias(f"_key_{c}") for c in keys.columns])
+    return df.join(renamed, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns]), how)
+
+
+def _literal(value: str | int | None) -> str:
+    """A partition value in SQL."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if value is None:
+        raise ValueError("a partition of a null value can't be emptied")
+    return str(value)
+
+
 @dataclass(frozen=True)
 class Lake:
     spark: SparkSession
@@ -89,7 +114,7 @@ class Lake:
 
     # I/O
     def read(self, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
-        """Read a table; partition values (well ids, file names) stay text.
+        """Read a table, partition values with their own types.
 
         Partition discovery would otherwise infer ``pozo=00417`` as the number
         417, losing the leading zeros that tell wells apart.
@@ -97,11 +122,9 @@ class Lake:
         path = self.path(layer, table)
         reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
         found = reader.parquet(path).schema
+        parts = PARTITIONS.get((layer, table), ())
         pinned = StructType(
-            [
-                StructField(f.name, StringType(), True) if f.name in TEXT_PARTITIONS else f
-                for f in found.fields
-            ]
+            [StructField(f.name, PARTITION_TYPES[f.name], True) if f.name in parts else f for f in found.fields]
         )
         return reader.schema(pinned).parquet(path)
 
@@ -121,37 +144,40 @@ class Lake:
             .parquet(self.path("bronze", table))
         )
 
-    def replace_table(
-        self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None, only_present: bool = False
-    ) -> None:
-        """Replace a whole table; with ``only_present``, only the partitions present in ``df``."""
-        writer = df.write.mode("overwrite").option("compression", "zstd")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-            writer = writer.option("partitionOverwriteMode", "dynamic" if only_present else "static")
-        writer.parquet(self.path(layer, table))
+    def replace_table(self, layer: str, table: str, df: DataFrame, only_present: bool = False) -> None:
+        """Replace a whole table; with ``only_present``, only the partitions present in ``df``.
 
-    def replace_wells(self, layer: str, table: str, df: DataFrame, wells: DataFrame) -> None:
-        """Replace the partitions of ``wells`` (a frame of ``pozo``) by the rows of ``df``.
+        Rows are gathered by partition first, so that each gets few files.
+        """
+        parts = PARTITIONS.get((layer, table), ())
+        if parts:
+            df = df.hint("rebalance", *parts)
+        writer = df.write.mode("overwrite").option("compression", "zstd").partitionBy(*parts)
+        writer.option("partitionOverwriteMode", "dynamic" if only_present else "static").parquet(self.path(layer, table))
+
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, keys: DataFrame) -> None:
+        """Replace the partitions that ``keys`` names by the rows of ``df``; the others keep their files.
 
         A dynamic overwrite leaves partitions that get no new rows as they were;
-        those that still hold an old file afterwards are emptied.
+        those that still hold an old file afterwards are emptied. Spark can't
+        name a partition of a null number, so emptying one is an error.
         """
+        parts = PARTITIONS[layer, table]
 
         def files() -> DataFrame:
-            return self.read(layer, table).select("pozo", F.col("_metadata.file_path").alias("file")).distinct()
+            return self.read(layer, table).select(*parts, F.col("_metadata.file_path").alias("file")).distinct()
 
-        old = files().join(wells, "pozo", "left_semi").checkpoint(eager=True)
-        self.replace_table(layer, table, df, partition_by=["pozo"], only_present=True)
+        old = stored(with_keys(files(), keys.select(*parts)), "old-files")
+        self.replace_table(layer, table, df, only_present=True)
         self.register(layer, table)
-        stale = files().join(old, ["pozo", "file"], "left_semi").select("pozo").distinct()
+        stale = with_keys(files(), old).select(*parts).distinct()
         name = f"`{self.database(layer)}`.`{table}`"
         nothing = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.spark.table(name).schema.fields if f.name != "pozo"
+            f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.spark.table(name).schema.fields if f.name not in parts
         )
         for row in stale.collect():
-            well = row.pozo.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (pozo = '{well}') SELECT {nothing} WHERE false")
+            spec = ", ".join(f"{p} = {_literal(row[p])}" for p in parts)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         df.write.mode("append").option("compression", "zstd").parquet(self.path(layer, table))
@@ -171,6 +197,15 @@ class Lake:
         if parts:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
+    def publish(self) -> "Lake":
+        """Create what is missing and register every written table of the three layers; repeating it changes nothing."""
+        self.create()
+        for layer, tables in TABLES.items():
+            for table in tables:
+                if self.exists(layer, table):
+                    self.register(layer, table)
+        return self
+
     def registered(self) -> DataFrame:
         """One row per registered table of the three layers: ``layer, table_name, n_columns``."""
         rows = []

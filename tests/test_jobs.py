@@ -13,7 +13,7 @@ from pumpline.config import LEDGER
 from pumpline.operators.bronze import LoadRun
 from pumpline.plans import bronze as bronze_plans
 from pumpline.plans import jobs, refresh
-from pumpline.plans.duckdb_sql import DAILY_CHUNKS, INTERPOLATED_READINGS
+from pumpline.plans.duckdb_sql import DAILY_CHUNKS, INTERPOLATED_READINGS, LEDGER_REPLAY
 from pumpline.plans.frames import LakeFrames
 from pumpline.sources.exports import load_exports
 from pumpline.sources.tables import Lake
@@ -107,7 +107,9 @@ def test_incremental_chunks_equal_full_rebuild(spark, small):
 
 
 def test_ledger_replay_takes_each_new_file_once(spark, small):
-    replay = refresh.ledger_replay(spark, small).collect()
+    taken = refresh.ledger_replay(spark, small)
+    assert_same_rows(taken, LEDGER_REPLAY, small)
+    replay = taken.collect()
     exports = load_exports(spark, small)
     ledger_names = {r.file_name for r in exports.ledger.collect()}
     names = [r.file_name for r in replay]

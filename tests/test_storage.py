@@ -19,18 +19,28 @@ def lake(spark, tmp_path, request):
     return Lake(spark, str(tmp_path / "lake"), f"t{abs(hash(request.node.name)) % 10**8}_").create()
 
 
-def test_wells_without_new_rows_are_emptied(spark, lake):
-    schema = "id string, content string, numero_equipo int, fecha date, pozo string"
-    rows = [(f"{w}-{k}", "x", 1, None, w) for w in ("007", "7", "o'k") for k in range(3)]
-    lake.replace_table("gold", "document_chunks", spark.createDataFrame(rows, schema), partition_by=["pozo"])
+def test_series_without_new_rows_are_emptied(spark, lake):
+    schema = "id string, content string, fecha date, pozo string, numero_equipo int"
+    series = [("007", 1), ("7", 1), ("7", 2), ("o'k", 1), ("7", None)]
+    rows = [(f"{w}-{n}-{k}", "x", None, w, n) for w, n in series for k in range(3)]
+    lake.replace_table("gold", "document_chunks", spark.createDataFrame(rows, schema))
     lake.register("gold", "document_chunks")
-    untouched = glob.glob(f"{lake.path('gold', 'document_chunks')}/pozo=7/*.parquet")
-    fresh = spark.createDataFrame([("new", "y", 1, None, "007")], schema)
-    wells = spark.createDataFrame([("007",), ("o'k",), ("unknown",)], "pozo string")
-    lake.replace_wells("gold", "document_chunks", fresh, wells)
-    left = sorted((r.pozo, r.id) for r in lake.read("gold", "document_chunks").collect())
-    assert left == [("007", "new"), ("7", "7-0"), ("7", "7-1"), ("7", "7-2")]
-    assert untouched and all(map(os.path.exists, untouched))
+    untouched = glob.glob(f"{lake.path('gold', 'document_chunks')}/pozo=7/numero_equipo=2/*.parquet")
+    fresh = spark.createDataFrame([("new", "y", None, "007", 1), ("none", "y", None, "7", None)], schema)
+    keys = spark.createDataFrame([("007", 1), ("7", None), ("o'k", 1), ("7", 1), ("unknown", 1)], "pozo string, numero_equipo int")
+    lake.replace_partitions("gold", "document_chunks", fresh, keys)
+    left = {(r.pozo, r.numero_equipo, r.id) for r in lake.read("gold", "document_chunks").collect()}
+    assert left == {("007", 1, "new"), ("7", None, "none"), ("7", 2, "7-2-0"), ("7", 2, "7-2-1"), ("7", 2, "7-2-2")}
+    assert len(untouched) == 1 and os.path.exists(untouched[0])
+
+
+def test_publishing_again_changes_nothing(spark, lake):
+    lake.seed_ledger(spark.createDataFrame([("a.csv", None)], "file_name string, ingestion_timestamp timestamp"))
+    lake.replace_table("gold", "sensor_cobertura_real", spark.createDataFrame([("1", 1)], "pozo string, numero_equipo int"))
+    first = sorted(lake.publish().registered().collect())
+    assert first == [("bronze", LEDGER, 2), ("gold", "sensor_cobertura_real", 2)]
+    assert sorted(lake.publish().registered().collect()) == first
+    assert lake.read("bronze", LEDGER).count() == 1
 
 
 def test_unreadable_ledger_is_an_error_and_stays(spark, lake):
