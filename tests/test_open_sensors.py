@@ -38,7 +38,7 @@ def test_a_new_sensor_reaches_the_chunks_and_a_bad_file_is_refused_alone(spark):
     }
     assert [tuple(r) for r in lake.read("bronze", "refused_files").collect()] == [("KAAN-03_all.csv", ["malo"])]
     written = lake.spark.table(f"`{lake.database('silver')}`.lecturas_silver").columns
-    assert written == ["timestamp", "`torque`", 'par "B", eje.1', "vacio", "zeta", "numero_equipo", "pozo"]
+    assert written == ["timestamp", "`torque`", 'par "B", eje.1', "vacio", "zeta", "pozo", "numero_equipo"]
     assert lake.read("bronze", "sensor_data").where("source_file = 'KAAN-03_all.csv'").count() == 0
 
 
