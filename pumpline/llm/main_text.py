@@ -2,8 +2,8 @@
 
 Text nodes are grouped by their root-to-leaf tag path. Paths whose nodes hold
 much text and punctuation carry the article; links, menus and captions do not.
-The ratios are smoothed along the page, fused and thresholded; the element that
-holds the selected nodes is the article.
+The ratios are smoothed along the page, fused and thresholded; the smallest
+container of all selected nodes and of their heading is the article.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong "
     "sub sup time tt u var wbr img".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body main article section div td table tbody tr center [root]".split())
 #: Start tags that end an open element of the same group.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -111,36 +112,77 @@ def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, s
     return nodes, elements
 
 
-def main_text(html: str) -> str:
-    """The article's text: blocks in page order, joined by one space."""
-    nodes, elements = text_nodes(html)
-    nodes = [(element, block, unescape(text)) for element, block, text in nodes]
-    filled = [(element, text) for element, _, text in nodes if text.strip()]
-    if not filled:
-        return ""
+def article_weights(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int]]) -> list[int]:
+    """The text length of each node whose smoothed tag-path ratios reach the threshold, 0 for others."""
+    sizes = [len(text.strip()) for _, _, text in nodes]
     lengths, marks, counts = Counter(), Counter(), Counter()
-    for element, text in filled:
-        path = elements[element][2]
-        lengths[path] += len(text.strip())
+    paths = [elements[element][2] for element, _, _ in nodes]
+    for path, size, (_, _, text) in zip(paths, sizes, nodes, strict=True):
+        lengths[path] += size
         marks[path] += len(PUNCTUATION.findall(text))
         counts[path] += 1
-    paths = [elements[element][2] for element, _ in filled]
     ratios = np.array([[lengths[p] / counts[p], marks[p] / counts[p]] for p in paths])
     padded = np.concatenate((ratios[:1], ratios, ratios[-1:]))
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
     fused = smooth[:, 0] * (smooth[:, 1] + 0.1)
-    weight = np.where(fused >= min(fused.std(), fused.max()), [len(text.strip()) for _, text in filled], 0)
+    return np.where(fused >= min(fused.std(), fused.max()), sizes, 0).tolist()
+
+
+def sums_inside(nodes: list[tuple[int, int, str]], values: list[int], elements: list[tuple[int, str, int]]) -> list[int]:
+    """For each element, the sum of the values of all nodes in it."""
+    sums = [0] * len(elements)
+    for (element, _, _), value in zip(nodes, values, strict=True):
+        sums[element] += value
+    for element in range(len(elements) - 1, 0, -1):
+        sums[elements[element][0]] += sums[element]
+    return sums
+
+
+def article_element(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int]]) -> int:
+    """The smallest container of all article-like text and of the heading above it."""
+    weights = article_weights(nodes, elements)
+    level = [7] * len(elements)
+    for element, (parent, name, _) in enumerate(elements[1:], 1):
+        level[element] = int(name[1]) if name in HEADINGS else level[parent]
+
+    def container() -> tuple[int, list[bool]]:
+        inside = sums_inside(nodes, weights, elements)
+        # Elements that hold everything lie in each other, and inner ones have higher numbers.
+        found = max(e for e, held in enumerate(inside) if held == inside[0])
+        while elements[found][1] not in CONTAINERS:
+            found = elements[found][0]
+        around = found
+        while around > 0 and elements[around][1] not in ("article", "main"):
+            around = elements[around][0]
+        found = around or found
+        return found, within(found, elements)
+
+    found, belongs = container()
+    first = next(k for k, (element, _, _) in enumerate(nodes) if belongs[element])
+    highest = min((level[element] for element, _, _ in nodes if belongs[element]), default=7)
+    above = min(((level[element], -k) for k, (element, _, _) in enumerate(nodes[:first])), default=(7, 0))
+    if above[0] < highest:
+        weights[-above[1]] += 1
+        found, _ = container()
+    return found
+
+
+def within(outer: int, elements: list[tuple[int, str, int]]) -> list[bool]:
+    """Whether each element is ``outer`` or lies in it."""
+    belongs = [outer == 0] + [False] * (len(elements) - 1)
+    for element in range(1, len(elements)):
+        belongs[element] = element == outer or belongs[elements[element][0]]
+    return belongs
 
-    inside = Counter()
-    for (element, _), held in zip(filled, weight.tolist(), strict=True):
-        while element >= 0 and held:
-            inside[element] += held
-            element = elements[element][0]
-    article = max((e for e, held in inside.items() if 2 * held > inside[0] and elements[e][1] in CONTAINERS), default=0)
 
-    belongs = [article == 0] + [False] * (len(elements) - 1)
-    for element in range(1, len(elements)):
-        belongs[element] = element == article or belongs[elements[element][0]]
+def main_text(html: str) -> str:
+    """The article's text: blocks in page order, joined by one space."""
+    nodes, elements = text_nodes(html)
+    nodes = [(element, block, unescape(text)) for element, block, text in nodes]
+    filled = [node for node in nodes if node[2].strip()]
+    if not filled:
+        return ""
+    belongs = within(article_element(filled, elements), elements)
     pieces, last = [], None
     for element, block, text in nodes:
         if belongs[element]:

@@ -97,6 +97,17 @@ def test_main_text(spark):
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+PARAGRAPH = "<p>Some words, and more of them. They go on, for a while, as articles do.</p>"
+
+
+def test_article_of_several_parts_is_whole():
+    text = PARAGRAPH[3:-4]
+    lead = '<h1>A title</h1><div class="lead"><p>A lead, short.</p></div>'
+    assert main_text(f'<article>{lead}<div class="body">{PARAGRAPH * 5}</div></article>') == " ".join(["A title A lead, short.", *[text] * 5])
+    assert main_text(f"<article><section>{PARAGRAPH * 3}</section><section>{PARAGRAPH * 2}</section></article>") == " ".join([text] * 5)
+    assert main_text(f"<div><h1>A title</h1><div>{PARAGRAPH * 5}</div></div>") == " ".join(["A title", *[text] * 5])
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     rows = [
