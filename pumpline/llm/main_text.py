@@ -27,14 +27,20 @@ SPACE = re.compile(r"\s+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe svg xmp".split())
-#: Elements that never hold an article's text.
-ASIDE = RAW | frozenset("head nav header footer aside form menu dialog button select object canvas video audio".split())
-#: Words in a class, id or role that say the same.
-ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies disqus "
-    "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
-    "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
+#: Elements outside the article by their tag, or by a word in their class, id or role. These may also wrap a whole page.
+WRAPPERS = frozenset(
+    "head nav form menu dialog button select object canvas video audio modal navbar navigation popup search sidebar toolbar widget".split()
 )
+#: The same for elements with sentences of their own, which say nothing about where the article is.
+ASIDES = frozenset(
+    "header footer aside ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments commentlist consent cookie "
+    "cookies disqus masthead newsletter notice notices promo promotion related replies respond share sharing social sponsor sponsored "
+    "subscribe complementary contentinfo".split()
+)
+TAGS = frozenset("head nav header footer aside form menu dialog button select object canvas video audio".split())
+ASIDE_WORDS = (WRAPPERS | ASIDES) - (TAGS - {"header", "footer", "nav", "menu"})
+#: Words that leave the meaning of a class name such as ``site-footer`` as it is.
+FILLERS = frozenset("site global top bottom left right primary secondary list area box bar block wrapper container inner links buttons posts".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong "
     "sub sup time tt u var wbr img".split()
@@ -45,27 +51,33 @@ CONTAINERS = frozenset("html body main article section div td table tbody tr cen
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
 
-def is_aside(name: str, attributes: str) -> bool:
-    """Whether an element's name, role, class or id marks it as outside the article."""
-    if name in ASIDE:
-        return True
+def aside_kind(name: str, attributes: str, in_article: bool) -> int:
+    """2 for an element with its own sentences outside the article, 1 for one that may wrap a page, 0 for others.
+
+    A class name counts if all its parts do: ``cookie-notice``, but not
+    ``has-sidebar``. The header of an article belongs to it.
+    """
+    words, kind = {name} & TAGS, 0
     for key, *values in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         key, value = key.lower(), "".join(values).lower()
         if key in ("class", "id", "role") and name not in ("html", "body", "article", "main"):
-            if not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-                return True
+            for parts in (set(re.findall(r"[a-z]+", whole)) for whole in value.split()):
+                if parts <= ASIDE_WORDS | FILLERS:
+                    words |= parts & ASIDE_WORDS
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return False
+            kind = 1
+    if in_article:
+        words.discard("header")
+    return 2 if words & ASIDES else 1 if words else kind
 
 
-def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str, int]]]:
-    """Text nodes outside asides as (element, block, text), and the elements as (parent, name, number of its tag path).
+def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str, int, int]]]:
+    """Text nodes as (element, block, text), and the elements as (parent, name, number of its tag path, aside kind).
 
     A block number changes wherever a block element or a line break stands.
     """
-    elements, paths = [(-1, "[root]", 0)], {}
-    open_elements, open_names, hidden_from = [0], Counter(), None
+    elements, paths = [(-1, "[root]", 0, 0)], {}
+    open_elements, open_names = [0], Counter()
     nodes, block, at, last_tag = [], 0, 0, html.rfind(">") + 1
 
     def close(depth: int) -> None:
@@ -75,7 +87,7 @@ def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, s
     while at < len(html):
         tag = TOKEN.search(html, at, last_tag)
         end = tag.start() if tag else len(html)
-        if end > at and hidden_from is None:
+        if end > at:
             nodes.append((open_elements[-1], block, html[at:end]))
         if not tag:
             break
@@ -94,7 +106,7 @@ def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, s
                 if opened in closed:
                     close(depth)
                     break
-                if opened in CONTAINERS or opened in ("ul", "ol", "dl", "select") or opened in ASIDE:
+                if opened in CONTAINERS or opened in ("ul", "ol", "dl", "select") or opened in TAGS:
                     break
             if name in RAW:
                 end_tag = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, at)
@@ -102,17 +114,14 @@ def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, s
                 continue
             parent = open_elements[-1]
             path = paths.setdefault((elements[parent][2], name), len(paths) + 1)
-            elements.append((parent, name, path))
+            in_article = open_names["article"] + open_names["main"] > 0
+            elements.append((parent, name, path, aside_kind(name, tag[3], in_article)))
             open_elements.append(len(elements) - 1)
             open_names[name] += 1
-            if hidden_from is None and is_aside(name, tag[3]):
-                hidden_from = len(open_elements)
-        if hidden_from is not None and len(open_elements) < hidden_from:
-            hidden_from = None
     return nodes, elements
 
 
-def article_weights(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int]]) -> list[int]:
+def article_weights(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int, int]]) -> list[int]:
     """The text length of each node whose smoothed tag-path ratios reach the threshold, 0 for others."""
     sizes = [len(text.strip()) for _, _, text in nodes]
     lengths, marks, counts = Counter(), Counter(), Counter()
@@ -128,7 +137,7 @@ def article_weights(nodes: list[tuple[int, int, str]], elements: list[tuple[int,
     return np.where(fused >= min(fused.std(), fused.max()), sizes, 0).tolist()
 
 
-def sums_inside(nodes: list[tuple[int, int, str]], values: list[int], elements: list[tuple[int, str, int]]) -> list[int]:
+def sums_inside(nodes: list[tuple[int, int, str]], values: list[int], elements: list[tuple[int, str, int, int]]) -> list[int]:
     """For each element, the sum of the values of all nodes in it."""
     sums = [0] * len(elements)
     for (element, _, _), value in zip(nodes, values, strict=True):
@@ -138,11 +147,32 @@ def sums_inside(nodes: list[tuple[int, int, str]], values: list[int], elements:
     return sums
 
 
-def article_element(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int]]) -> int:
+def hidden_elements(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int, int]]) -> list[bool]:
+    """Whether each element is, or lies in, an aside.
+
+    One that holds most of the article-like text and of the punctuation is none,
+    if it may wrap a page or if no sentence stands outside all asides.
+    """
+    marks = [len(PUNCTUATION.findall(text)) for _, _, text in nodes]
+    aside = [False] * len(elements)
+    for element, (parent, _, _, kind) in enumerate(elements[1:], 1):
+        aside[element] = kind > 0 or aside[parent]
+    if not any(aside):
+        return aside
+    outside = any(count and not aside[element] for (element, _, _), count in zip(nodes, marks, strict=True))
+    held, marked = (sums_inside(nodes, values, elements) for values in (article_weights(nodes, elements), marks))
+    hidden = [False] * len(elements)
+    for element, (parent, _, _, kind) in enumerate(elements[1:], 1):
+        most = 2 * held[element] > held[0] and 2 * marked[element] > marked[0]
+        hidden[element] = hidden[parent] or kind > 0 and not (most and (kind == 1 or not outside))
+    return hidden
+
+
+def article_element(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int, int]]) -> int:
     """The smallest container of all article-like text and of the heading above it."""
     weights = article_weights(nodes, elements)
     level = [7] * len(elements)
-    for element, (parent, name, _) in enumerate(elements[1:], 1):
+    for element, (parent, name, _, _) in enumerate(elements[1:], 1):
         level[element] = int(name[1]) if name in HEADINGS else level[parent]
 
     def container() -> tuple[int, list[bool]]:
@@ -167,7 +197,7 @@ def article_element(nodes: list[tuple[int, int, str]], elements: list[tuple[int,
     return found
 
 
-def within(outer: int, elements: list[tuple[int, str, int]]) -> list[bool]:
+def within(outer: int, elements: list[tuple[int, str, int, int]]) -> list[bool]:
     """Whether each element is ``outer`` or lies in it."""
     belongs = [outer == 0] + [False] * (len(elements) - 1)
     for element in range(1, len(elements)):
@@ -180,12 +210,16 @@ def main_text(html: str) -> str:
     nodes, elements = text_nodes(html)
     nodes = [(element, block, unescape(text)) for element, block, text in nodes]
     filled = [node for node in nodes if node[2].strip()]
+    if not filled:
+        return ""
+    hidden = hidden_elements(filled, elements)
+    filled = [node for node in filled if not hidden[node[0]]]
     if not filled:
         return ""
     belongs = within(article_element(filled, elements), elements)
     pieces, last = [], None
     for element, block, text in nodes:
-        if belongs[element]:
+        if belongs[element] and not hidden[element]:
             pieces.append(text if block == last else " " + text)
             last = block
     return SPACE.sub(" ", "".join(pieces)).strip()

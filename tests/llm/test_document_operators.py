@@ -108,6 +108,24 @@ def test_article_of_several_parts_is_whole():
     assert main_text(f"<div><h1>A title</h1><div>{PARAGRAPH * 5}</div></div>") == " ".join(["A title", *[text] * 5])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="elementor-widget-container">{}</div>',
+        '<div class="content has-sidebar">{}</div><div class="sidebar">Ad, ad.</div>',
+        '<form id="aspnetForm"><nav><a>Home</a></nav>{}<div class="comments"><p>Great, really.</p></div></form><footer>x, y.</footer>',
+        '<div class="widget">{}</div><p>Short, too.</p>',
+    ],
+)
+def test_article_in_an_element_named_like_an_aside(page):
+    assert main_text(page.format(PARAGRAPH * 3)).startswith(" ".join([PARAGRAPH[3:-4]] * 3))
+    assert "Great" not in main_text(page.format(PARAGRAPH * 3)) and "Ad," not in main_text(page.format(PARAGRAPH * 3))
+
+
+def test_long_comments_are_not_the_article():
+    assert main_text(f'<div>{PARAGRAPH}</div><div class="comment-list">{PARAGRAPH * 9}</div>') == PARAGRAPH[3:-4]
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     rows = [
