@@ -1,9 +1,9 @@
 """Licences of files: notices matched to templates, then inherited along directories.
 
 Every line of a file, and the file as a whole, is compared with licence notices by
-the cosine of their TF-IDF vectors, with term weights from all files. A file
-without a notice of its own takes the licence of the nearest directory above it
-that has a licence file.
+the cosine of their TF-IDF vectors, with term weights from all files. A match must also hold the phrases that tell the
+licence from its near relatives. A file without a notice of its own takes the
+licence of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpline.llm.licence_templates import NOTICES
+from pumpline.llm.licence_templates import NOTICES, Notice
 from pumpline.llm.storage import stored
 from pumpline.llm.word_hashing import prefix_hashes, small_batches, text_bytes
 
@@ -33,47 +33,110 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[0], np.searchsorted(breaks, starts) + text, text
 
 
+def _phrase_starts(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Positions at which the words of ``phrase`` follow one another."""
+    starts = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
+    for k, word in enumerate(phrase[1:], 1):
+        starts = starts[words[starts + k] == word]
+    return starts
+
+
+def _distinct_sums(at: np.ndarray, before: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each span of words, the sum of the values in it, with repeated words counted once.
+
+    ``before`` is the last position of the same word before each of ``at``. Starts
+    and ends of the spans never fall, so each word counts for one run of spans.
+    """
+    first = np.maximum(np.searchsorted(starts, before, "right"), np.searchsorted(ends, at, "right"))
+    last = np.maximum(first, np.searchsorted(starts, at, "right"))
+    size = len(starts) + 1
+    return np.cumsum(np.bincount(first, values, size) - np.bincount(last, values, size))[:-1]
+
+
 class Templates:
     """Notices over a sorted vocabulary of word hashes."""
 
-    def __init__(self, notices: dict[str, tuple[str, ...]]):
-        self.licences = [name for name, texts in notices.items() for _ in texts]
-        words, _, self.owner = _words(pa.array([text for texts in notices.values() for text in texts], pa.string()))
-        self.vocabulary, self.term = np.unique(words, return_inverse=True)
+    def __init__(self, notices: tuple[Notice, ...]):
+        self.licences = [notice.licence for notice in notices]
+        words, _, owner = _words(pa.array([notice.text for notice in notices], pa.string()))
+        self.vocabulary, term = np.unique(words, return_inverse=True)
+        self.holds = np.zeros((len(notices), len(self.vocabulary)), dtype=bool)
+        self.holds[owner, term] = True
+        self.needs, self.bars = (
+            [[_words(pa.array([phrase], pa.string()))[0] for phrase in phrases] for phrases in column]
+            for column in ([notice.needs for notice in notices], [notice.bars for notice in notices])
+        )
 
     def weigh(self, frequency: np.ndarray, files: int) -> None:
-        """Set term weights from the number of files that hold each term."""
-        self.rarity = np.log((files + 1) / (frequency + 1)) + 1
-        self.unknown = np.log(files + 1) + 1
-        self.vectors = np.zeros((len(self.vocabulary), len(self.licences)))
-        self.vectors[self.term, self.owner] = self.rarity[self.term]
-        self.vectors /= np.linalg.norm(self.vectors, axis=0)
+        """Set squared term weights from the number of files that hold each term; the last is that of unknown terms."""
+        self.squares = (np.log((files + 1) / (np.append(frequency, 0) + 1)) + 1) ** 2
+        self.weights = (self.holds * self.squares[:-1]).T.astype(np.float32)
+        self.norms = self.holds @ self.squares[:-1]
 
     def terms(self, words: np.ndarray) -> np.ndarray:
         """Vocabulary index of each word, -1 for others."""
         place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[place] == words, place, -1)
 
-    def best(self, words: np.ndarray, unit: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Highest cosine of each of ``count`` units of words to a notice, and that notice."""
-        term = self.terms(words)
-        pairs = np.unique(unit[term >= 0].astype(np.int64) * len(self.vocabulary) + term[term >= 0])
-        unit_of, term_of = np.divmod(pairs, len(self.vocabulary))
-        squares = np.bincount(unit_of, self.rarity[term_of] ** 2, count) + np.bincount(unit[term < 0], minlength=count) * self.unknown**2
-        score, which = np.zeros(count), np.zeros(count, dtype=np.int64)
-        for k in range(len(self.licences)):
-            cosine = np.bincount(unit_of, self.rarity[term_of] * self.vectors[term_of, k], count) / np.sqrt(np.maximum(squares, 1e-9))
-            which[cosine > score] = k
-            score = np.maximum(score, cosine)
-        return score, which
-
-
-def scan_licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, threshold: float = 0.75) -> DataFrame:
+    def candidates(self, term: np.ndarray, bounds: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Files and the notices that some part of them may match.
+
+        A part has a cosine of at most the root of the share of the notice's
+        squared weight that it holds, and no part holds more than its file.
+        """
+        for start in range(0, len(bounds) - 1, 256):
+            held = np.zeros((min(256, len(bounds) - 1 - start), len(self.vocabulary) + 1), dtype=np.float32)
+            ends = bounds[start : start + len(held) + 1]
+            held[np.repeat(np.arange(len(held)), np.diff(ends)), term[ends[0] : ends[-1]]] = 1
+            possible = held[:, :-1] @ self.weights >= (threshold**2 - 1e-4) * self.norms
+            for file in np.flatnonzero(possible.any(axis=1)).tolist():
+                yield start + file, np.flatnonzero(possible[file])
+
+    def best(self, words: np.ndarray, term: np.ndarray, line: np.ndarray, notices: np.ndarray, threshold: float) -> tuple[str, float] | None:
+        """The licence of the match that shares most weight with its notice, and its cosine."""
+        order = np.argsort(words, kind="stable")
+        again = words[order[1:]] == words[order[:-1]]
+        before = np.full(len(words), -1)
+        before[order[1:][again]] = order[:-1][again]
+        squares = self.squares[term]
+        bounds = np.append(np.flatnonzero(np.diff(line, prepend=-1)), len(words))
+        found = (0.0, 0.0, "")
+        for k in notices.tolist():
+            needed = [_phrase_starts(words, phrase) for phrase in self.needs[k]]
+            if not all(map(len, needed)):
+                continue
+            barred = [_phrase_starts(words, phrase) for phrase in self.bars[k]]
+            for starts, ends in self.spans(bounds):
+                right = np.ones(len(starts), dtype=bool)
+                for places, wanted in [(places, True) for places in needed] + [(places, False) for places in barred]:
+                    right &= (np.searchsorted(places, ends) > np.searchsorted(places, starts)) == wanted
+                starts, ends = starts[right], ends[right]
+                if not len(starts):
+                    continue
+                at = np.arange(starts[0], ends[-1])
+                total = _distinct_sums(at, before[at], squares[at], starts, ends)
+                at = at[(term[at] >= 0) & self.holds[k, term[at]]]
+                common = _distinct_sums(at, before[at], squares[at], starts, ends)
+                cosine = np.minimum(common / np.sqrt(total * self.norms[k]), 1)
+                common = np.where(cosine >= threshold, common, 0).round(6)
+                if common.any():
+                    top = np.lexsort((cosine, common))[-1]
+                    found = max(found, (float(common[top]), float(cosine[top]), self.licences[k]))
+        return (found[2], found[1]) if found[2] else None
+
+    @staticmethod
+    def spans(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and ends of the parts to compare: lines and the whole file."""
+        yield bounds[:-1], bounds[1:]
+        yield bounds[:1], bounds[-1:]
+
+
+def scan_licences(files: DataFrame, notices: tuple[Notice, ...] = NOTICES, threshold: float = 0.75) -> DataFrame:
     """The licence of every file: ``path``, ``licence``, ``score`` and ``stated_in``.
 
     ``files`` has ``path`` (parts separated by ``/``) and ``text``. ``stated_in``
-    is the file's own path if a notice in it reaches ``threshold``, or the
-    directory whose licence file it inherits from; all three are null if neither
+    is the file's own path if a notice in it reaches ``threshold`` (of several, the
+    one that shares most weight with the file counts), or the directory whose licence file it inherits from; all three are null if neither
     exists. Of several licence files in a directory, the best match counts, then
     the first by licence name. A null text is empty; a row without ``path`` can
     state a licence but not inherit one. Repeated rows give repeated results.
@@ -98,16 +161,13 @@ def scan_licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICE
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words, line, text = _words(batch.column("text"))
-            lines, line = np.unique(line, return_inverse=True)
-            text_of_line = np.zeros(len(lines), dtype=np.int64)
-            text_of_line[line] = text
-            score, which = templates.best(np.concatenate((words, words)), np.concatenate((text, line + len(batch))), len(batch) + len(lines))
-            owner = np.concatenate((np.arange(len(batch)), text_of_line))
-            order = np.lexsort((which, -score, owner))
-            first = order[np.searchsorted(owner[order], np.arange(len(batch)))]
-            found = score[first] >= threshold
-            names = [templates.licences[k] if ok else None for k, ok in zip(which[first].tolist(), found.tolist(), strict=True)]
-            scores = pa.array(score[first], pa.float64(), mask=~found)
+            term, bounds = templates.terms(words), np.searchsorted(text, np.arange(len(batch) + 1))
+            found = [None] * len(batch)
+            for file, possible in templates.candidates(term, bounds, threshold):
+                part = slice(bounds[file], bounds[file + 1])
+                found[file] = templates.best(words[part], term[part], line[part], possible, threshold)
+            names, scores = ([match and match[k] for match in found] for k in (0, 1))
+            scores = pa.array(scores, pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(names, pa.string()), scores], names=["path", "licence", "score"])
 
     own = files.select("path", "text").mapInArrow(match, "path string, licence string, score double")

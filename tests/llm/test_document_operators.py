@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pumpline.llm.conversations import render_conversations
 from pumpline.llm.licence_scan import scan_licences
+from pumpline.llm.licence_templates import NOTICES
 from pumpline.llm.main_text import extract_main_text, main_text
 from pumpline.llm.packing import cheapest_cuts, pack_documents
 from pumpline.llm.quality import score_quality
@@ -138,6 +139,15 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert found["d/notes.txt"] == ("Apache-2.0", "d/notes.txt") and found[None] == (None, None)
 
 
+def test_related_licences_are_told_apart(spark):
+    stated = {f"SPDX-License-Identifier: {name}": name for name in ("GPL-2.0", "LGPL-2.1", "AGPL-3.0", "ISC", "MIT-0", "BSD-2-Clause", "CC-BY-NC-4.0")}
+    stated |= {notice.text: notice.licence for notice in NOTICES}
+    rows = [(str(k), text) for k, text in enumerate(stated)] + [(f"x{k}", f"Made-up words {k} of plain prose.") for k in range(300)]
+    found = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {text: found[str(k)] for k, text in enumerate(stated)} == stated
+    assert not any(found[f"x{k}"] for k in range(300))
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chats: 2 continues 1, 3 repeats 2, 4 branches off, 5 has one odd turn.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (4, 0, "user", "hi"), (4, 1, "assistant", "no"), (5, None, None, None), (None, 0, "user", "lost")]
