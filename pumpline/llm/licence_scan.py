@@ -1,7 +1,8 @@
 """Licences of files: notices matched to templates, then inherited along directories.
 
-Every line of a file, and the file as a whole, is compared with licence notices by
-the cosine of their TF-IDF vectors, with term weights from all files. A match must also hold the phrases that tell the
+Every line of a file, the file as a whole, and every run of lines about as long as
+a notice are compared with licence notices by the cosine of their TF-IDF vectors,
+with term weights from all files. A match must also hold the phrases that tell the
 licence from its near relatives. A file without a notice of its own takes the
 licence of the nearest directory above it that has a licence file.
 """
@@ -62,6 +63,7 @@ class Templates:
         self.vocabulary, term = np.unique(words, return_inverse=True)
         self.holds = np.zeros((len(notices), len(self.vocabulary)), dtype=bool)
         self.holds[owner, term] = True
+        self.lengths = np.bincount(owner, minlength=len(notices))
         self.needs, self.bars = (
             [[_words(pa.array([phrase], pa.string()))[0] for phrase in phrases] for phrases in column]
             for column in ([notice.needs for notice in notices], [notice.bars for notice in notices])
@@ -106,7 +108,7 @@ class Templates:
             if not all(map(len, needed)):
                 continue
             barred = [_phrase_starts(words, phrase) for phrase in self.bars[k]]
-            for starts, ends in self.spans(bounds):
+            for starts, ends in self.spans(bounds, self.lengths[k]):
                 right = np.ones(len(starts), dtype=bool)
                 for places, wanted in [(places, True) for places in needed] + [(places, False) for places in barred]:
                     right &= (np.searchsorted(places, ends) > np.searchsorted(places, starts)) == wanted
@@ -125,10 +127,13 @@ class Templates:
         return (found[2], found[1]) if found[2] else None
 
     @staticmethod
-    def spans(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts and ends of the parts to compare: lines and the whole file."""
-        yield bounds[:-1], bounds[1:]
+    def spans(bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and ends of the parts to compare: lines, the whole file, and runs of lines just over and just under ``length`` words."""
+        starts, lines = bounds[:-1], np.arange(1, len(bounds))
+        yield starts, bounds[1:]
         yield bounds[:1], bounds[-1:]
+        yield starts, bounds[np.minimum(np.searchsorted(bounds, starts + length), len(starts))]
+        yield starts, bounds[np.maximum(np.searchsorted(bounds, starts + length, "right") - 1, lines)]
 
 
 def scan_licences(files: DataFrame, notices: tuple[Notice, ...] = NOTICES, threshold: float = 0.75) -> DataFrame:

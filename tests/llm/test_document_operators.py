@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -148,6 +149,15 @@ def test_related_licences_are_told_apart(spark):
     assert not any(found[f"x{k}"] for k in range(300))
 
 
+def test_wrapped_notices_before_code(spark):
+    texts = {notice.licence: notice.text for notice in NOTICES if notice.licence in ("MIT", "BSD-2-Clause", "ISC")}
+    texts["GPL-3.0"] = next(notice.text for notice in NOTICES if notice.licence == "GPL-3.0" and notice.text.startswith("This program"))
+    code = "\n".join(f"value_{k} = compute_{k}(other_{k})" for k in range(400))
+    rows = [(name, "# Copyright 2020 Somebody\n# " + "\n# ".join(textwrap.wrap(text, 60)) + "\n\n" + code) for name, text in texts.items()]
+    found = scan_licences(spark.createDataFrame([*rows, ("none", code)], "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {name: name for name in texts} | {"none": None}
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chats: 2 continues 1, 3 repeats 2, 4 branches off, 5 has one odd turn.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (4, 0, "user", "hi"), (4, 1, "assistant", "no"), (5, None, None, None), (None, 0, "user", "lost")]
