@@ -52,7 +52,7 @@ def chunk_retrieval(chunks: DataFrame, questions: DataFrame, k: int = 5) -> Data
     come first, then later days. A question that names only sensors gets their latest chunks;
     one that names nothing known, or is null, gets none.
     """
-    found = F.array_distinct(F.regexp_extract_all("content", F.lit(r"\| (.+): "), F.lit(1)))
+    found = F.array_sort(F.array_distinct(F.regexp_extract_all("content", F.lit(r"\| (.+): "), F.lit(1))))
     index = chunks.select("id", "pozo", "fecha", found.alias("has"))
     by_sensor = index.withColumn("sensor", F.explode("has"))
     # One name per sensor column of the lake.
@@ -71,8 +71,9 @@ def chunk_retrieval(chunks: DataFrame, questions: DataFrame, k: int = 5) -> Data
         index, (F.col("well") == F.col("pozo")) & (F.col("day").isNull() | (F.col("day") == F.col("fecha")))
     )
     on_day = asked.where("well IS NULL AND day IS NOT NULL").join(index, F.col("day") == F.col("fecha"))
-    latest = Window.partitionBy("sensor").orderBy(F.desc("fecha"), "id")
-    newest = by_sensor.withColumn("n", F.row_number().over(latest)).where(F.col("n") <= k)
+    # Chunks with the same sensors differ only in their day, so the latest k of each set of sensors hold the best k.
+    latest = Window.partitionBy("has").orderBy(F.desc("fecha"), "id")
+    newest = index.withColumn("n", F.row_number().over(latest)).where(F.col("n") <= k).withColumn("sensor", F.explode("has"))
     by_name = asked.where("well IS NULL AND day IS NULL").withColumn("sensor", F.explode("wanted")).join(newest, "sensor")
 
     columns = ["question_id", "id", "fecha", F.array_intersect("wanted", "has").alias("sensors")]

@@ -132,6 +132,12 @@ def test_questions_find_their_well_day_and_sensor(spark):
     assert not {4, 5, 7} & found.keys()
 
 
+def test_chunk_with_all_named_sensors_comes_before_later_ones(spark):
+    questions = spark.createDataFrame([(1, "¿Temp del motor y corriente del motor?")], "question_id long, question string")
+    found = chunk_retrieval(made_up_chunks(spark), questions, k=1).collect()
+    assert [(r.id, r.sensors) for r in found] == [("00500-1-20230102", ["corriente_motor", "temp_motor"])]
+
+
 def test_vectors_are_repeatable_and_close_for_like_days(spark):
     chunks = made_up_chunks(spark)
     first = {r.id: r.embedding for r in chunk_embeddings(chunks, 64).collect()}
