@@ -22,18 +22,35 @@ from pumpline.llm.storage import stored
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
 CHUNK = 1024
-#: Scaled components are clipped to this size, so that scores stay exact in 64 bits.
-LARGEST = 1 << 26
+#: Products of lengths below this keep scores exact in 64 bits; others are worked out in integers of any size.
+SAFE = 2.0**62
+#: Above any score of finite vectors.
+BEYOND = 10**700
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of integers, padded with zeros to ``width``."""
+    """Rows of whole numbers, padded with zeros to ``width``."""
     lengths = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width), dtype=np.int64)
+    out = np.zeros((len(column), width))
     out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
     return out
 
 
+def _scores(data: np.ndarray, whole: np.ndarray, asked: np.ndarray, near: np.ndarray, safe: bool) -> np.ndarray:
+    """Exact inner products of the ``near`` rows with a query; ``whole`` holds ``data`` in 64 bits."""
+    if safe:
+        return whole[near] @ asked.astype(np.int64)
+    exact = np.frompyfunc(int, 1, 1)
+    return (exact(data[near]) * exact(asked)).sum(axis=1)
+
+
+def _first(scores: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` highest scores; ties go to the smaller name."""
+    if scores.dtype == object:
+        return np.array(sorted(range(len(scores)), key=lambda n: (-scores[n], names[n]))[:k], dtype=np.int64)
+    return np.lexsort((names, -scores))[:k]
+
+
 def _packed(table: DataFrame, rows: int, width: int, name: str) -> DataFrame:
     """Blocks of at most ``rows`` vectors: ``ids`` and ``data`` as bytes, in the order of ``table``."""
 
@@ -54,7 +71,7 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     def outer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            rows = _matrix(batch.column(0), width).astype(float)
+            rows = _matrix(batch.column(0), width)
             total += rows.T @ rows
         yield pa.RecordBatch.from_pydict({"cell": np.arange(width * width), "total": total.ravel()})
 
@@ -69,20 +86,22 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
 
     Components count as ``floor(scale * x)``. Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``; a query is no candidate for itself, and
-    ties go to the smaller ``vec_id``. A vector that is null or holds a null or
+    ties go to the smaller ``vec_id``. A score outside 64 bits is null, but ranks by
+    its true value. A vector that is null or holds a null or
     non-finite component takes no part; missing trailing components count as 0.
     Rows that repeat a ``vec_id`` count once, with their largest vector. Other
     columns are ignored.
     """
-    number = lambda x: F.floor(F.lit(float(scale)) * F.greatest(F.lit(-1.0 * LARGEST), F.least(F.lit(1.0 * LARGEST), x.cast("double"))))
-    whole = F.transform("embedding", lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), number(x))).cast("long"))
+    # From 2**53 on every double is whole, and floor() would leave 64 bits.
+    number = lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+    whole = F.transform("embedding", lambda x: number(F.lit(float(scale)) * x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
     usable = usable.select("vec_id", whole.alias("whole")).groupBy("vec_id").agg(F.max("whole").alias("whole"))
-    length = F.aggregate("whole", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    length = F.aggregate("whole", F.lit(0.0), lambda total, x: total + x * x)
     usable = stored(usable.withColumn("length", F.sqrt(length)), "vectors")
     width = max(1, usable.agg(F.max(F.size("whole"))).first()[0] or 1)
-    turn = _rotation(usable, width)
+    turn = _rotation(usable.where(F.col("length") < 1e100), width)
     lead = max(1, width // 4)
 
     ordered = usable.repartitionByRange(F.col("length").desc()).sortWithinPartitions(F.col("length").desc())
@@ -94,10 +113,12 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
         for frame in frames:
             for row in frame.itertuples():
                 query_ids, ids = (np.frombuffer(x, dtype=np.int64) for x in (row.query_ids, row.ids))
-                asked, data = (np.frombuffer(x, dtype=np.int64).reshape(-1, width) for x in (row.query_data, row.data))
-                yield best_in_block(query_ids, asked, ids, data)
+                asked, data = (np.frombuffer(x).reshape(-1, width) for x in (row.query_data, row.data))
+                with np.errstate(over="ignore", invalid="ignore"):
+                    yield best_in_block(query_ids, asked, ids, data)
 
     def best_in_block(query_ids: np.ndarray, asked: np.ndarray, ids: np.ndarray, data: np.ndarray) -> pd.DataFrame:
+        whole = data.astype(np.int64)
         turned_q, turned = asked @ turn, data @ turn
         rest_q, rest = (np.linalg.norm(x[:, lead:], axis=1) for x in (turned_q, turned))
         size_q, size = (np.linalg.norm(x, axis=1) for x in (turned_q, turned))
@@ -106,26 +127,41 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
         floor = np.full(len(asked), -np.inf)
         for start in range(0, len(ids), CHUNK):
             part = slice(start, start + CHUNK)
-            open_queries = np.flatnonzero(size_q * size[part].max() + slack >= floor)
+            open_queries = np.flatnonzero(~(size_q * size[part].max() + slack < floor))
             if not len(open_queries):
                 break
             most = turned_q[open_queries, :lead] @ turned[part, :lead].T + rest_q[open_queries, None] * rest[part]
-            hopeful = most + slack[open_queries, None] >= floor[open_queries, None]
+            hopeful = ~(most + slack[open_queries, None] < floor[open_queries, None])
             for q, row in zip(open_queries.tolist(), hopeful, strict=True):
                 near = np.flatnonzero(row) + start
                 near = near[ids[near] != query_ids[q]]
-                scores = np.concatenate((found[q][0], data[near] @ asked[q]))
+                safe = size_q[q] * size[part].max() < SAFE
+                scores = np.concatenate((found[q][0], _scores(data, whole, asked[q], near, safe)))
                 names = np.concatenate((found[q][1], ids[near]))
-                keep = np.lexsort((names, -scores))[:k]
+                keep = _first(scores, names, k)
                 found[q] = scores[keep], names[keep]
                 if len(keep) == k:
-                    floor[q] = scores[keep[-1]]
+                    floor[q] = scores[keep[-1]] if abs(scores[keep[-1]]) < 10**300 else -np.inf
         counts = [len(scores) for scores, _ in found]
+        scores = np.concatenate([x[0] for x in found])
+        tier, beyond = np.zeros(len(scores), dtype=np.int64), np.full(len(scores), "", dtype=object)
+        if scores.dtype == object:
+            for n, score in enumerate(scores):
+                if abs(score) >= 1 << 63:
+                    tier[n], beyond[n], scores[n] = -1 if score > 0 else 1, f"{BEYOND - score:0701d}", 0
         return pd.DataFrame(
-            {"query_id": np.repeat(query_ids, counts), "vec_id": np.concatenate([x[1] for x in found]), "score": np.concatenate([x[0] for x in found])}
+            {
+                "query_id": np.repeat(query_ids, counts),
+                "vec_id": np.concatenate([x[1] for x in found]),
+                "score": scores.astype(np.int64),
+                "tier": tier,
+                "beyond": beyond,
+            }
         )
 
-    near = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
+    # Scores above 64 bits come first and those below last, each by the text of their distance from BEYOND.
+    near = pairs.mapInPandas(search, "query_id long, vec_id long, score long, tier long, beyond string")
+    order = F.struct("tier", "beyond", (-F.col("score")).alias("minus"), "vec_id")
+    best = F.slice(F.array_sort(F.collect_list(order)), 1, k)
     ranked = near.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
-    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.minus")).alias("score"))
+    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", F.when(F.col("col.tier") == 0, -F.col("col.minus")).alias("score"))

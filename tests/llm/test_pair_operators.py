@@ -105,3 +105,10 @@ def test_vector_search_with_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in highest_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 1024 * 2048)]
     assert highest_products(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_vector_search_with_large_components(spark):
+    rows = [(0, [100_000.0, 1.0]), (1, [70_000.0, 0.0]), (2, [90_000.0, 0.0]), (3, [1e30, 0.0]), (4, [2e30, 0.0]), (5, [-1e30, 0.0]), (6, [0.5, 0.5])]
+    found = highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [4, 3, 2, 1, 6, 5]
+    assert [r.score for r in found] == [None, None, 2**20 * 9 * 10**9, 2**20 * 7 * 10**9, 2**19 * 100_001, None]
