@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.llm import conversations, exact_dedup, main_text, ngram_jaccard, packing, quality, source_mixing, top_inner_products, toxicity
+from pumpline.llm import conversations, exact_dedup, main_text, ngram_jaccard, packing, quality, repeated_passages, source_mixing, top_inner_products, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,3 +59,10 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document."""
     return quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(read(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

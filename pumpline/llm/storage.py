@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpline.session import new_work_dir
@@ -39,3 +41,13 @@ def probably_in(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     marked = table.withColumn("_slot", slot).withColumn("_word", word)
     held = marked.join(F.broadcast(bitmap), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
     return held.select(*table.columns)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which may be long after the
+    next step needs the disk.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
