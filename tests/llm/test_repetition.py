@@ -1,4 +1,4 @@
-"""Removal of repeated passages against brute force, on small made-up texts."""
+"""Removal of repeated passages and search for periodic runs against brute force, on small made-up texts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import pytest
 
 from pumpline.llm import repeated_passages
+from pumpline.llm.periodic_runs import find_periodic_runs
 from pumpline.llm.repeated_passages import remove_repeated_passages
 
 
@@ -62,3 +63,49 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, length, block,
 
 def test_no_documents(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def runs_by_comparison(words, min_words=6, times=4):
+    """All runs of a word list as (start, length, period), trying every period at every place."""
+    found = {}
+    for period in range(1, len(words) // times + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end - start + period
+            if length >= max(min_words, times * period):
+                found.setdefault((start, length), period)
+            start = end + 1
+    return sorted((start, length, period) for (start, length), period in found.items())
+
+
+def repetitive_texts(seed):
+    """Made-up word sequences with runs of many periods, within and across tiles."""
+    rng = random.Random(seed)
+    parity = [f"t{bin(k).count('1') % 2}" for k in range(700)]
+    texts = [None, "", " \t\n", "a", "a a a a a", "a a a a a a", "A a A a A a a a", "b " * 1500, "x y " * 333 + "x", " ".join(parity)]
+    for _ in range(60):
+        words = []
+        while len(words) < rng.choice([20, 90, 400, 1200]):
+            part = rng.choices("abcdefgh"[: rng.choice([1, 2, 8])], k=rng.choice([1, 2, 3, 5, 8, 17, 40, 130]))
+            words += (part * rng.choice([1, 1, 4, 5, 9]))[: rng.randrange(1, 700)]
+        texts.append(rng.choice([" ", "\n", "\t  "]).join(words))
+    return texts
+
+
+@pytest.mark.parametrize("tile", [64, 256, 4096])
+def test_periodic_runs_match_comparison(spark, tile):
+    texts = repetitive_texts(tile)
+    rows = list(enumerate(texts)) + [(None, texts[12]), (12, texts[12]), (3, texts[13])]
+    docs = spark.createDataFrame([(i, text, 0) for i, text in rows], "doc_id long, text string, doc int")
+    want = []
+    for i, text in rows:
+        words = (text or "").split()
+        runs = runs_by_comparison(words)
+        gone = {k for start, length, period in runs for k in range(start + period, start + length)}
+        want.append((i, runs, " ".join(w for k, w in enumerate(words) if k not in gone)))
+    found = [(r.doc_id, [tuple(run) for run in r.runs], r.collapsed) for r in find_periodic_runs(docs, tile=tile).collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert find_periodic_runs(docs.limit(0)).collect() == []
