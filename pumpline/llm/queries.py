@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.llm import conversations, exact_dedup, main_text, ngram_jaccard, packing, quality, repeated_passages, source_mixing, top_inner_products, toxicity
+from pumpline.llm import conversations, exact_dedup, main_text, ngram_jaccard, packing, quality, repeated_passages, source_mixing, top_inner_products, toxicity, whitening
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -66,3 +66,8 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(read(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 leading principal components of all vectors, at unit variance."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
