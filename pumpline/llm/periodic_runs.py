@@ -145,7 +145,7 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 6, times: int = 4, tile
         raise ValueError("runs need 4 periods or more, and tiles 64 words or more")
     named = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     words = named.select("doc", F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)).alias("words"))
-    tiles = words.where(F.size("words") >= min_words).select("doc", F.explode(word_tiles(F.col("words"), tile)).alias("tile")).select("doc", "tile.*")
+    tiles = words.select("doc", F.explode(word_tiles(F.col("words"), tile)).alias("tile")).select("doc", "tile.*").where(F.size("words") >= min_words)
     fragments = tiles.mapInArrow(_fragments, "doc long, period long, start long, end long")
 
     by_start = Window.partitionBy("doc", "period").orderBy("start", "end")
