@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.llm.prefix_names import doubled, joined, scattered
-from pumpline.llm.storage import release_shuffles, stored
+from pumpline.llm.storage import short_lived_shuffles, stored
 from pumpline.llm.word_hashing import text_bytes
 
 #: Bytes of text in a block, and bytes of text whose names one task sorts at a time.
-BLOCK_BYTES, RANGE_BYTES = 1 << 22, 1 << 25
+BLOCK_BYTES, RANGE_BYTES = 1 << 21, 1 << 23
 #: Bytes named at a time within a block.
-SLICE = 1 << 19
+SLICE = 1 << 16
 #: Stands for "no earlier document holds the whole stretch, but perhaps parts of it".
 OPEN = np.iinfo(np.int64).max
 
@@ -89,20 +89,22 @@ def ramp(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def starts_of(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row of sorted ``columns`` differs from the one before."""
-    new = np.ones(len(columns[0]), dtype=bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+def starts_of(names: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted ``names`` differs from the one before."""
+    new = np.ones(len(names), dtype=bool)
+    new[1:] = names[1:] != names[:-1]
     return new
 
 
-def least_by(ids: np.ndarray, *names: np.ndarray) -> np.ndarray:
-    """For each row, the least id among the rows with the same names."""
-    order = np.lexsort((ids, *names))
-    new = starts_of(*(name[order] for name in names))
-    least = np.empty_like(ids)
-    least[order] = ids[order][new][np.cumsum(new) - 1]
-    return least
+def over_equal(names: np.ndarray, values: np.ndarray, reduce: np.ufunc = np.minimum) -> np.ndarray:
+    """For each row, the least (or what else ``reduce`` finds) of ``values`` over the rows with the same name."""
+    if not len(names):
+        return values
+    order = np.argsort(names)
+    new = starts_of(names[order])
+    out = np.empty_like(values)
+    out[order] = reduce.reduceat(values[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return out
 
 
 def found_earlier(names: np.ndarray, rows: pa.Table, kind: str) -> np.ndarray:
@@ -117,7 +119,9 @@ def found_earlier(names: np.ndarray, rows: pa.Table, kind: str) -> np.ndarray:
 
 
 def sent(block: int, ranges: int, names: np.ndarray, stretches: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """Sorted names and what belongs to them, one row for each range of names that the block has something for."""
+    """Each name once with what belongs to it, one row for each range of names that the block has something for."""
+    names, once = np.unique(names, return_index=True)
+    stretches, ids = stretches[once], ids[once]
     part = (names >> np.uint64(33)).astype(np.int64) * ranges >> 31
     cuts = np.append(np.flatnonzero(starts_of(part)), len(part)).tolist()
     packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (names, stretches, ids)]
@@ -130,13 +134,8 @@ SENT = "part long, block long, names binary, stretches binary, ids binary"
 def answered(rows: pa.Table) -> pa.Table:
     """Sort the names that all blocks sent for one range, and answer each block that has to know."""
     names, stretches, ids = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("names", np.uint64), ("stretches", np.uint64), ("ids", np.int64)))
-    order = np.lexsort((ids, stretches, names))
-    new_name, new_pair = starts_of(names[order]), starts_of(names[order], stretches[order])
-    first, differ = np.empty_like(ids), np.empty(len(ids), dtype=bool)
-    first[order] = ids[order][new_pair][np.cumsum(new_pair) - 1]
-    name = np.cumsum(new_name) - 1
-    differ[order] = (np.bincount(name, weights=new_pair) > 1)[name]
-    mixed = stretches == 0
+    first, mixed = over_equal(joined(names, stretches), ids), stretches == 0
+    differ = over_equal(names, stretches) != over_equal(names, stretches, np.maximum)
     answers = np.where((first < ids) & ~mixed, first, np.where(differ | mixed, OPEN, -1))
     out, at = [], 0
     for block, size in zip(rows["block"].to_pylist(), rows["ids"].to_pylist(), strict=True):
@@ -174,30 +173,23 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, slice_bytes: int
         strings = Strings(rows, length, slice_bytes)
         first, _, seeds, whole = strings.stretches()
         ids = strings.ids[strings.doc[first]]
-        order = np.lexsort((ids, seeds))
-        seeds, whole, ids = seeds[order], whole[order], ids[order]
-        starts = np.flatnonzero(starts_of(seeds))
-        if len(starts):  # where stretches differ already within the block, 0 says so
-            alike = np.minimum.reduceat(whole, starts) == np.maximum.reduceat(whole, starts)
-            whole = np.where(alike, whole[starts], np.uint64(0))
-        return sent(rows["block"][0].as_py(), ranges, seeds[starts], whole, ids[starts])
+        least, most = over_equal(seeds, whole), over_equal(seeds, whole, np.maximum)
+        whole = np.where(least == most, whole, np.uint64(0))  # where stretches differ already within the block, 0 says so
+        return sent(rows["block"][0].as_py(), ranges, seeds, whole, over_equal(seeds, ids))
 
     def judged(strings: Strings, answers: pa.Table) -> tuple[np.ndarray, ...]:
         """First and last strings of each stretch, whether it is repeated whole, and whether its strings have to be compared."""
         first, last, seeds, whole = strings.stretches()
         ids = strings.ids[strings.doc[first]]
         known = found_earlier(seeds, answers, "seed")
-        repeated = (least_by(ids, whole, seeds) < ids) | ((known >= 0) & (known < ids))
+        repeated = (over_equal(whole, ids) < ids) | ((known >= 0) & (known < ids))
         return first, last, repeated, ~repeated & (known == OPEN)
 
     def strings_of(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         strings = Strings(rows, length, slice_bytes)
         first, last, _, unsure = judged(strings, answers)
         at, names = strings.spread_out(first[unsure], last[unsure])
-        ids = strings.ids[strings.doc[at]]
-        order = np.lexsort((ids, names))
-        new = starts_of(names[order])
-        return sent(key[0].as_py(), ranges, names[order][new], np.ones(new.sum(), np.uint64), ids[order][new])
+        return sent(key[0].as_py(), ranges, names, np.ones(len(names), np.uint64), over_equal(names, strings.ids[strings.doc[at]]))
 
     def cut(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         strings = Strings(rows, length, slice_bytes)
@@ -205,7 +197,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, slice_bytes: int
         at, names = strings.spread_out(first[unsure], last[unsure])
         ids = strings.ids[strings.doc[at]]
         known = found_earlier(names, answers, "string")
-        again = at[(least_by(ids, names) < ids) | ((known >= 0) & (known < ids))]
+        again = at[(over_equal(names, ids) < ids) | ((known >= 0) & (known < ids))]
         starts, ends = np.concatenate((first[repeated], again)), np.concatenate((last[repeated], again)) + length
         size = len(strings.raw) + 1
         gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
@@ -220,12 +212,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, slice_bytes: int
 
     def compared(names: DataFrame, label: str) -> DataFrame:
         answers = names.groupBy("part").applyInArrow(answered, "block long, names binary, firsts binary")
-        return stored(answers.withColumn("kind", F.lit(label)), "passages")
+        with short_lived_shuffles(docs.sparkSession):
+            return stored(answers.withColumn("kind", F.lit(label)), "passages")
 
     with_answers = lambda answers: placed.groupBy("block").cogroup(answers.groupBy("block"))
     seeds = compared(placed.groupBy("block").applyInArrow(seeds_of, SENT), "seed")
-    release_shuffles(docs.sparkSession)
     strings = compared(with_answers(seeds).applyInArrow(strings_of, SENT), "string")
-    release_shuffles(docs.sparkSession)
     result = f"doc_id {kind}, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
     return with_answers(seeds.unionByName(strings)).applyInArrow(cut, result)
