@@ -74,7 +74,7 @@ class Strings:
                 starts = np.flatnonzero(np.concatenate(([True], picked[1:] != picked[:-1])))
                 first, last = strings[starts], strings[np.append(starts[1:], len(strings)) - 1]
                 whole = scattered(joined(names[first], names[last]) + (last - first).astype(np.uint64))
-                found.append((first + begin, last + begin, seeds[picked[starts]], whole))
+                found.append((first + begin, last + begin, scattered(seeds[picked[starts]]), whole))  # least names lie close together
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def spread_out(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +118,22 @@ def found_earlier(names: np.ndarray, rows: pa.Table, kind: str) -> np.ndarray:
     return np.where(known[at] == names, firsts[at], -1)
 
 
+def by_weight(values: np.ndarray) -> bytes:
+    """Whole numbers with their bytes of equal weight side by side, which compress well where numbers are small."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_weights(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def sent(block: int, ranges: int, names: np.ndarray, stretches: np.ndarray, ids: np.ndarray) -> pa.Table:
     """Each name once with what belongs to it, one row for each range of names that the block has something for."""
     names, once = np.unique(names, return_index=True)
     stretches, ids = stretches[once], ids[once]
     part = (names >> np.uint64(33)).astype(np.int64) * ranges >> 31
     cuts = np.append(np.flatnonzero(starts_of(part)), len(part)).tolist()
-    packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (names, stretches, ids)]
+    packed = [pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x, pack in ((names, np.ndarray.tobytes), (stretches, np.ndarray.tobytes), (ids, by_weight))]
     return pa.table([part[cuts[:-1]], np.full(len(cuts) - 1, block), *packed], names=["part", "block", "names", "stretches", "ids"])
 
 
@@ -133,7 +142,8 @@ SENT = "part long, block long, names binary, stretches binary, ids binary"
 
 def answered(rows: pa.Table) -> pa.Table:
     """Sort the names that all blocks sent for one range, and answer each block that has to know."""
-    names, stretches, ids = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("names", np.uint64), ("stretches", np.uint64), ("ids", np.int64)))
+    names, stretches = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("names", "stretches"))
+    ids = np.concatenate([from_weights(x) for x in rows["ids"].to_pylist()])
     first, mixed = over_equal(joined(names, stretches), ids), stretches == 0
     differ = over_equal(names, stretches) != over_equal(names, stretches, np.maximum)
     answers = np.where((first < ids) & ~mixed, first, np.where(differ | mixed, OPEN, -1))
