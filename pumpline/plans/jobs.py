@@ -79,7 +79,10 @@ def plan_ingest(
 
 
 def write_bronze(lake: Lake, plan: IngestPlan, run: bronze.LoadRun, tables: tuple[str, ...] = BRONZE_TABLES) -> None:
-    """Write the planned files' rows into their bronze partitions, replacing earlier copies."""
+    """Write the planned files' rows into their bronze partitions, replacing earlier copies.
+
+    A kind of export of which no file has arrived yet gets an empty table, so that later layers can read it.
+    """
     builders = {
         BRONZE_READINGS: (plan.snapshot.readings, lambda df: bronze.bronze_readings(df, run)),
         BRONZE_RUNS: (plan.snapshot.runs, lambda df: bronze.bronze_runs(df, run)),
@@ -87,9 +90,12 @@ def write_bronze(lake: Lake, plan: IngestPlan, run: bronze.LoadRun, tables: tupl
     }
     planned = {row.table_name for row in plan.files.select("table_name").distinct().collect()}
     for table in tables:
+        source, build = builders[table]
         if table not in planned:
+            if not lake.exists("bronze", table):
+                lake.replace_table("bronze", table, build(source.limit(0)))
+                lake.register("bronze", table)
             continue
-        source, build = builders[table]
         names = plan.files.where(F.col("table_name") == table).select(F.col("file_name").alias("source_file"))
         rows = source.join(names, "source_file", "left_semi")
         lake.replace_files(table, build(rows))
@@ -149,7 +155,7 @@ def log_parse_failures(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> Non
 
 def read_bronze_readings(lake: Lake) -> DataFrame:
     """``sensor_data`` with every sensor that any file has; a file without it reads as nulls."""
-    readings = lake.read("bronze", BRONZE_READINGS, merge_schema=True)
+    readings = lake.read("bronze", BRONZE_READINGS)
     sensors = [named(s) for s in sensor_columns(readings)]
     return readings.select("timestamp", *sensors, "pozo", "id_ingestion", "source_file", "ingestion_timestamp")
 
@@ -162,7 +168,7 @@ def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def read_lecturas(lake: Lake) -> DataFrame:
-    lecturas = lake.read("silver", "lecturas_silver", merge_schema=True)
+    lecturas = lake.read("silver", "lecturas_silver")
     return lecturas.select("timestamp", *[named(s) for s in sensor_columns(lecturas)], "pozo", "numero_equipo")
 
 
@@ -280,7 +286,7 @@ def run_all(
     field: str = DEFAULT_FIELD,
     db_prefix: str = "",
 ) -> DataFrame:
-    """Bronze, silver and gold in order from an empty lake; a failing layer stops the run.
+    """Bronze, silver and gold in order, into a new lake or one that exists; a failing layer stops the run.
 
     Returns ``layer, table_name, row_count`` for all eleven written tables.
     """

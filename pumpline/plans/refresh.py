@@ -152,10 +152,13 @@ def end_to_end_refresh(
 
 
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Databases ``bronze``, ``silver`` and ``gold`` over a newly built lake: ``layer, table_name, n_columns``."""
-    exports = load_exports(spark, source_dir, with_ledger=False)
-    root = new_work_dir(spark, "publish")
-    jobs.run_all(spark, exports, root)
+    """Databases ``bronze``, ``silver`` and ``gold`` over the lake: ``layer, table_name, n_columns``.
+
+    The lake that the catalog knows already is brought up to date, its ledger kept; otherwise a new one is built.
+    """
+    known = Lake.registered_in(spark)
+    root = known.root if known else new_work_dir(spark, "publish")
+    jobs.run_all(spark, load_exports(spark, source_dir, with_ledger=False), root)
     return Lake(spark, root).publish().registered()
 
 

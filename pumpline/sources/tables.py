@@ -2,37 +2,38 @@
 
 Layout under a root folder::
 
-    <root>/bronze/sensor_data/source_file=<name>/part-*.parquet   one folder per export file
-    <root>/bronze/equipos/...           <root>/bronze/eventos/...
-    <root>/bronze/ingested_files/       the ledger of published file names
-    <root>/silver/<table>/              <root>/gold/<table>/
-
-Bronze tables are partitioned by export file, so reloading a file replaces
-exactly its partition (dynamic partition overwrite) and a retried load never
-doubles rows. Tables are registered as external Parquet tables in the
-``bronze``, ``silver`` and ``gold`` databases; re-registering picks up columns
-that appeared since (a new sensor, for example).
+    <root>/<layer>/<table>/versions/00000001.json     where the table's data lies, and its columns
+    <root>/<layer>/<table>/data-<id>/...              one folder of Parquet files for each version
+
+Replacing a table writes a new data folder first and then adds the next entry to
+``versions``; readers take the last entry. A job that is stopped half-way leaves
+the earlier version as it was, and a table without rows keeps its columns.
+
+Bronze tables are partitioned by export file and change in place: reloading a file
+replaces exactly its partition (dynamic partition overwrite), and a retried load
+never doubles rows. Tables are registered as external Parquet tables in the
+``bronze``, ``silver`` and ``gold`` databases; a new column, such as a new sensor,
+is added to the version's columns and to the registered table.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, LEDGER
 from pumpline.session import stored
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Partition values are stored as text in folder names; these are their types.
-PARTITION_TYPES = {"pozo": StringType(), "source_file": StringType(), "numero_equipo": IntegerType()}
-
 # The tables that users query, by layer.
 TABLES = {
     "bronze": (BRONZE_READINGS, BRONZE_RUNS, BRONZE_STOPPAGES, LEDGER),
@@ -54,15 +55,25 @@ LEDGER_SCHEMA = StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a table at ``path``; a table that can't be read is an error, not absent."""
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+@dataclass(frozen=True)
+class Version:
+    """Where a table's data lies, and its columns, those in folder names last."""
+
+    number: int
+    folder: str
+    schema: StructType
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """Where a registered table lies, or None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _plain(path: str) -> str:
+    """A path without the scheme of local files, which Spark adds or leaves out."""
+    return re.sub(r"^file:/+", "/", path.rstrip("/"))
 
 
 def with_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -86,9 +97,14 @@ class Lake:
     root: str
     db_prefix: str = ""
 
-    def path(self, layer: str, table: str) -> str:
+    def home(self, layer: str, table: str) -> str:
+        """The folder that holds a table's versions."""
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
+    def path(self, layer: str, table: str) -> str:
+        """The folder with the current data of a written table."""
+        return self._current(layer, table).folder
+
     def database(self, layer: str) -> str:
         return f"{self.db_prefix}{layer}"
 
@@ -99,61 +115,108 @@ class Lake:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root.rstrip('/')}/{layer}'"
             )
-        ledger = self.path("bronze", LEDGER)
-        if not _exists(self.spark, ledger):
-            self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+        if self.exists("bronze", LEDGER):
+            self.read("bronze", LEDGER).isEmpty()  # a ledger that can't be read is an error, not a new lake
+        else:
+            self.replace_table("bronze", LEDGER, self.spark.createDataFrame([], LEDGER_SCHEMA))
         self.register("bronze", LEDGER)
         return self
 
+    @staticmethod
+    def registered_in(spark: SparkSession) -> Lake | None:
+        """The lake whose ledger the catalog's ``bronze`` database holds, if there is one."""
+        found = _location(spark, f"`bronze`.`{LEDGER}`")
+        return Lake(spark, found.rsplit("/", 3)[0]) if found else None
+
     def seed_ledger(self, entries: DataFrame) -> None:
         """Append ledger entries (``file_name, ingestion_timestamp``) whose name is not recorded yet."""
         current = self.read("bronze", LEDGER).select("file_name")
         fresh = entries.select("file_name", "ingestion_timestamp").dropDuplicates(["file_name"])
         fresh = fresh.join(current, "file_name", "left_anti")
-        fresh.write.mode("append").parquet(self.path("bronze", LEDGER))
-
-    # I/O
-    def read(self, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
-        """Read a table, partition values with their own types.
-
-        Partition discovery would otherwise infer ``pozo=00417`` as the number
-        417, losing the leading zeros that tell wells apart.
+        self.append("bronze", LEDGER, fresh)
+
+    # Versions
+    def _hadoop(self, path: str) -> tuple:
+        """The file system that holds ``path``, and its path object."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
+    def version(self, layer: str, table: str) -> Version | None:
+        """The current version of a table, or None if it was never written."""
+        files, folder = self._hadoop(f"{self.home(layer, table)}/versions")
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        names = sorted(n for n in names if re.fullmatch(r"\d{8}\.json", n))
+        if not names:
+            return None
+        stream = files.open(self._hadoop(f"{folder}/{names[-1]}")[1])
+        try:
+            entry = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Version(int(names[-1][:8]), f"{self.home(layer, table)}/{entry['folder']}", StructType.fromJson(entry["schema"]))
+
+    def _current(self, layer: str, table: str) -> Version:
+        version = self.version(layer, table)
+        if version is None:
+            raise FileNotFoundError(f"{layer}.{table} was never written under {self.root}")
+        return version
+
+    def _publish(self, layer: str, table: str, before: Version | None, folder: str, schema: StructType) -> None:
+        """Make ``folder`` the table's data. Of two jobs that replace the same version, the second fails."""
+        number = before.number + 1 if before else 1
+        entry = json.dumps({"folder": folder.rsplit("/", 1)[1], "schema": schema.jsonValue()})
+        files, draft = self._hadoop(f"{self.home(layer, table)}/versions/draft-{uuid.uuid4().hex}")
+        out = files.create(draft)
+        out.write(entry.encode())
+        out.close()
+        final = self._hadoop(f"{self.home(layer, table)}/versions/{number:08d}.json")[1]
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"another job replaced {layer}.{table} meanwhile")
+
+    def outdated(self, layer: str, table: str) -> list[str]:
+        """Data folders of a table that are not its current version: earlier ones, and those of stopped jobs.
+
+        The library never deletes them. Delete them once no query reads them any more.
         """
-        path = self.path(layer, table)
-        reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
-        found = reader.parquet(path).schema
+        files, home = self._hadoop(self.home(layer, table))
+        names = [f.getPath().getName() for f in files.listStatus(home)]
+        current = self.path(layer, table)
+        return sorted(f"{self.home(layer, table)}/{n}" for n in names if n.startswith("data-") and not current.endswith(f"/{n}"))
+
+    def _write(self, layer: str, table: str, df: DataFrame, mode: str) -> None:
+        """``replace`` the table, or ``append`` to it or overwrite the ``partitions`` of ``df`` in its current version."""
         parts = PARTITIONS.get((layer, table), ())
-        pinned = StructType(
-            [StructField(f.name, PARTITION_TYPES[f.name], True) if f.name in parts else f for f in found.fields]
-        )
-        return reader.schema(pinned).parquet(path)
+        fields = {f.name: StructField(f.name, f.dataType) for f in df.schema.fields}
+        before = self.version(layer, table)
+        if before and mode != "replace":
+            fields = {f.name: f for f in before.schema.fields} | {n: f for n, f in fields.items() if n not in before.schema.names}
+            folder = before.folder
+        else:
+            folder = f"{self.home(layer, table)}/data-{uuid.uuid4().hex[:12]}"
+        schema = StructType([f for n, f in fields.items() if n not in parts] + [fields[p] for p in parts])
+        if parts:  # rows gathered by partition give each few files; adaptive execution splits only those too large for a task
+            df = df.hint("rebalance", *parts)
+        writer = df.write.option("compression", "zstd").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite" if mode == "partitions" else "append").partitionBy(*parts).parquet(folder)
+        if before is None or folder != before.folder or schema != before.schema:
+            self._publish(layer, table, before, folder, schema)
+
+    # I/O
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The current version of a table, with every column it ever had; files without one read as nulls."""
+        version = self._current(layer, table)
+        return self.spark.read.schema(version.schema).parquet(version.folder)
 
     def exists(self, layer: str, table: str) -> bool:
-        return _exists(self.spark, self.path(layer, table))
+        return self.version(layer, table) is not None
 
     def replace_files(self, table: str, df: DataFrame) -> None:
-        """Write bronze rows, replacing only the partitions of the files present in ``df``.
-
-        Each export file becomes one part; adaptive execution splits only those too large for a task.
-        """
-        (
-            df.hint("rebalance", "source_file").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "zstd")
-            .partitionBy("source_file")
-            .parquet(self.path("bronze", table))
-        )
+        """Write bronze rows, replacing only the partitions of the files present in ``df``."""
+        self._write("bronze", table, df, "partitions")
 
-    def replace_table(self, layer: str, table: str, df: DataFrame, only_present: bool = False) -> None:
-        """Replace a whole table; with ``only_present``, only the partitions present in ``df``.
-
-        Rows are gathered by partition first, so that each gets few files.
-        """
-        parts = PARTITIONS.get((layer, table), ())
-        if parts:
-            df = df.hint("rebalance", *parts)
-        writer = df.write.mode("overwrite").option("compression", "zstd").partitionBy(*parts)
-        writer.option("partitionOverwriteMode", "dynamic" if only_present else "static").parquet(self.path(layer, table))
+    def replace_table(self, layer: str, table: str, df: DataFrame) -> None:
+        """Replace a whole table, which ``df`` may itself read. Until all is written, readers see the old version."""
+        self._write(layer, table, df, "replace")
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, keys: DataFrame) -> None:
         """Replace the partitions that ``keys`` names by the rows of ``df``; the others keep their files.
@@ -168,7 +231,7 @@ class Lake:
             return self.read(layer, table).select(*parts, F.col("_metadata.file_path").alias("file")).distinct()
 
         old = stored(with_keys(files(), keys.select(*parts)), "old-files")
-        self.replace_table(layer, table, df, only_present=True)
+        self._write(layer, table, df, "partitions")
         self.register(layer, table)
         stale = with_keys(files(), old).select(*parts).distinct()
         name = f"`{self.database(layer)}`.`{table}`"
@@ -180,20 +243,28 @@ class Lake:
             self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
-        df.write.mode("append").option("compression", "zstd").parquet(self.path(layer, table))
+        self._write(layer, table, df, "append")
 
     def register(self, layer: str, table: str) -> None:
-        """(Re)register a written folder as an external Parquet table of its layer."""
-        name = f"`{self.database(layer)}`.`{table}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        fields = self.read(layer, table, merge_schema=True).schema.fields
-        parts = PARTITIONS.get((layer, table), ())
-        ordered = [f for f in fields if f.name not in parts] + [f for f in fields if f.name in parts]
-        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in ordered)
-        partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{self.path(layer, table)}'"
-        )
+        """Register a written table in its layer's database, or bring its entry there up to date.
+
+        A table of the same name that lies outside this lake is never replaced: that is an error.
+        """
+        name, version, parts = f"`{self.database(layer)}`.`{table}`", self._current(layer, table), PARTITIONS.get((layer, table), ())
+        column = lambda f: f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}"
+        found = _location(self.spark, name)
+        if found and not _plain(found).startswith(f"{_plain(self.home(layer, table))}/"):
+            raise ValueError(f"{name} is registered at {found}, outside the lake under {self.root}")
+        if found and _plain(found) == _plain(version.folder):
+            known = self.spark.table(name).columns
+            if new := [column(f) for f in version.schema.fields if f.name not in known]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+            columns = ", ".join(map(column, version.schema.fields))
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{version.folder}'")
         if parts:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
