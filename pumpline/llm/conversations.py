@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from pumpline.llm.running import running_totals
 from pumpline.llm.storage import stored
 
-#: Longer conversations are rendered in parts of so many turn numbers.
-PART_TURNS = 512
-
 
 def turn_text(role: Column, text: Column) -> Column:
     """One turn with its role, between start and end marks."""
@@ -57,16 +54,15 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """Render every maximal conversation as training text.
 
-    Returns ``conv_id``, ``part`` (0 but for conversations of over 512 turns),
-    ``n_turns`` of the whole conversation and ``text``, its turns in order.
+    Returns one row for each, however long: ``conv_id``, ``n_turns`` and ``text``,
+    its turns in order.
     Fully repeated rows count once; turns that share a number follow each other
     by role and text; a missing turn number comes first, a missing role or text
     is empty. Rows without ``conv_id`` belong to no conversation. Other columns
     are ignored.
     """
     kept = stored(maximal_conversations(turns), "maximal")
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part")
-    lines = turns.select("conv_id", part, F.struct("turn", "role", "text").alias("line")).join(kept, "conv_id")
-    grouped = lines.groupBy("conv_id", "part", "n_turns").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    lines = turns.select("conv_id", F.struct("turn", "role", "text").alias("line")).join(kept, "conv_id")
+    grouped = lines.groupBy("conv_id", "n_turns").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     rendered = F.transform("lines", lambda line: turn_text(line["role"], line["text"]))
-    return grouped.select("conv_id", "part", "n_turns", F.array_join(rendered, "").alias("text"))
+    return grouped.select("conv_id", "n_turns", F.array_join(rendered, "").alias("text"))
