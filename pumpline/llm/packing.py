@@ -26,6 +26,9 @@ SENTENCE_CUT, HARD_CUT, HARD_STEP = 4, 16, 32
 #: Documents are packed in batches of about this many tokens, to bound memory.
 BATCH_TOKENS = 1 << 20
 
+#: Where a text holds this mark, it is one token, whose id follows those of the vocabulary.
+TEXT_END = "<|endoftext|>"
+
 _CACHED_WORDS = 300_000
 
 
@@ -36,13 +39,13 @@ class WordTokens(dict):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
         ends = [rank for token, rank in ranks.items() if token[-1:] in b".!?\n"]
         self.ends_sentence = np.zeros(max(ranks.values()) + 2, dtype=bool)
         self.ends_sentence[ends] = True
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(word), dtype="<u4").tobytes()
+        ids = np.array(self.encoding.encode(word, allowed_special="all"), dtype="<u4").tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = ids

@@ -62,8 +62,7 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " ", "a  b\n c", "it's 12 o'clock, \t né 😀", "<|endoftext|> x", "Long text. " * 3000, "nospace" * 2000, "é 　 b  c"]
+    texts = [None, "", " ", "a  b\n c", "it's 12 o'clock, \t né 😀", "<|endoftext|> x", "a <|endoftext|><|endoftext|>b  c", "Long text. " * 3000, "nospace" * 2000, "é 　 b  c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(docs).orderBy("sequence_id", "offset").collect():
@@ -164,10 +163,10 @@ def test_only_maximal_conversations_are_rendered(spark):
     turns += [(c, t, r, x) for c in (2, 3) for t, r, x in ((0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "bye"))]
     turns += [(6, t, "user", "x") for t in range(600)]
     table = spark.createDataFrame(turns + turns[:1], "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.part): r for r in render_conversations(table).collect()}
-    assert set(found) == {(2, 0), (4, 0), (5, 0), (6, 0), (6, 1)}
-    assert found[2, 0].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
-    assert found[6, 1].text.count("<|im_end|>") == 600 - 512
+    found = {r.conv_id: r for r in render_conversations(table).collect()}
+    assert set(found) == {2, 4, 5, 6}
+    assert found[2].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
+    assert found[6].text.count("<|im_end|>") == found[6].n_turns == 600
     assert render_conversations(table.limit(0)).collect() == []
 
 
