@@ -3,10 +3,11 @@
 A run's operating period is ``[start, end]``, both bounds inclusive, and a null
 end means the run is still open. Both joins are equi-joins on the well plus a
 range condition, so Spark evaluates the range only among runs of the same
-well (a handful), never across wells. The runs side is small (it grows with the
-number of wells, not readings), so adaptive execution broadcasts it after
-measuring it; beyond the broadcast limit the plan stays a sort-merge join on
-the well, with adaptive skew splitting for a well that holds many readings.
+well (a handful), never across wells. Readings also join on the week they fall
+into: weeks are counted in a cycle of 64, and a run has one row for each of them
+that it covers. However many readings one well has, they spread over 64 keys.
+The runs side stays small (it grows with the number of wells, not readings), so
+adaptive execution broadcasts it after measuring it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,28 @@ from pyspark.sql import functions as F
 from pumpline.functions.sensors import named, sensor_columns
 
 
+#: Weeks after which the time buckets of the readings joins start again, so that an open run needs no last one.
+WEEKS = 64
+
+
+def _week(ts: Column) -> Column:
+    return F.floor(F.unix_seconds(ts) / F.lit(7 * 86400))
+
+
+def _runs_by_week(runs: DataFrame) -> DataFrame:
+    """The runs side with one row for each week of the cycle, ``_r_week``, that the run covers."""
+    side = _runs_side(runs)
+    first, last = _week(F.col("_r_start")), _week(F.col("_r_end"))
+    whole_cycle = first + F.lit(WEEKS - 1)
+    weeks = F.sequence(first, F.greatest(first, F.least(F.coalesce(last, whole_cycle), whole_cycle)))
+    return side.withColumn("_r_week", F.explode(weeks)).withColumn("_r_week", F.pmod("_r_week", F.lit(WEEKS)))
+
+
+def _in_run(ts: Column) -> Column:
+    """Join condition of a reading at ``ts`` with the runs of its well by week."""
+    return (F.col("pozo") == F.col("_r_pozo")) & (F.pmod(_week(ts), F.lit(WEEKS)) == F.col("_r_week")) & _covers(ts)
+
+
 def _runs_side(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("fecha_entrada_operacion").isNotNull()).select(
         F.col("pozo").alias("_r_pozo"),
@@ -45,8 +68,7 @@ def readings_in_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """
     sensors = [named(s) for s in sensor_columns(readings)]
     r = readings.where(F.col("timestamp").isNotNull()).select("timestamp", *sensors, "pozo")
-    u = _runs_side(runs)
-    joined = r.join(u, (F.col("pozo") == F.col("_r_pozo")) & _covers(F.col("timestamp")), "inner")
+    joined = r.join(_runs_by_week(runs), _in_run(F.col("timestamp")), "inner")
     return joined.select("timestamp", *sensors, "pozo", F.col("_r_run").alias("numero_equipo"))
 
 
@@ -58,7 +80,7 @@ def readings_outside_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
     )
     timed = readings.where(F.col("timestamp").isNotNull()).select("pozo", "timestamp")
     lost = (
-        timed.join(_runs_side(runs), (F.col("pozo") == F.col("_r_pozo")) & _covers(F.col("timestamp")), "left_anti")
+        timed.join(_runs_by_week(runs), _in_run(F.col("timestamp")), "left_anti")
         .groupBy("pozo")
         .agg(F.count(F.lit(1)).alias("outside"))
     )

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pumpline.operators import intervals
 from pumpline.plans import bronze, gold, silver
 from pumpline.plans.frames import LakeFrames
 from pumpline.sources import landing
@@ -41,6 +42,23 @@ def test_runs_join_is_an_equi_join_on_the_well(spark, folder):
     assert "NestedLoop" not in plan
 
 
+def test_readings_of_one_well_spread_over_weeks(spark):
+    # Made up for the test: one well with a reading a day, an open run, a short one and one that ends before it starts.
+    at = lambda day: f"timestamp'2020-01-01 00:00:00' + make_dt_interval({day})"
+    readings = spark.range(1500).selectExpr(f"{at('int(id)')} AS timestamp", "1.0D AS temp", "'7' AS pozo")
+    periods = [(1, 100, None), (2, 90, 104), (3, 1400, 90), (4, -900, 3)]
+    runs = spark.createDataFrame(periods, "numero_equipo int, a int, b int").selectExpr(
+        "'7' AS pozo", "numero_equipo", f"{at('a')} AS fecha_entrada_operacion", f"{at('b')} AS fecha_salida_operacion"
+    )
+    joined = intervals.readings_in_runs(readings, runs)
+    assert {r.numero_equipo: r["count"] for r in joined.groupBy("numero_equipo").count().collect()} == {1: 1400, 2: 15, 4: 4}
+    lost = intervals.readings_outside_runs(readings, runs).first()
+    assert (lost.readings, lost.outside) == (1500, 1500 - 4 - 1410)
+    plan = plan_text(intervals.readings_in_runs(readings.hint("merge"), runs))
+    keys = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "_r_week" in keys.split("Inner")[0]
+
+
 def test_scan_reads_only_needed_columns(spark, folder):
     df = LakeFrames.from_folder(spark, folder).exports.readings.select("source_file").where(
         F.col("source_file") == "KAAN-00417_all.csv"
