@@ -9,6 +9,7 @@ from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_MIN_VALID_SHAR
 from pumpline.operators.bronze import LoadRun
 from pumpline.plans import jobs
 from pumpline.plans.refresh import fresh_lake
+from pumpline.session import stored
 from pumpline.sources.csv_files import csv_records, refused_files, typed_readings
 from pumpline.sources.exports import Exports, table_path
 from pumpline.sources.tables import Lake
@@ -24,8 +25,7 @@ def refresh_from_files(
     accepted files' sensors, in byte order, are the columns of all readings
     tables. Returns the daily chunks.
     """
-    lake.replace_table("bronze", "export_records", csv_records(files))
-    records = lake.read("bronze", "export_records")
+    records = stored(csv_records(files), "csv-records")  # refused files too, so not in the lake
     lake.replace_table("bronze", "refused_files", refused_files(records))
     lake.register("bronze", "refused_files")
     refused = lake.read("bronze", "refused_files").select(F.col("file_name").alias("source_file"))
