@@ -479,6 +479,47 @@ GROUP BY r.file_name, r.run_time
 """
 
 # Query name -> statement, for the queries whose result this file states.
+
+STOPPAGE_LOG_AUDIT = f"""
+WITH {_BRONZE},
+power AS (
+    SELECT pozo, ts, list_filter([corriente_entrada, corriente_motor, frecuencia], lambda x: x IS NOT NULL AND NOT isnan(x)) AS vals
+    FROM bronze_readings WHERE ts IS NOT NULL
+),
+instants AS (
+    SELECT pozo, ts, bool_or(len(list_filter(vals, lambda x: x <> 0)) = 0) AS idle
+    FROM power WHERE len(vals) > 0 GROUP BY pozo, ts
+),
+around AS (
+    SELECT pozo, ts, idle,
+           max(CASE WHEN NOT idle THEN ts END) OVER (PARTITION BY pozo ORDER BY ts) AS ran_until,
+           min(CASE WHEN NOT idle THEN ts END) OVER (PARTITION BY pozo ORDER BY ts DESC) AS running_again
+    FROM instants
+),
+stops AS (
+    SELECT pozo, ran_until, running_again, min(ts) AS idle_from, max(ts) AS idle_to
+    FROM around WHERE idle GROUP BY pozo, ran_until, running_again
+),
+entries AS (SELECT DISTINCT pozo, fecha_inicio FROM bronze_stoppages WHERE fecha_inicio IS NOT NULL),
+confirmed AS (
+    SELECT e.pozo, e.fecha_inicio, s.idle_from, s.idle_to, s.running_again
+    FROM entries e JOIN stops s ON e.pozo = s.pozo
+     AND (s.ran_until IS NULL OR e.fecha_inicio > s.ran_until)
+     AND (s.running_again IS NULL OR e.fecha_inicio < s.running_again)
+),
+spans AS (SELECT pozo, min(ts) AS lo, max(ts) AS hi FROM instants GROUP BY pozo)
+SELECT *, 'confirmed' AS finding FROM confirmed
+UNION ALL
+SELECT pozo, NULL, idle_from, idle_to, running_again, 'not logged' FROM stops s
+WHERE NOT EXISTS (SELECT 1 FROM confirmed c WHERE c.pozo = s.pozo AND c.idle_from = s.idle_from)
+UNION ALL
+SELECT e.pozo, e.fecha_inicio, NULL, NULL, NULL,
+       CASE WHEN e.fecha_inicio BETWEEN p.lo AND p.hi THEN 'not seen' ELSE 'no readings' END
+FROM entries e LEFT JOIN spans p ON e.pozo = p.pozo
+WHERE NOT EXISTS (SELECT 1 FROM confirmed c WHERE c.pozo = e.pozo AND c.fecha_inicio = e.fecha_inicio)
+"""
+
+
 STATEMENTS: dict[str, str] = {
     "parse_reading_times": PARSE_READING_TIMES,
     "parse_run_dates": PARSE_RUN_DATES,
@@ -513,4 +554,5 @@ STATEMENTS: dict[str, str] = {
     "latest_run_per_well": LATEST_RUN_PER_WELL,
     "well_summary": WELL_SUMMARY,
     "ledger_replay": LEDGER_REPLAY,
+    "stoppage_log_audit": STOPPAGE_LOG_AUDIT,
 }

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpline.config import DEFAULT_TZ
-from pumpline.operators import kpis, retrieval, stoppage_risk
+from pumpline.operators import kpis, retrieval, stoppage_audit, stoppage_risk, warning_signs
 from pumpline.plans.frames import LakeFrames
 from pumpline.plans.refresh import fresh_lake, publish_chunks
 from pumpline.sources.exports import table_path
@@ -52,3 +52,17 @@ def stoppage_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     readings = spark.read.parquet(table_path(source_dir, "watch_readings"))
     stoppages = spark.read.parquet(table_path(source_dir, "watch_stoppages"))
     return stoppage_risk.stoppage_risk(readings, stoppages)
+
+
+def stoppage_log_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops nobody logged, logged stops during which the pump ran, and when each pump ran again."""
+    frames = LakeFrames.from_folder(spark, source_dir)
+    stoppages = frames.bronze_stoppages.select("pozo", "fecha_inicio")
+    return stoppage_audit.stoppage_log_audit(frames.bronze_readings, stoppages)
+
+
+def stoppage_warning_signs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each sensor leaves its normal level in the 72 hours before unscheduled stoppages, by cause."""
+    readings = spark.read.parquet(table_path(source_dir, "watch_readings"))
+    stoppages = spark.read.parquet(table_path(source_dir, "watch_stoppages"))
+    return warning_signs.warning_signs(readings, stoppages)

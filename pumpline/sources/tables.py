@@ -48,6 +48,8 @@ PARTITIONS = {
     ("bronze", "eventos"): ("source_file",),
     ("silver", "lecturas_silver"): ("pozo", "numero_equipo"),
     ("gold", "document_chunks"): ("pozo", "numero_equipo"),
+    ("silver", "live_readings"): ("period", "batch"),
+    ("gold", "live_sensor_hours"): ("period", "batch"),
 }
 
 LEDGER_SCHEMA = StructType(
@@ -82,12 +84,10 @@ def with_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFra
     return df.join(renamed, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns]), how)
 
 
-def _literal(value: str | int | None) -> str:
+def _literal(value: str | int) -> str:
     """A partition value in SQL."""
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if value is None:
-        raise ValueError("a partition of a null value can't be emptied")
     return str(value)
 
 
@@ -212,7 +212,11 @@ class Lake:
 
     def replace_files(self, table: str, df: DataFrame) -> None:
         """Write bronze rows, replacing only the partitions of the files present in ``df``."""
-        self._write("bronze", table, df, "partitions")
+        self.replace_present("bronze", table, df)
+
+    def replace_present(self, layer: str, table: str, df: DataFrame) -> None:
+        """Write rows, replacing only the partitions present in ``df``."""
+        self._write(layer, table, df, "partitions")
 
     def replace_table(self, layer: str, table: str, df: DataFrame) -> None:
         """Replace a whole table, which ``df`` may itself read. Until all is written, readers see the old version."""
@@ -223,7 +227,7 @@ class Lake:
 
         A dynamic overwrite leaves partitions that get no new rows as they were;
         those that still hold an old file afterwards are emptied. Spark can't
-        name a partition of a null number, so emptying one is an error.
+        name a partition of a null value: to empty one, the table is written anew.
         """
         parts = PARTITIONS[layer, table]
 
@@ -233,7 +237,11 @@ class Lake:
         old = stored(with_keys(files(), keys.select(*parts)), "old-files")
         self._write(layer, table, df, "partitions")
         self.register(layer, table)
-        stale = with_keys(files(), old).select(*parts).distinct()
+        stale = stored(with_keys(files(), old).select(*parts).distinct(), "stale-partitions")
+        if not stale.where(" OR ".join(f"`{p}` IS NULL" for p in parts)).isEmpty():
+            self.replace_table(layer, table, with_keys(self.read(layer, table), stale, "left_anti"))
+            self.register(layer, table)
+            return
         name = f"`{self.database(layer)}`.`{table}`"
         nothing = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.spark.table(name).schema.fields if f.name not in parts

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pumpline.plans import bronze, checks, gold, refresh, silver
+from pumpline.plans import bronze, checks, gold, insights, refresh, silver
 
-MODULES = (bronze, silver, gold, checks, refresh)
+MODULES = (bronze, silver, gold, checks, refresh, insights)
 
 
 def query(name: str):
