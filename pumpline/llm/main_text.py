@@ -9,7 +9,7 @@ container of all selected nodes and of their heading is the article.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -47,6 +47,7 @@ INLINE = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body main article section div td table tbody tr center [root]".split())
+LIMITS = CONTAINERS | TAGS | {"ul", "ol", "dl", "select"}
 #: Start tags that end an open element of the same group.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
@@ -77,12 +78,16 @@ def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, s
     A block number changes wherever a block element or a line break stands.
     """
     elements, paths = [(-1, "[root]", 0, 0)], {}
-    open_elements, open_names = [0], Counter()
+    # The depths at which elements of each name are open, and those of elements that closing does not reach through.
+    open_elements, depths, limits = [0], defaultdict(list), [0]
     nodes, block, at, last_tag = [], 0, 0, html.rfind(">") + 1
 
     def close(depth: int) -> None:
-        open_names.subtract(elements[e][1] for e in open_elements[depth:])
+        for element in open_elements[depth:]:
+            depths[elements[element][1]].pop()
         del open_elements[depth:]
+        while limits[-1] >= depth:
+            limits.pop()
 
     while at < len(html):
         tag = TOKEN.search(html, at, last_tag)
@@ -97,32 +102,34 @@ def text_nodes(html: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, s
         name = tag[2].lower()
         block += name not in INLINE
         if tag[1]:
-            if open_names[name] > 0:
-                close(max(d for d, e in enumerate(open_elements) if elements[e][1] == name))
+            if depths[name]:
+                close(depths[name][-1])
         elif name not in VOID:
             closed = ENDS.get(name, "").split() if name in ENDS else ["p"] if name not in INLINE else []
-            for depth in range(len(open_elements) - 1, 0, -1):
-                opened = elements[open_elements[depth]][1]
-                if opened in closed:
-                    close(depth)
-                    break
-                if opened in CONTAINERS or opened in ("ul", "ol", "dl", "select") or opened in TAGS:
-                    break
+            depth = max((depths[c][-1] for c in closed if depths[c]), default=0)
+            if depth and depth >= limits[-1]:
+                close(depth)
             if name in RAW:
                 end_tag = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, at)
                 at = end_tag.end() if end_tag else len(html)
                 continue
             parent = open_elements[-1]
             path = paths.setdefault((elements[parent][2], name), len(paths) + 1)
-            in_article = open_names["article"] + open_names["main"] > 0
+            in_article = bool(depths["article"] or depths["main"])
             elements.append((parent, name, path, aside_kind(name, tag[3], in_article)))
+            depths[name].append(len(open_elements))
+            if name in LIMITS:
+                limits.append(len(open_elements))
             open_elements.append(len(elements) - 1)
-            open_names[name] += 1
     return nodes, elements
 
 
 def article_weights(nodes: list[tuple[int, int, str]], elements: list[tuple[int, str, int, int]]) -> list[int]:
-    """The text length of each node whose smoothed tag-path ratios reach the threshold, 0 for others."""
+    """The text length of each node whose smoothed tag-path ratios reach the threshold, 0 for others.
+
+    Smoothing keeps short lines between paragraphs, but also lifts the menu or footer next to them. So
+    a section counts only if one of its tag paths reaches the threshold by itself.
+    """
     sizes = [len(text.strip()) for _, _, text in nodes]
     lengths, marks, counts = Counter(), Counter(), Counter()
     paths = [elements[element][2] for element, _, _ in nodes]
@@ -134,7 +141,14 @@ def article_weights(nodes: list[tuple[int, int, str]], elements: list[tuple[int,
     padded = np.concatenate((ratios[:1], ratios, ratios[-1:]))
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
     fused = smooth[:, 0] * (smooth[:, 1] + 0.1)
-    return np.where(fused >= min(fused.std(), fused.max()), sizes, 0).tolist()
+    least = min(fused.std(), fused.max())
+    section = [0] * len(elements)
+    for element, (parent, name, _, _) in enumerate(elements[1:], 1):
+        section[element] = element if name in CONTAINERS else section[parent]
+    sections = np.array([section[element] for element, _, _ in nodes])
+    alone = ratios[:, 0] * (ratios[:, 1] + 0.1) >= least
+    chosen = np.isin(sections, sections[alone]) if alone.any() else True
+    return np.where((fused >= least) & chosen, sizes, 0).tolist()
 
 
 def sums_inside(nodes: list[tuple[int, int, str]], values: list[int], elements: list[tuple[int, str, int, int]]) -> list[int]:

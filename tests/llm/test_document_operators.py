@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import textwrap
+import time
 import zlib
 from collections import defaultdict
 
@@ -123,6 +124,20 @@ def test_article_in_an_element_named_like_an_aside(page):
     assert "Great" not in main_text(page.format(PARAGRAPH * 3)) and "Ad," not in main_text(page.format(PARAGRAPH * 3))
 
 
+def test_sections_without_telling_names():
+    menu, footer = '<div><a href="/">Home</a> <a href="/n">News</a></div>', "<div>Copyright 2020 by nobody. All rights reserved.</div>"
+    page = f"<body>{menu}<div><h1>A title</h1>{PARAGRAPH * 5}<ul><li>One</li><li>Two</li></ul>{PARAGRAPH}</div>{footer}</body>"
+    text = PARAGRAPH[3:-4]
+    assert main_text(page) == " ".join(["A title", *[text] * 5, "One Two", text])
+
+
+@pytest.mark.parametrize("opened", ["<b>", "<div>", "<blockquote>", "<li><ul>", "<li>x</li><x-y>"])
+def test_time_grows_with_length_not_with_depth(opened):
+    start = time.process_time()
+    assert PARAGRAPH[3:-4] in main_text(opened * 100_000 + PARAGRAPH)
+    assert time.process_time() - start < 10
+
+
 def test_long_comments_are_not_the_article():
     assert main_text(f'<div>{PARAGRAPH}</div><div class="comment-list">{PARAGRAPH * 9}</div>') == PARAGRAPH[3:-4]
 
