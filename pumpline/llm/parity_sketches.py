@@ -19,6 +19,10 @@ import numpy as np
 from pumpline.llm.word_hashing import mix
 
 
+#: Most times that a sketch is cut.
+CUTS = 8
+
+
 @dataclass(frozen=True)
 class Band:
     """Sets of ``low`` to ``high`` elements, and how their sketches are cut."""
@@ -74,18 +78,27 @@ def piece_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
 
     A piece is far wider than a memory word; its key is the XOR of random words,
     one for each flipped bit. Linked sets agree in at least ``pieces - allowed``
-    pieces. A set with fewer empty pieces than that always shares a filled one;
-    the others also give keys for their empty pieces.
+    pieces, so they share a filled piece if either has more than ``allowed`` filled
+    ones. A set with fewer is cut again, by other hashes, until it has more: of two
+    linked sets, the one that needs fewer cuts has enough in its last one, which the
+    other has too. Only a set that no cut fills also gives keys for its empty pieces,
+    which it shares with all others like it; at a similarity of 0.8 there are none.
     """
-    piece = ((shingles >> np.uint64(32)) * np.uint64(band.pieces)) >> np.uint64(32)
-    first = np.flatnonzero(np.concatenate(([True], piece[1:] != piece[:-1])))
-    words = np.bitwise_xor.reduceat(mix(shingles + np.uint64(1)), first)
-    places = piece[first]
-    if band.pieces - len(first) >= band.pieces - band.allowed:
-        empty = np.setdiff1d(np.arange(band.pieces, dtype=np.uint64), places)
-        places = np.concatenate((places, empty))
-        words = np.concatenate((words, np.zeros(len(empty), dtype=np.uint64)))
-    return mix(words ^ mix(places + np.uint64(band.number << 40)))
+    keys = []
+    for cut in range(CUTS):
+        piece = ((shingles >> np.uint64(32)) * np.uint64(band.pieces)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate(([True], piece[1:] != piece[:-1])))
+        words, places = np.bitwise_xor.reduceat(mix(shingles + np.uint64(1)), first), piece[first]
+        filled = len(first) > band.allowed
+        if not filled and cut == CUTS - 1:
+            empty = np.setdiff1d(np.arange(band.pieces, dtype=np.uint64), places)
+            places = np.concatenate((places, empty))
+            words = np.concatenate((words, np.zeros(len(empty), dtype=np.uint64)))
+        keys.append(mix(words ^ mix(places + np.uint64((cut << 56) + (band.number << 40)))))
+        if filled:
+            break
+        shingles = np.sort(mix(shingles ^ np.uint64(band.number + 1)))
+    return np.concatenate(keys)
 
 
 def folded_bits(shingles: np.ndarray, band: Band) -> np.ndarray:

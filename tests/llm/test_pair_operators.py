@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pumpline.llm.exact_dedup import equal_texts
 from pumpline.llm.ngram_jaccard import similar_documents
+from pumpline.llm.parity_sketches import Bands, piece_keys
 from pumpline.llm.top_inner_products import highest_products
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,3 +113,13 @@ def test_vector_search_with_large_components(spark):
     found = highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r.vec_id for r in found] == [4, 3, 2, 1, 6, 5]
     assert [r.score for r in found] == [None, None, 2**20 * 9 * 10**9, 2**20 * 7 * 10**9, 2**19 * 100_001, None]
+
+
+def test_unrelated_sets_share_no_piece():
+    """Sets whose sketch has few filled pieces once met all others like them on an empty one."""
+    rng, bands, seen = np.random.default_rng(1), Bands(80), set()
+    for size in [*range(1, 400)] * 2:
+        elements = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        keys = set(np.concatenate([piece_keys(elements, band) for band in bands.of_size(len(elements))]).tolist())
+        assert not keys & seen
+        seen |= keys
