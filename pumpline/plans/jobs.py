@@ -47,7 +47,7 @@ SILVER_TABLES = TABLES["silver"]
 class IngestPlan:
     """Files a bronze run will publish, and the export rows it will read for them."""
 
-    files: DataFrame  # file_name, table_name, first_landed_at, rows, pozo
+    files: DataFrame  # file_name, table_name, first_landed_at, rows, dates, pozo
     snapshot: Exports
 
 
@@ -135,19 +135,12 @@ def log_parse_failures(lake: Lake, plan: IngestPlan, run: bronze.LoadRun) -> Non
     """Append this run's date parse failures (per export table and column) to ``parse_failure_log``.
 
     Bad dates become nulls silently in bronze, so each run records how many
-    date texts of the files it published did not parse.
+    date texts of the files it published did not parse. They were counted when
+    the files were listed, so this reads no export rows.
     """
-
-    def published(df: DataFrame, table: str) -> DataFrame:
-        names = plan.files.where(F.col("table_name") == table).select(F.col("file_name").alias("source_file"))
-        return df.join(names, "source_file", "left_semi")
-
-    report = quality.parse_failures(
-        published(plan.snapshot.readings, BRONZE_READINGS),
-        published(plan.snapshot.runs, BRONZE_RUNS),
-        published(plan.snapshot.stoppages, BRONZE_STOPPAGES),
-    ).withColumn("ingestion_timestamp", F.lit(run.loaded_at).cast("timestamp"))
-    lake.append("bronze", "parse_failure_log", report)
+    counts = plan.files.select(F.inline("dates")).groupBy("table_name", "column_name")
+    report = counts.agg(F.sum("non_null").alias("non_null"), F.sum("failures").alias("failures"))
+    lake.append("bronze", "parse_failure_log", report.withColumn("ingestion_timestamp", F.lit(run.loaded_at).cast("timestamp")))
 
 
 # Silver

@@ -24,6 +24,14 @@ from pumpline.config import (
     EXPORT_RUNS,
     EXPORT_STOPPAGES,
 )
+from pumpline.functions.timeparse import parse_reading_time, parse_run_date
+
+#: Columns of each export table that hold dates as text, and how such text is parsed.
+DATE_TEXTS = {
+    EXPORT_READINGS: (("timestamp",), parse_reading_time),
+    EXPORT_RUNS: (("fecha_entrada_operacion", "fecha_salida_operacion"), parse_run_date),
+    EXPORT_STOPPAGES: (("fecha_paro", "fecha_reinicio"), parse_run_date),
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -68,20 +76,34 @@ class Exports:
         )
 
     def files(self) -> DataFrame:
-        """One row per export file: ``file_name, table_name, first_landed_at, rows``."""
+        """One row per export file: ``file_name, table_name, first_landed_at, rows, dates``.
+
+        ``dates`` counts the texts in each date column, and those that don't parse.
+        A query that doesn't use it neither reads nor parses them.
+        """
         parts = []
-        for df, table_name in (
-            (self.readings, BRONZE_READINGS),
-            (self.runs, BRONZE_RUNS),
-            (self.stoppages, BRONZE_STOPPAGES),
+        for df, table_name, export in (
+            (self.readings, BRONZE_READINGS, EXPORT_READINGS),
+            (self.runs, BRONZE_RUNS, EXPORT_RUNS),
+            (self.stoppages, BRONZE_STOPPAGES, EXPORT_STOPPAGES),
         ):
+            columns, parse = DATE_TEXTS[export]
+            dates = [
+                F.struct(
+                    F.lit(export).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.count(c).alias("non_null"),
+                    F.count_if(F.col(c).isNotNull() & parse(F.col(c)).isNull()).alias("failures"),
+                )
+                for c in columns
+            ]
             parts.append(
                 df.groupBy(F.col("source_file").alias("file_name"))
-                .agg(F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("rows"))
+                .agg(F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("rows"), F.array(*dates).alias("dates"))
                 .withColumn("table_name", F.lit(table_name))
             )
         out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        return out.select("file_name", "table_name", "first_landed_at", "rows")
+        return out.select("file_name", "table_name", "first_landed_at", "rows", "dates")
 
 
 def load_exports(spark: SparkSession, folder: str, with_ledger: bool = True) -> Exports:
