@@ -9,22 +9,45 @@ licence of the nearest directory above it that has a licence file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.llm.licence_templates import NOTICES, Notice
-from pumpline.llm.storage import stored
 from pumpline.llm.word_hashing import prefix_hashes, small_batches, text_bytes
+from pumpline.session import stored
 
 _BYTES = np.arange(256)
 _BETWEEN_WORDS = ~((_BYTES >= 128) | ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 48) & (_BYTES <= 57))
 #: Names of files that state the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.\-_].*)?$"
 
+_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.\-]*[A-Za-z0-9])?\+?\)*"
+#: An SPDX expression after its tag, such as ``(MIT OR Apache-2.0) AND BSD-3-Clause``.
+EXPRESSION = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)")
+
+
+def names_apart(texts: pa.Array) -> pa.Array:
+    """The texts, with a line for each name in an SPDX expression, so that each is compared on its own."""
+    tagged = pc.fill_null(pc.match_substring(texts, "SPDX-License-Identifier:", ignore_case=True), False)
+    lines = lambda match: "".join(f"SPDX-License-Identifier: {name}\n" for name in re.split(r"[\s()]+(?:(?:AND|OR|WITH)[\s()]+)?", match[1]) if name)
+    apart = [EXPRESSION.sub(lines, text) for text in texts.filter(tagged).to_pylist()]
+    return pc.replace_with_mask(texts, tagged, pa.array(apart, texts.type))
+
+
+def whole_expression(text: str, licence: str) -> str:
+    """The first SPDX expression in ``text`` that names ``licence`` or a variant of it, such as ``-only``; else ``licence``."""
+    for match in EXPRESSION.finditer(text):
+        names = re.split(r"[\s()+]+", match[1].lower())
+        if any(f"{name}-".startswith(f"{licence.lower()}-") for name in names):
+            return " ".join(match[1].split())
+    return licence
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, line (counted over all texts) and text of every word."""
@@ -143,7 +166,8 @@ def scan_licences(files: DataFrame, notices: tuple[Notice, ...] = NOTICES, thres
     is the file's own path if a notice in it reaches ``threshold`` (of several, the
     one that shares most weight with the file counts), or the directory whose licence file it inherits from; all three are null if neither
     exists. Of several licence files in a directory, the best match counts, then
-    the first by licence name. A null text is empty; a row without ``path`` can
+    the first by licence name. Where a file names the licence in an SPDX expression,
+    ``licence`` is the whole expression. A null text is empty; a row without ``path`` can
     state a licence but not inherit one. Repeated rows give repeated results.
     Other columns are ignored.
     """
@@ -165,13 +189,14 @@ def scan_licences(files: DataFrame, notices: tuple[Notice, ...] = NOTICES, thres
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            words, line, text = _words(batch.column("text"))
+            words, line, text = _words(names_apart(batch.column("text")))
             term, bounds = templates.terms(words), np.searchsorted(text, np.arange(len(batch) + 1))
             found = [None] * len(batch)
             for file, possible in templates.candidates(term, bounds, threshold):
                 part = slice(bounds[file], bounds[file + 1])
-                found[file] = templates.best(words[part], term[part], line[part], possible, threshold)
-            names, scores = ([match and match[k] for match in found] for k in (0, 1))
+                if match := templates.best(words[part], term[part], line[part], possible, threshold):
+                    found[file] = whole_expression(batch.column("text")[file].as_py(), match[0]), match[1]
+            names, scores = ([one and one[k] for one in found] for k in (0, 1))
             scores = pa.array(scores, pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(names, pa.string()), scores], names=["path", "licence", "score"])
 

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.llm.prefix_names import doubled, joined, scattered
-from pumpline.llm.storage import short_lived_shuffles, stored
+from pumpline.llm.storage import short_lived_shuffles
 from pumpline.llm.word_hashing import text_bytes
+from pumpline.session import stored
 
 #: Bytes of text in a block, and bytes of text whose names one task sorts at a time.
 BLOCK_BYTES, RANGE_BYTES = 1 << 21, 1 << 23

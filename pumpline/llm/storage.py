@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that the whole cluster shares, and joins that spare shuffles."""
+"""Joins that spare shuffles, and shuffles that spare disk."""
 
 from __future__ import annotations
 
@@ -8,23 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.session import new_work_dir
-
 #: Bits of the bitmap that ``probably_in`` broadcasts: 2**18 rows of 64 bits, a few MB at any input size.
 BITMAP_WORDS = 1 << 18
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
-
-    Cuts the lineage: a lost executor costs a reread, not a recomputation, and
-    the planner sees the table's true size.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def probably_in(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``table`` whose ``column`` occurs in ``wanted``, and few others.
 

@@ -1,10 +1,12 @@
 """Exact search for the vectors with the highest inner products.
 
-Vectors are stored in blocks by descending length. Every query block meets every
-vector block once. A query skips the vectors that are too short to reach its
-tenth best score so far (Cauchy-Schwarz), then those whose leading components in
-an SVD-rotated basis, plus a bound on the rest, fall short. Only the others get
-their exact integer score.
+Vectors are stored in blocks by descending length. All queries search the block of
+the longest vectors first; the scores that they find there tell how long a vector
+must be to matter (Cauchy-Schwarz). Queries are then put in blocks by that length,
+and meet only the vector blocks that reach it. Within a block, a query skips the
+vectors that are too short for its tenth best score so far, then those whose leading
+components in an SVD-rotated basis, plus a bound on the rest, fall short. Only the
+others get their exact integer score.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpline.llm.storage import stored
+from pumpline.session import stored
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
@@ -51,18 +53,18 @@ def _first(scores: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((names, -scores))[:k]
 
 
-def _packed(table: DataFrame, rows: int, width: int, name: str) -> DataFrame:
-    """Blocks of at most ``rows`` vectors: ``ids`` and ``data`` as bytes, in the order of ``table``."""
+def _packed(table: DataFrame, rows: int, width: int) -> DataFrame:
+    """Blocks of at most ``rows`` vectors in the order of ``table``: ``ids``, ``data`` and ``edges`` as bytes, and the first ``edge``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), rows):
                 part = batch.slice(start, rows)
-                ids = part.column("vec_id").to_numpy().astype(np.int64).tobytes()
-                yield pa.RecordBatch.from_pydict({"ids": [ids], "data": [_matrix(pa.concat_arrays([part.column("whole")]), width).tobytes()]})
+                ids, edges = part.column("vec_id").to_numpy().astype(np.int64), part.column("edge").to_numpy()
+                data = _matrix(pa.concat_arrays([part.column("whole")]), width)
+                yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "data": [data.tobytes()], "edges": [edges.tobytes()], "edge": edges[:1]})
 
-    blocks = table.select("vec_id", "whole").mapInArrow(pack, "ids binary, data binary")
-    return blocks.withColumn(name, F.monotonically_increasing_id())
+    return table.select("vec_id", "whole", "edge").mapInArrow(pack, "ids binary, data binary, edges binary, edge double")
 
 
 def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(square.reshape(width, width))[1][:, ::-1]
 
 
-def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
+def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
 
     Components count as ``floor(scale * x)``. Returns ``query_id``, ``rank``
@@ -90,7 +92,7 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
     its true value. A vector that is null or holds a null or
     non-finite component takes no part; missing trailing components count as 0.
     Rows that repeat a ``vec_id`` count once, with their largest vector. Other
-    columns are ignored.
+    columns are ignored. Vectors are searched ``block_rows`` at a time.
     """
     # From 2**53 on every double is whole, and floor() would leave 64 bits.
     number = lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
@@ -104,27 +106,28 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
     turn = _rotation(usable.where(F.col("length") < 1e100), width)
     lead = max(1, width // 4)
 
-    ordered = usable.repartitionByRange(F.col("length").desc()).sortWithinPartitions(F.col("length").desc())
-    blocks = stored(_packed(ordered, BLOCK_ROWS, width, "block"), "vector-blocks")
-    queries = stored(_packed(usable.where(is_query), QUERY_ROWS, width, "query_block"), "query-blocks")
-    pairs = queries.withColumnsRenamed({"ids": "query_ids", "data": "query_data"}).join(blocks)
+    by_length = usable.withColumn("edge", F.col("length")).repartitionByRange(F.col("edge").desc()).sortWithinPartitions(F.col("edge").desc())
+    blocks = stored(_packed(by_length, block_rows, width).withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
+    longest = F.col("block") == F.lit(blocks.agg(F.min("block")).first()[0])
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 query_ids, ids = (np.frombuffer(x, dtype=np.int64) for x in (row.query_ids, row.ids))
+                reach = np.frombuffer(row.query_edges)
                 asked, data = (np.frombuffer(x).reshape(-1, width) for x in (row.query_data, row.data))
                 with np.errstate(over="ignore", invalid="ignore"):
-                    yield best_in_block(query_ids, asked, ids, data)
+                    yield best_in_block(query_ids, asked, reach, ids, data)
 
-    def best_in_block(query_ids: np.ndarray, asked: np.ndarray, ids: np.ndarray, data: np.ndarray) -> pd.DataFrame:
+    def best_in_block(query_ids: np.ndarray, asked: np.ndarray, reach: np.ndarray, ids: np.ndarray, data: np.ndarray) -> pd.DataFrame:
         whole = data.astype(np.int64)
         turned_q, turned = asked @ turn, data @ turn
         rest_q, rest = (np.linalg.norm(x[:, lead:], axis=1) for x in (turned_q, turned))
         size_q, size = (np.linalg.norm(x, axis=1) for x in (turned_q, turned))
         slack = 1e-9 * size_q * size.max() + 1e-3
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(asked)
-        floor = np.full(len(asked), -np.inf)
+        least = np.where(np.isfinite(reach), reach * size_q - slack, -np.inf)
+        floor = least.copy()
         for start in range(0, len(ids), CHUNK):
             part = slice(start, start + CHUNK)
             open_queries = np.flatnonzero(~(size_q * size[part].max() + slack < floor))
@@ -136,12 +139,14 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
                 near = np.flatnonzero(row) + start
                 near = near[ids[near] != query_ids[q]]
                 safe = size_q[q] * size[part].max() < SAFE
-                scores = np.concatenate((found[q][0], _scores(data, whole, asked[q], near, safe)))
-                names = np.concatenate((found[q][1], ids[near]))
+                scores = _scores(data, whole, asked[q], near, safe)
+                enough = (scores >= least[q]).astype(bool)
+                scores = np.concatenate((found[q][0], scores[enough]))
+                names = np.concatenate((found[q][1], ids[near[enough]]))
                 keep = _first(scores, names, k)
                 found[q] = scores[keep], names[keep]
-                if len(keep) == k:
-                    floor[q] = scores[keep[-1]] if abs(scores[keep[-1]]) < 10**300 else -np.inf
+                if len(keep) == k and abs(scores[keep[-1]]) < 10**300:
+                    floor[q] = max(least[q], scores[keep[-1]])
         counts = [len(scores) for scores, _ in found]
         scores = np.concatenate([x[0] for x in found])
         tier, beyond = np.zeros(len(scores), dtype=np.int64), np.full(len(scores), "", dtype=object)
@@ -159,9 +164,21 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
             }
         )
 
+    def met(queries: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The best of each block for each query: all ``blocks`` that hold vectors as long as the queries need."""
+        asked = stored(_packed(queries, QUERY_ROWS, width), "query-blocks").select(*(F.col(c).alias(f"query_{c}") for c in ("ids", "data", "edges", "edge")))
+        pairs = asked.join(blocks, F.col("edge") * (1 + 1e-9) >= F.col("query_edge"))
+        return pairs.select("query_ids", "query_data", "query_edges", "ids", "data").mapInPandas(search, "query_id long, vec_id long, score long, tier long, beyond string")
+
+    queries, anything = usable.where(is_query), F.lit(float("-inf"))
+    first = stored(met(queries.withColumn("edge", anything), blocks.where(longest)), "first-scores")
+    full = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"), F.max(F.abs("tier")).alias("outside"))
+    full = full.where((F.col("n") == k) & (F.col("outside") == 0)).select(F.col("query_id").alias("vec_id"), "least")
+    needed = F.when(F.col("length") > 0, F.col("least") / F.col("length"))
+    queries = queries.join(full, "vec_id", "left").withColumn("edge", F.coalesce(needed, anything))
+    near = first.unionByName(met(queries.repartitionByRange("edge").sortWithinPartitions("edge"), blocks.where(~longest)))
+
     # Scores above 64 bits come first and those below last, each by the text of their distance from BEYOND.
-    near = pairs.mapInPandas(search, "query_id long, vec_id long, score long, tier long, beyond string")
-    order = F.struct("tier", "beyond", (-F.col("score")).alias("minus"), "vec_id")
-    best = F.slice(F.array_sort(F.collect_list(order)), 1, k)
-    ranked = near.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
-    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", F.when(F.col("col.tier") == 0, -F.col("col.minus")).alias("score"))
+    order = Window.partitionBy("query_id").orderBy("tier", "beyond", F.desc("score"), "vec_id")
+    ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", F.when(F.col("tier") == 0, F.col("score")).alias("score"))

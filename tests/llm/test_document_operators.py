@@ -163,6 +163,16 @@ def test_related_licences_are_told_apart(spark):
     assert not any(found[f"x{k}"] for k in range(300))
 
 
+def test_licence_expressions_count_whole(spark):
+    expressions = ["Apache-2.0 OR MIT", "BSD-3-Clause-Clear", "GPL-2.0-only WITH Classpath-exception-2.0", "(MIT OR Apache-2.0)", "MIT"]
+    rows = [(f"{k}/LICENSE", f"# SPDX-License-Identifier: {text} \nsome code") for k, text in enumerate(expressions)]
+    rows += [(f"{k}/a.py", "some code") for k in range(len(expressions))]
+    found = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"{k}/{name}": text for k, text in enumerate(expressions) for name in ("LICENSE", "a.py")}
+    empty = spark.createDataFrame([], "path string, text string, licence int")
+    assert scan_licences(empty).collect() == []
+
+
 def test_wrapped_notices_before_code(spark):
     texts = {notice.licence: notice.text for notice in NOTICES if notice.licence in ("MIT", "BSD-2-Clause", "ISC")}
     texts["GPL-3.0"] = next(notice.text for notice in NOTICES if notice.licence == "GPL-3.0" and notice.text.startswith("This program"))

@@ -85,7 +85,8 @@ def test_equal_texts_keep_one_of_repeated_rows(spark):
     assert equal_texts(docs.limit(0)).collect() == []
 
 
-def test_vector_search_matches_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [8192, 16])
+def test_vector_search_matches_brute_force(spark, block_rows):
     rng = np.random.default_rng(3)
     vectors = [(i, (rng.normal(size=8) * rng.choice([0.1, 1, 5])).tolist()) for i in range(400)]
     vectors += [(i, vectors[7][1]) for i in range(400, 440)]
@@ -93,7 +94,7 @@ def test_vector_search_matches_brute_force(spark):
     table = spark.createDataFrame(vectors + odd + vectors[:3], "vec_id long, embedding array<double>")
     usable = {i: np.floor(1024 * np.array(v + [0.0] * (8 - len(v)))).astype(int) for i, v in vectors + [odd[4], odd[5]]}
     found = {}
-    for r in highest_products(table, F.col("vec_id") % 100 == 0, k=10).orderBy("query_id", "rank").collect():
+    for r in highest_products(table, F.col("vec_id") % 100 == 0, k=10, block_rows=block_rows).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
     want = {}
     for q in (i for i in usable if i % 100 == 0):
