@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ
+from pumpline.config import BRONZE_READINGS, BRONZE_RUNS, DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ, EXPORT_STOPPAGES
 from pumpline.operators.bronze import LoadRun
 from pumpline.plans import jobs
 from pumpline.plans.refresh import fresh_lake
 from pumpline.session import stored
 from pumpline.sources.csv_files import csv_records, refused_files, typed_readings
-from pumpline.sources.exports import Exports, table_path
+from pumpline.sources.exports import DATE_TEXTS, Exports, table_path
 from pumpline.sources.tables import Lake
 
 
@@ -31,7 +31,8 @@ def refresh_from_files(
     refused = lake.read("bronze", "refused_files").select(F.col("file_name").alias("source_file"))
     readings = typed_readings(records.join(refused, "source_file", "left_anti"))
 
-    no_stoppages = runs.select("source_file", "landed_at").limit(0)
+    dates, _ = DATE_TEXTS[EXPORT_STOPPAGES]
+    no_stoppages = runs.limit(0).select("source_file", "landed_at", *[F.lit(None).cast("string").alias(c) for c in dates])
     plan = jobs.plan_ingest(lake, Exports(readings, runs, no_stoppages, None), refresh=True)
     jobs.write_bronze(lake, plan, LoadRun(), tables=(BRONZE_READINGS, BRONZE_RUNS))
     jobs.write_lecturas(lake, jobs.read_bronze_readings(lake), lake.read("bronze", BRONZE_RUNS))
