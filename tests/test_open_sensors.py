@@ -42,6 +42,13 @@ def test_a_new_sensor_reaches_the_chunks_and_a_bad_file_is_refused_alone(spark):
     assert lake.read("bronze", "sensor_data").where("source_file = 'KAAN-03_all.csv'").count() == 0
 
 
+def test_files_need_no_stoppages_to_be_taken_in(spark):
+    lake = fresh_lake(spark, "no_stoppages")
+    runs = fixtures.exports(spark, [], [(RUN[0].format("01"), *RUN[1:])], []).runs
+    refresh_from_files(lake, files(spark, {"01": "timestamp,flujo\n2023-01-01 00:00:00-06:00,1\nnever,2\n"}), runs)
+    assert sorted(r.flujo for r in lake.read("bronze", "sensor_data").collect()) == [1.0, 2.0]
+
+
 def test_names_that_differ_only_in_case_are_an_error(spark):
     records = csv_records(files(spark, {"1": "timestamp,Flujo\n", "2": "timestamp,flujo\n"}))
     assert refused_files(records).count() == 0
