@@ -15,6 +15,8 @@ once, so no name can gather more rows than there are blocks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ from pumpline.session import stored
 
 #: Bytes of text in a block, and bytes of text whose names one task sorts at a time.
 BLOCK_BYTES, RANGE_BYTES = 1 << 21, 1 << 23
+#: Names of whole strings are compared in so many turns, each with its share of them on disk.
+TURNS = 2
 #: Bytes named at a time within a block.
 SLICE = 1 << 16
 #: Stands for "no earlier document holds the whole stretch, but perhaps parts of it".
@@ -110,7 +114,7 @@ def over_equal(names: np.ndarray, values: np.ndarray, reduce: np.ufunc = np.mini
 
 def found_earlier(names: np.ndarray, rows: pa.Table, kind: str) -> np.ndarray:
     """What the other blocks answered for each name: the earliest document with it, ``OPEN``, or -1 for nothing."""
-    answers = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["firsts"], np.int64)) for r in rows.to_pylist() if r["kind"] == kind]
+    answers = [(from_distances(r["names"]), from_weights(r["firsts"])) for r in rows.to_pylist() if r["kind"] == kind]
     if not answers:
         return np.full(len(names), -1)
     known, firsts = map(np.concatenate, zip(*answers, strict=True))
@@ -128,13 +132,22 @@ def from_weights(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
+def by_distance(names: np.ndarray) -> bytes:
+    """Sorted names as the distances between them, whose upper bytes are zero where names are many."""
+    return by_weight(np.diff(names, prepend=np.uint64(0)))
+
+
+def from_distances(data: bytes) -> np.ndarray:
+    return np.cumsum(from_weights(data).view(np.uint64), dtype=np.uint64)
+
+
 def sent(block: int, ranges: int, names: np.ndarray, stretches: np.ndarray, ids: np.ndarray) -> pa.Table:
     """Each name once with what belongs to it, one row for each range of names that the block has something for."""
     names, once = np.unique(names, return_index=True)
     stretches, ids = stretches[once], ids[once]
     part = (names >> np.uint64(33)).astype(np.int64) * ranges >> 31
     cuts = np.append(np.flatnonzero(starts_of(part)), len(part)).tolist()
-    packed = [pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x, pack in ((names, np.ndarray.tobytes), (stretches, np.ndarray.tobytes), (ids, by_weight))]
+    packed = [pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x, pack in ((names, by_distance), (stretches, by_weight), (ids, by_weight))]
     return pa.table([part[cuts[:-1]], np.full(len(cuts) - 1, block), *packed], names=["part", "block", "names", "stretches", "ids"])
 
 
@@ -143,7 +156,8 @@ SENT = "part long, block long, names binary, stretches binary, ids binary"
 
 def answered(rows: pa.Table) -> pa.Table:
     """Sort the names that all blocks sent for one range, and answer each block that has to know."""
-    names, stretches = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("names", "stretches"))
+    names = np.concatenate([from_distances(x) for x in rows["names"].to_pylist()])
+    stretches = np.concatenate([from_weights(x) for x in rows["stretches"].to_pylist()]).view(np.uint64)
     ids = np.concatenate([from_weights(x) for x in rows["ids"].to_pylist()])
     first, mixed = over_equal(joined(names, stretches), ids), stretches == 0
     differ = over_equal(names, stretches) != over_equal(names, stretches, np.maximum)
@@ -152,7 +166,7 @@ def answered(rows: pa.Table) -> pa.Table:
     for block, size in zip(rows["block"].to_pylist(), rows["ids"].to_pylist(), strict=True):
         part = slice(at, at + len(size) // 8)
         told = answers[part] >= 0
-        out.append((block, names[part][told].tobytes(), answers[part][told].tobytes()))
+        out.append((block, by_distance(names[part][told]), by_weight(answers[part][told])))
         at = part.stop
     blocks, known, firsts = zip(*out, strict=True)
     table = pa.table([pa.array(blocks, pa.int64()), pa.array(known, pa.binary()), pa.array(firsts, pa.binary())], names=["block", "names", "firsts"])
@@ -196,11 +210,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, slice_bytes: int
         repeated = (over_equal(whole, ids) < ids) | ((known >= 0) & (known < ids))
         return first, last, repeated, ~repeated & (known == OPEN)
 
-    def strings_of(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        strings = Strings(rows, length, slice_bytes)
-        first, last, _, unsure = judged(strings, answers)
-        at, names = strings.spread_out(first[unsure], last[unsure])
-        return sent(key[0].as_py(), ranges, names, np.ones(len(names), np.uint64), over_equal(names, strings.ids[strings.doc[at]]))
+    def strings_of(turn: int):
+        def named(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+            strings = Strings(rows, length, slice_bytes)
+            first, last, _, unsure = judged(strings, answers)
+            at, names = strings.spread_out(first[unsure], last[unsure])
+            due = names % np.uint64(TURNS) == turn
+            at, names = at[due], names[due]
+            return sent(key[0].as_py(), ranges, names, np.ones(len(names), np.uint64), over_equal(names, strings.ids[strings.doc[at]]))
+
+        return named
 
     def cut(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         strings = Strings(rows, length, slice_bytes)
@@ -228,6 +247,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, slice_bytes: int
 
     with_answers = lambda answers: placed.groupBy("block").cogroup(answers.groupBy("block"))
     seeds = compared(placed.groupBy("block").applyInArrow(seeds_of, SENT), "seed")
-    strings = compared(with_answers(seeds).applyInArrow(strings_of, SENT), "string")
+    strings = [compared(with_answers(seeds).applyInArrow(strings_of(turn), SENT), "string") for turn in range(TURNS)]
     result = f"doc_id {kind}, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
-    return with_answers(seeds.unionByName(strings)).applyInArrow(cut, result)
+    return with_answers(reduce(DataFrame.unionByName, strings, seeds)).applyInArrow(cut, result)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import zlib
 
+import numpy as np
 import pytest
 
 from pumpline.llm import repeated_passages
@@ -109,3 +111,10 @@ def test_periodic_runs_match_comparison(spark, tile):
     found = [(r.doc_id, [tuple(run) for run in r.runs], r.collapsed) for r in find_periodic_runs(docs, tile=tile).collect()]
     assert sorted(found, key=str) == sorted(want, key=str)
     assert find_periodic_runs(docs.limit(0)).collect() == []
+
+
+def test_names_travel_in_fewer_bytes_than_they_have():
+    names = np.unique(np.random.default_rng(1).integers(0, 2**64, 100_000, dtype=np.uint64))
+    packed = repeated_passages.by_distance(names)
+    assert (repeated_passages.from_distances(packed) == names).all()
+    assert len(zlib.compress(packed)) < 0.8 * names.nbytes
