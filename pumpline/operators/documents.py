@@ -8,14 +8,26 @@ zone, never the session's.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.config import DEFAULT_TZ
-from pumpline.functions.localtime import compact_day, local_day, local_minute_text
+from pumpline.functions.localtime import compact_day, local_day, local_micros, local_minute_text
 from pumpline.functions.numtext import value_text
 from pumpline.functions.sensors import named, sensor_columns
 
+# Python workers may not have this package on their path: ship these functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: The minutes of a day as text.
+CLOCK = [f"{minute // 60:02d}:{minute % 60:02d}" for minute in range(24 * 60)]
+
 
 def readings_long(lecturas: DataFrame) -> DataFrame:
     """One row per reading and sensor column, nulls kept: ``pozo, numero_equipo, timestamp, sensor, valor``."""
@@ -68,6 +80,52 @@ def chunk_marks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     )
 
 
+def _document(day: str, times: np.ndarray, minutes: list[int], sensors: list[str], values: pa.Array) -> str:
+    """The lines of one day's cells in order; each has its instant, minute of the day, sensor and value."""
+    numbers, absent = (x.to_numpy(zero_copy_only=False) for x in (values, values.is_null()))
+    texts = list(map(repr, numbers.tolist()))
+    for i in np.flatnonzero(absent):
+        texts[i] = "null"
+    places = {sensor: i for i, sensor in enumerate(sorted(set(sensors)))}
+    by_sensor = np.array([places[sensor] for sensor in sensors])
+    order = np.lexsort((~np.signbit(numbers), numbers, absent, by_sensor, times))
+    return "\n".join([f"{day} {CLOCK[minutes[i]]} | {sensors[i]}: {texts[i]}" for i in order.tolist()])
+
+
+def _chunks(rows: DataFrame, tz: str, cells: Callable[[pa.Table], tuple]) -> DataFrame:
+    """One document per series and local day of ``rows``; ``cells`` lists what a day's rows hold.
+
+    Rows are gathered as numbers and become text only in their day's task.
+    """
+    keys = ["pozo", "numero_equipo", "fecha"]
+
+    def render(day_rows: pa.Table) -> pa.Table:
+        first = day_rows.slice(0, 1)
+        content = _document(first["_day"][0].as_py(), *cells(day_rows))
+        return first.select(keys).append_column("content", pa.array([content], pa.string()))
+
+    local = F.pmod(local_micros(F.col("timestamp"), tz), F.lit(86_400_000_000))
+    day = local_day(F.col("timestamp"), tz)
+    gathered = rows.select(
+        "pozo",
+        "numero_equipo",
+        day.alias("fecha"),
+        day.cast("string").alias("_day"),
+        F.unix_micros("timestamp").alias("_t"),
+        F.floor(local / F.lit(60_000_000)).cast("int").alias("_minute"),
+        *[named(c) for c in rows.columns if c not in ("pozo", "numero_equipo", "timestamp")],
+    )
+    run = rows.schema["numero_equipo"].dataType.simpleString()
+    chunks = gathered.groupBy(*keys).applyInArrow(render, f"pozo string, numero_equipo {run}, fecha date, content string")
+    return chunks.select(
+        F.concat(
+            F.col("pozo"), F.lit("-"), F.col("numero_equipo").cast("string"), F.lit("-"), compact_day(F.col("fecha"))
+        ).alias("id"),
+        "content",
+        *keys,
+    )
+
+
 def daily_chunks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``document_chunks``: lines per well, run and local day, joined by newlines.
 
@@ -75,25 +133,29 @@ def daily_chunks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     nulls last. A group holds one day of one series (at most a few thousand
     lines), so collecting it stays bounded however large a well is.
     """
-    lines = _with_line(valid_long, tz).withColumn("fecha", local_day(F.col("timestamp"), tz))
-    ordered = F.sort_array(
-        F.collect_list(
-            F.struct(
-                F.col("timestamp").alias("t"),
-                F.col("sensor").alias("s"),
-                F.col("valor").isNull().alias("n"),
-                F.col("valor").alias("v"),
-                F.col("line").alias("line"),
-            )
-        )
-    )
-    grouped = lines.groupBy("pozo", "numero_equipo", "fecha").agg(ordered.alias("_lines"))
-    return grouped.select(
-        F.concat(
-            F.col("pozo"), F.lit("-"), F.col("numero_equipo").cast("string"), F.lit("-"), compact_day(F.col("fecha"))
-        ).alias("id"),
-        F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("content"),
-        "pozo",
-        "numero_equipo",
-        "fecha",
+
+    def cells(rows: pa.Table) -> tuple:
+        return rows["_t"].to_numpy(), rows["_minute"].to_pylist(), rows["sensor"].to_pylist(), rows["valor"].combine_chunks()
+
+    return _chunks(valid_long, tz, cells)
+
+
+def chunks_of_readings(lecturas: DataFrame, valid: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The ``daily_chunks`` of the ``valid_sensor_readings``, with one row per reading instead of one per sensor."""
+    sensors = sensor_columns(lecturas)
+    passed = F.array(*[F.array_contains("_sensors", s) for s in sensors]) if sensors else F.array().cast("array<boolean>")
+    flags = F.array_join(F.transform(passed, lambda p: p.cast("int").cast("string")), "")
+    valid_sets = valid.groupBy("pozo", "numero_equipo").agg(F.collect_set("sensor").alias("_sensors"))
+    plain = [named(s).alias(f"v{i}") for i, s in enumerate(sensors)]
+    readings = lecturas.select("pozo", "numero_equipo", "timestamp", *plain).join(
+        valid_sets.select("pozo", "numero_equipo", flags.alias("_passed")).where(F.col("_passed").contains("1")),
+        ["pozo", "numero_equipo"],
     )
+
+    def cells(rows: pa.Table) -> tuple:
+        chosen = [i for i, flag in enumerate(rows["_passed"][0].as_py()) if flag == "1"]
+        names = [sensors[i] for i in chosen for _ in range(len(rows))]
+        values = pa.concat_arrays([chunk for i in chosen for chunk in rows[f"v{i}"].chunks])
+        return np.tile(rows["_t"].to_numpy(), len(chosen)), rows["_minute"].to_pylist() * len(chosen), names, values
+
+    return _chunks(readings, tz, cells)

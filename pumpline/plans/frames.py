@@ -104,4 +104,4 @@ class LakeFrames:
 
     @cached_property
     def daily_chunks(self) -> DataFrame:
-        return documents.daily_chunks(self.valid_long, self.tz)
+        return documents.chunks_of_readings(self.lecturas_stored, self.stored_coverage_valid, self.tz)

@@ -216,8 +216,8 @@ def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE) -> No
 
 def write_chunks(lake: Lake, tz: str = DEFAULT_TZ) -> None:
     """Write ``document_chunks`` from the written silver readings and coverage table."""
-    valid = documents.valid_sensor_readings(read_lecturas(lake), read_gold_cobertura(lake))
-    lake.replace_table("gold", "document_chunks", documents.daily_chunks(valid, tz))
+    chunks = documents.chunks_of_readings(read_lecturas(lake), read_gold_cobertura(lake), tz)
+    lake.replace_table("gold", "document_chunks", chunks)
     lake.register("gold", "document_chunks")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pumpline.config import BRONZE_RUNS, DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ
 from pumpline.functions.localtime import local_day
+from pumpline.functions.sensors import named
 from pumpline.operators import bronze, documents, intervals, profile, timeseries
 from pumpline.plans import jobs
 from pumpline.session import stored
@@ -66,9 +67,9 @@ def update_gold(
     changed = stored(both.join(same, list(CHUNK), "left_anti").select(*CHUNK).distinct(), "changed-chunks")
 
     days = lecturas.withColumn("fecha", local_day(F.col("timestamp"), tz)).join(changed, list(CHUNK), "left_semi")
-    valid = documents.valid_sensor_readings(days.select(*lecturas.columns), jobs.read_gold_cobertura(lake))
+    rendered = documents.chunks_of_readings(days.select(*map(named, lecturas.columns)), jobs.read_gold_cobertura(lake), tz)
     replaced = changed.select(*SERIES).distinct()
     kept = jobs.read_chunks(lake).join(replaced, list(SERIES), "left_semi").join(changed, list(CHUNK), "left_anti")
-    chunks = kept.select("id", "content", *CHUNK).unionByName(documents.daily_chunks(valid, tz))
+    chunks = kept.select("id", "content", *CHUNK).unionByName(rendered)
     lake.replace_partitions("gold", "document_chunks", stored(chunks, "chunks"), replaced)
     return changed

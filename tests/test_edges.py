@@ -75,6 +75,19 @@ def test_lines_of_one_instant_follow_sensor_name_order(spark):
     assert chunk.id == "1-1-20230101"
 
 
+def test_documents_gather_readings_as_numbers_in_line_order(spark):
+    ts = [dt.datetime(2023, 1, 1, 6, m) for m in (10, 0, 0, 0)]
+    values = [(1e-05, None), (None, 2.0), (float("nan"), 0.0), (3.5, -0.0)]
+    rows = [(t, b, a, 9.0, "1", 1) for t, (a, b) in zip(ts, values)]
+    lecturas = spark.createDataFrame(rows, "timestamp timestamp, b double, `a.1` double, c double, pozo string, numero_equipo int")
+    valid = spark.createDataFrame([("1", 1, "a.1"), ("1", 1, "b"), ("2", 1, "c")], "pozo string, numero_equipo int, sensor string")
+    chunks = documents.chunks_of_readings(lecturas, valid, "UTC")
+    (chunk,) = chunks.collect()
+    expected = ["00 | a.1: 3.5", "00 | a.1: nan", "00 | a.1: null", "00 | b: -0.0", "00 | b: 0.0", "00 | b: 2.0", "10 | a.1: 1e-05", "10 | b: null"]
+    assert chunk.content.split("\n") == [f"2023-01-01 06:{line}" for line in expected]
+    assert documents.daily_chunks(documents.valid_sensor_readings(lecturas.withColumnRenamed("a.1", "a"), valid.replace("a.1", "a")), "UTC").first().content == chunk.content.replace("a.1", "a")
+
+
 def test_empty_input_gives_empty_tables_with_full_schema(spark):
     e = fixtures.exports(spark, [], [], [])
     f = LakeFrames(e, as_of="2024-01-01")
