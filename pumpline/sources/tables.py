@@ -21,6 +21,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -57,6 +59,21 @@ LEDGER_SCHEMA = StructType(
 )
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within it, adaptive execution spreads little data over all cores, too.
+
+    Writing thousands of partitions of a few rows takes its time for the files, not for the bytes.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class Version:
     """Where a table's data lies, and its columns, those in folder names last."""
@@ -197,7 +214,8 @@ class Lake:
         if parts:  # rows gathered by partition give each few files; adaptive execution splits only those too large for a task
             df = df.hint("rebalance", *parts)
         writer = df.write.option("compression", "zstd").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite" if mode == "partitions" else "append").partitionBy(*parts).parquet(folder)
+        with small_tasks(self.spark):
+            writer.mode("overwrite" if mode == "partitions" else "append").partitionBy(*parts).parquet(folder)
         if before is None or folder != before.folder or schema != before.schema:
             self._publish(layer, table, before, folder, schema)
 

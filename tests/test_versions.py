@@ -90,3 +90,11 @@ def test_publishing_tables_again_keeps_the_ledger(spark, data_root):
     again = Lake.registered_in(spark)
     assert again.path("bronze", LEDGER) == lake.path("bronze", LEDGER)
     assert sorted(again.read("bronze", LEDGER).collect()) == ledger
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, lake):
+    rows = spark.range(64).selectExpr("id AS value", "concat('file-', id) AS source_file")
+    lake.replace_files("equipos", rows)
+    parts = lake.read("bronze", "equipos").inputFiles()
+    assert len(parts) == 64
+    assert len({path.rsplit("/", 1)[1].split("-")[1] for path in parts}) > 1
