@@ -3,15 +3,14 @@
 Exports of the same kind do not share a header: a well's readings file lists
 only the sensors it has, and a sensor can appear mid-history. One Spark CSV
 read over files with different headers would silently shift values into the
-wrong columns, so files are grouped by their exact header, each group is read
-with its own schema (``enforceSchema=false`` turns a mismatch into an error),
-and the groups are aligned by column name.
+wrong columns. Almost every file may have a header of its own, and a plan with a
+scan for each would grow with the files, so cells are read by place, in one scan
+for each number of columns, and then named by the header of their file.
 
 Discovery lists file paths only (Spark's binary-file source with the content
 column pruned). Headers are the first line of each file, read inside tasks with
 Arrow's filesystem layer, so the listing and the header reads are distributed;
-only the short list of distinct headers and their paths reaches the driver to
-plan one scan per header.
+only the list of files with their headers reaches the driver to plan the scans.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 import csv
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -108,33 +107,50 @@ def _check_header_case(headers: list[str]) -> None:
 NO_CELL = "\u0000"
 
 
+def _places(names: list[str], columns: Iterable[str]) -> list[int | None]:
+    """Where a header with these names has each column, given by its lower-case name."""
+    found = {n.lower(): i for i, n in enumerate(names)}
+    return [found.get(c) for c in columns]
+
+
 def scan_text(spark: SparkSession, files_with_headers: DataFrame, multiline: bool = False) -> DataFrame:
     """Read every file with its own header, all columns as text, aligned by name.
 
-    Adds ``source_file``. Columns a file lacks are null in its rows.
+    Adds ``source_file``. Columns a file lacks are null in its rows. Files with equally many
+    columns share a scan that reads cells by place; their headers say which column lies where.
     """
-    groups = files_with_headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    _check_header_case([g.header for g in groups])
+    files = files_with_headers.select("file_name", "path", "header").collect()
+    headers = {f.header: next(csv.reader([f.header]), []) for f in files}
+    _check_header_case(list(headers))
+    columns: dict[str, str] = {}  # by lower-case name, as Spark matches names
+    for header, names in headers.items():
+        if len({n.lower() for n in names}) < len(names):
+            raise ValueError(f"header names a column twice: {header!r}")
+        for n in names:
+            columns.setdefault(n.lower(), n)
+
+    places = {h: _places(names, columns) for h, names in headers.items()}
+    where = spark.createDataFrame([(f.file_name, places[f.header]) for f in files], "source_file string, _places array<int>")
     frames = []
-    for g in groups:
-        names = next(csv.reader([g.header]))
-        schema = StructType([StructField(n, StringType(), True) for n in names])
+    for width in sorted({len(names) for names in headers.values()} - {0}):  # an empty file has no rows
+        cells = [f"_c{i}" for i in range(width)]
         df = (
             spark.read.option("header", True)
-            .option("enforceSchema", False)
             .option("escape", '"')
             .option("multiLine", multiline)
             .option("nullValue", NO_CELL)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(list(g.paths))
+            .schema(StructType([StructField(c, StringType(), True) for c in cells]))
+            .csv([f.path for f in files if len(headers[f.header]) == width])
         )
-        frames.append(df.withColumn("source_file", F.col("_metadata.file_name")))
+        frames.append(df.select(F.array(*cells).alias("_cells"), F.col("_metadata.file_name").alias("source_file")))
     if not frames:
         return spark.createDataFrame([], "source_file string")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    rows = reduce(DataFrame.unionByName, frames).join(F.broadcast(where), "source_file")
+    named_cells = [F.get("_cells", F.col("_places")[i]).alias(n) for i, n in enumerate(columns.values())]
+    return rows.select(*named_cells, "source_file")
 
 
 def coerce_measure(text: Column, name: str) -> Column:

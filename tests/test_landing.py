@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import pytest
 
 from pumpline.sources import landing
@@ -52,3 +54,25 @@ def test_quoted_comments_with_newlines_survive(spark, tmp_path):
     files = landing.with_headers(landing.list_export_files(spark, str(tmp_path)))
     (row,) = landing.scan_text(spark, files, multiline=True).collect()
     assert row.comentario == 'linea uno\nlinea dos, con coma y "comillas"'
+
+
+def test_many_headers_share_few_scans(spark, tmp_path):
+    """Each file has its own choice and order of sensors; the plan must not grow with them."""
+    sensors = ["frecuencia", "temp_motor", "vibracion_x", "vibracion_y"]
+    orders = list(permutations(sensors, 3))
+    for i, names in enumerate(orders):
+        cells = ",".join(str(sensors.index(n)) for n in names)
+        write(tmp_path, f"KAAN-{i:03d}_all.csv", f"timestamp,{','.join(names)}\n2023-01-01 00:00:00-06:00,{cells}\n")
+    rows = landing.scan_readings(spark, str(tmp_path))
+    expected = {
+        (f"KAAN-{i:03d}_all.csv", *[float(sensors.index(s)) if s in names else None for s in sensors])
+        for i, names in enumerate(orders)
+    }
+    assert {tuple(r) for r in rows.select("source_file", *sensors).collect()} == expected
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_a_row_with_too_few_cells_fails(spark, tmp_path):
+    write(tmp_path, "KAAN-001_all.csv", "timestamp,frecuencia,temp_motor\n2023-01-01 00:00:00-06:00,1\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        landing.scan_readings(spark, str(tmp_path)).collect()
