@@ -260,8 +260,9 @@ def interpolate(
     ``hi`` (at ``i_hi``) becomes ``lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))``.
     Leading and trailing nulls stay null; NaN is a value.
 
-    Neighbours inside a block come from ``lag``/``lead ... IGNORE NULLS`` over
-    the block's sort, which the grid step already produced. Only series longer
+    Neighbours inside a block are the last values so far, going forwards and then
+    backwards: one pass each for all sensors, where ``lag`` and ``lead`` that
+    ignore nulls would take one pass for each sensor. Only series longer
     than one block need the per-block summary that carries neighbours and row
     offsets across block edges; the filter on the block count is a partition
     key, so Catalyst pushes it to the sources and other series skip that work.
@@ -271,18 +272,12 @@ def interpolate(
     grid = _grid_rows(in_runs, bounds, sensors, step_micros, block_slots)
     in_block = Window.partitionBy("pozo", "_run", "_blk", "_nblk").orderBy(*_row_order(sensors))
     ranked = grid.withColumn("_rn", F.row_number().over(in_block).cast("long"))
-    marked = ranked.withColumns({f"_p_{s}": _present(s) for s in sensors})
-    with_near = marked.select(
-        "pozo",
-        "numero_equipo",
-        "_run",
-        "_blk",
-        "_rn",
-        "timestamp",
-        *sensors,
-        *[F.expr(f"lag(_p_{s}, 1) ignore nulls").over(in_block).alias(f"_prev_{s}") for s in sensors],
-        *[F.expr(f"lead(_p_{s}, 1) ignore nulls").over(in_block).alias(f"_next_{s}") for s in sensors],
-    )
+    with_near = ranked
+    for side, place in (("_prev", F.col("_rn")), ("_next", F.col("_rn").desc())):
+        so_far = Window.partitionBy("pozo", "_run", "_blk", "_nblk").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+        near = {f"{side}_{s}": F.last(s, ignorenulls=True).over(so_far) for s in sensors}
+        near |= {f"{side}_pos_{s}": F.last(F.when(F.col(s).isNotNull(), F.col("_rn")), ignorenulls=True).over(so_far) for s in sensors}
+        with_near = with_near.withColumns(near)
 
     if not bounds.multi_block:
         return with_near.select(
@@ -290,8 +285,9 @@ def interpolate(
         ).toDF(*names)
 
     # Per-block summary of multi-block series: row count, first and last non-null per sensor.
+    marked = ranked.where(F.col("_nblk") > 1).withColumns({f"_p_{s}": _present(s) for s in sensors})
     summary = (
-        marked.where(F.col("_nblk") > 1)
+        marked
         .groupBy("pozo", "_run", "_blk", "_nblk")
         .agg(
             F.count(F.lit(1)).alias("_cnt"),
@@ -349,9 +345,8 @@ def interpolate(
 
 def _filled(s: str, i: Column, offset: Column, cprev: Column | None, cnext: Column | None) -> Column:
     """Sensor ``s`` with a null filled from its nearest non-null neighbours (global positions)."""
-    prev, nxt = F.col(f"_prev_{s}"), F.col(f"_next_{s}")
-    i_lo, lo = offset + prev["pos"] - 1, prev["v"]
-    i_hi, hi = offset + nxt["pos"] - 1, nxt["v"]
+    i_lo, lo = offset + F.col(f"_prev_pos_{s}") - 1, F.col(f"_prev_{s}")
+    i_hi, hi = offset + F.col(f"_next_pos_{s}") - 1, F.col(f"_next_{s}")
     if cprev is not None:
         i_lo, lo = F.coalesce(i_lo, cprev["pos"]), F.coalesce(lo, cprev["v"])
         i_hi, hi = F.coalesce(i_hi, cnext["pos"]), F.coalesce(hi, cnext["v"])

@@ -98,3 +98,13 @@ def test_partitioning_changes_nothing(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_all_sensors_find_their_neighbours_in_two_passes(spark):
+    """Looking for neighbours sensor by sensor would read each series twice for every sensor."""
+    rows = [("01", 1, T0, 1.0, None), ("01", 1, T0 + dt.timedelta(minutes=20), 3.0, 2.0)]
+    readings = spark.createDataFrame(rows, "pozo string, numero_equipo int, timestamp timestamp, a double, b double")
+    filled = timeseries.interpolate(readings.select("timestamp", "a", "b", "pozo", "numero_equipo"))
+    assert sorted((r.a, r.b) for r in filled.collect()) == [(1.0, None), (2.0, None), (3.0, 2.0)]
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "lead(" not in plan
