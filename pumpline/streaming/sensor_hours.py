@@ -31,7 +31,8 @@ def summarize(readings: DataFrame) -> DataFrame:
     Readings equal in well, time and all sensors count once.
     """
     sensors = sensor_columns(readings.drop("hour"))
-    hours = readings.select("pozo", "timestamp", "hour", *map(named, sensors)).distinct()
+    # Gathered by hour first, equal readings meet there, and the summaries need no shuffle of their own.
+    hours = readings.select("pozo", "timestamp", "hour", *map(named, sensors)).repartition("pozo", "hour").distinct()
 
     def summary(sensor: str):
         value = F.nanvl(named(sensor), F.lit(None))

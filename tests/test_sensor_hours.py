@@ -53,3 +53,9 @@ def test_late_and_repeated_readings_correct_their_hours(spark, tmp_path, monkeyp
     expected = {k: (len(v), min(v), pytest.approx(sum(v) / len(v)), max(v)) for k, v in expected.items()}
     got = sensor_hours.current_hours(lake).selectExpr("pozo", "unix_seconds(hour) AS at", "sensor", "n_values", "min_value", "mean_value", "max_value")
     assert {tuple(r[:3]): tuple(r[3:]) for r in got.collect()} == expected
+
+
+def test_summaries_take_one_shuffle(spark):
+    readings = spark.createDataFrame([], "pozo string, timestamp timestamp, hour timestamp, frecuencia double, temp_motor double")
+    plan = sensor_hours.summarize(readings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
