@@ -22,7 +22,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -60,18 +60,28 @@ LEDGER_SCHEMA = StructType(
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within it, the session has this setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Within it, adaptive execution spreads little data over all cores, too.
 
     Writing thousands of partitions of a few rows takes its time for the files, not for the bytes.
     """
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "1k")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return _setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def few_listings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, a few tasks for each core list a table's folders; Spark would start one for each folder, up to 10,000."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
 
 
 @dataclass(frozen=True)
@@ -223,7 +233,8 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         """The current version of a table, with every column it ever had; files without one read as nulls."""
         version = self._current(layer, table)
-        return self.spark.read.schema(version.schema).parquet(version.folder)
+        with few_listings(self.spark):
+            return self.spark.read.schema(version.schema).parquet(version.folder)
 
     def exists(self, layer: str, table: str) -> bool:
         return self.version(layer, table) is not None
@@ -292,7 +303,8 @@ class Lake:
             columns = ", ".join(map(column, version.schema.fields))
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{version.folder}'")
         if parts:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            with few_listings(self.spark):
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def publish(self) -> "Lake":
         """Create what is missing and register every written table of the three layers; repeating it changes nothing."""

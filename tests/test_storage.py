@@ -80,3 +80,17 @@ def test_stoppage_text_survives_csv(spark, tmp_path):
     files = spark.createDataFrame([(path.name, f"file://{path}", "eventos")], "file_name string, path string, table_name string")
     rows = landing.scan_text(spark, landing.with_headers(files), multiline=True).collect()
     assert [(r.categoria, r.comentario) for r in rows] == [("", None), (" a ", 'x, "y"\nz '), (" b ", "")]
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, lake):
+    rows = spark.range(300).selectExpr("'x' AS id", "string(id) AS pozo", "1 AS numero_equipo")
+    lake.replace_table("gold", "document_chunks", rows)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        table = lake.read("gold", "document_chunks")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism < 300
+    assert table.count() == 300
