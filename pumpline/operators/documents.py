@@ -13,21 +13,19 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.config import DEFAULT_TZ
-from pumpline.functions.localtime import compact_day, local_day, local_micros, local_minute_text
-from pumpline.functions.numtext import value_text
+from pumpline.functions.localtime import compact_day, local_day, local_minute_text
+from pumpline.functions.numtext import number_texts, value_text
 from pumpline.functions.sensors import named, sensor_columns
 
 # Python workers may not have this package on their path: ship these functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: The minutes of a day as text.
-CLOCK = [f"{minute // 60:02d}:{minute % 60:02d}" for minute in range(24 * 60)]
-
 
 def readings_long(lecturas: DataFrame) -> DataFrame:
     """One row per reading and sensor column, nulls kept: ``pozo, numero_equipo, timestamp, sensor, valor``."""
@@ -74,55 +72,59 @@ def chunk_marks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
     Unlike the chunks themselves, the marks are combined before the shuffle.
     """
-    line = F.xxhash64("timestamp", "sensor", F.col("valor").cast("string"))
+    # The hash takes -0.0 for 0.0, but their lines differ. Hashing every value's text would take far longer.
+    line = F.xxhash64("timestamp", "sensor", "valor", F.when(F.col("valor") == 0, F.col("valor").cast("string")))
     return valid_long.groupBy("pozo", "numero_equipo", local_day(F.col("timestamp"), tz).alias("fecha")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(line.cast("decimal(20,0)")).alias("hashes")
     )
 
 
-def _document(day: str, times: np.ndarray, minutes: list[int], sensors: list[str], values: pa.Array) -> str:
-    """The lines of one day's cells in order; each has its instant, minute of the day, sensor and value."""
-    numbers, absent = (x.to_numpy(zero_copy_only=False) for x in (values, values.is_null()))
-    texts = list(map(repr, numbers.tolist()))
-    for i in np.flatnonzero(absent):
-        texts[i] = "null"
-    places = {sensor: i for i, sensor in enumerate(sorted(set(sensors)))}
-    by_sensor = np.array([places[sensor] for sensor in sensors])
-    order = np.lexsort((~np.signbit(numbers), numbers, absent, by_sensor, times))
-    return "\n".join([f"{day} {CLOCK[minutes[i]]} | {sensors[i]}: {texts[i]}" for i in order.tolist()])
+def _documents(rows: pa.Table, at: np.ndarray, places: np.ndarray, sensors: list[str], values: pa.Array) -> pa.Table:
+    """One text for each day of ``rows``. A cell has its row ``at``, its place in the sorted ``sensors`` and its value."""
+    days, times = rows["_day"].to_numpy()[at], rows["_t"].to_numpy()[at]
+    keys = (places, times, days)
+    order = np.lexsort(keys)
+    if np.logical_and.reduce([np.diff(k[order]) == 0 for k in keys]).any():  # only then do values decide
+        numbers, absent = (x.to_numpy(zero_copy_only=False) for x in (values, values.is_null()))
+        order = np.lexsort((~np.signbit(numbers), numbers, absent, *keys))
+    heads = rows["_head"].combine_chunks().take(pa.array(at[order]))
+    names = pa.array([f"{s}: " for s in sensors], pa.string()).take(pa.array(places[order]))
+    lines = pc.binary_join_element_wise(heads, names, number_texts(values.take(pa.array(order))), "")
+    starts = np.flatnonzero(np.diff(days[order], prepend=days[order[0]] - 1))
+    by_day = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), lines)
+    first = rows.take(pa.array(at[order[starts]])).select(["pozo", "numero_equipo", "fecha"])
+    return first.append_column("content", pc.binary_join(by_day, "\n"))
 
 
 def _chunks(rows: DataFrame, tz: str, cells: Callable[[pa.Table], tuple]) -> DataFrame:
-    """One document per series and local day of ``rows``; ``cells`` lists what a day's rows hold.
+    """One document per series and local day of ``rows``; ``cells`` lists what some rows hold, see ``_documents``.
 
-    Rows are gathered as numbers and become text only in their day's task.
+    Rows are gathered as numbers, each year of a series in one task, and become text there, month by month.
+    So the documents of a series lie together, and can be written without gathering their text.
     """
-    keys = ["pozo", "numero_equipo", "fecha"]
-
-    def render(day_rows: pa.Table) -> pa.Table:
-        first = day_rows.slice(0, 1)
-        content = _document(first["_day"][0].as_py(), *cells(day_rows))
-        return first.select(keys).append_column("content", pa.array([content], pa.string()))
-
-    local = F.pmod(local_micros(F.col("timestamp"), tz), F.lit(86_400_000_000))
+    year = F.year(local_day(F.col("timestamp"), tz))
+    gathered = rows.withColumn("_year", year).repartition("pozo", "numero_equipo", "_year")
     day = local_day(F.col("timestamp"), tz)
-    gathered = rows.select(
-        "pozo",
-        "numero_equipo",
+    dated = gathered.select(
+        "*",
         day.alias("fecha"),
-        day.cast("string").alias("_day"),
+        F.month(day).alias("_month"),
+        F.unix_date(day).alias("_day"),
         F.unix_micros("timestamp").alias("_t"),
-        F.floor(local / F.lit(60_000_000)).cast("int").alias("_minute"),
-        *[named(c) for c in rows.columns if c not in ("pozo", "numero_equipo", "timestamp")],
-    )
+        F.concat(local_minute_text(F.col("timestamp"), tz), F.lit(" | ")).alias("_head"),
+    ).drop("timestamp")
     run = rows.schema["numero_equipo"].dataType.simpleString()
-    chunks = gathered.groupBy(*keys).applyInArrow(render, f"pozo string, numero_equipo {run}, fecha date, content string")
+    chunks = dated.groupBy("pozo", "numero_equipo", "_year", "_month").applyInArrow(
+        lambda month: _documents(month, *cells(month)), f"pozo string, numero_equipo {run}, fecha date, content string"
+    )
     return chunks.select(
         F.concat(
             F.col("pozo"), F.lit("-"), F.col("numero_equipo").cast("string"), F.lit("-"), compact_day(F.col("fecha"))
         ).alias("id"),
         "content",
-        *keys,
+        "pozo",
+        "numero_equipo",
+        "fecha",
     )
 
 
@@ -130,12 +132,15 @@ def daily_chunks(valid_long: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``document_chunks``: lines per well, run and local day, joined by newlines.
 
     Lines are ordered by time, then sensor name (byte order), then value with
-    nulls last. A group holds one day of one series (at most a few thousand
+    nulls last. A group holds one month of one series (some ten thousand
     lines), so collecting it stays bounded however large a well is.
     """
 
     def cells(rows: pa.Table) -> tuple:
-        return rows["_t"].to_numpy(), rows["_minute"].to_pylist(), rows["sensor"].to_pylist(), rows["valor"].combine_chunks()
+        found = rows["sensor"].to_pylist()
+        sensors = sorted(set(found))
+        place = {sensor: i for i, sensor in enumerate(sensors)}
+        return np.arange(len(rows)), np.array([place[sensor] for sensor in found]), sensors, rows["valor"].combine_chunks()
 
     return _chunks(valid_long, tz, cells)
 
@@ -153,9 +158,10 @@ def chunks_of_readings(lecturas: DataFrame, valid: DataFrame, tz: str = DEFAULT_
     )
 
     def cells(rows: pa.Table) -> tuple:
-        chosen = [i for i, flag in enumerate(rows["_passed"][0].as_py()) if flag == "1"]
-        names = [sensors[i] for i in chosen for _ in range(len(rows))]
-        values = pa.concat_arrays([chunk for i in chosen for chunk in rows[f"v{i}"].chunks])
-        return np.tile(rows["_t"].to_numpy(), len(chosen)), rows["_minute"].to_pylist() * len(chosen), names, values
+        flags = rows["_passed"][0].as_py()
+        chosen = sorted((sensors[i], i) for i, flag in enumerate(flags) if flag == "1")
+        values = pa.concat_arrays([chunk for _, i in chosen for chunk in rows[f"v{i}"].chunks])
+        at, places = np.tile(np.arange(len(rows)), len(chosen)), np.repeat(np.arange(len(chosen)), len(rows))
+        return at, places, [sensor for sensor, _ in chosen], values
 
     return _chunks(readings, tz, cells)

@@ -88,6 +88,28 @@ def test_documents_gather_readings_as_numbers_in_line_order(spark):
     assert documents.daily_chunks(documents.valid_sensor_readings(lecturas.withColumnRenamed("a.1", "a"), valid.replace("a.1", "a")), "UTC").first().content == chunk.content.replace("a.1", "a")
 
 
+def test_days_of_a_series_are_gathered_once_and_split_by_local_day(spark):
+    ts = [dt.datetime(2022, 12, 31, 5), dt.datetime(2022, 12, 31, 7), dt.datetime(2023, 1, 1, 5, 50), dt.datetime(2023, 1, 1, 6)]
+    lecturas = spark.createDataFrame([(t, 1.0, "1", 1) for t in ts], "timestamp timestamp, a double, pozo string, numero_equipo int")
+    valid = spark.createDataFrame([("1", 1, "a")], "pozo string, numero_equipo int, sensor string")
+    chunks = documents.chunks_of_readings(lecturas, valid, "America/Mexico_City")
+    exchanges = [line for line in chunks._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    lines = {r.id: r.content.split("\n") for r in chunks.collect()}
+    assert lines == {
+        "1-1-20221230": ["2022-12-30 23:00 | a: 1.0"],
+        "1-1-20221231": ["2022-12-31 01:00 | a: 1.0", "2022-12-31 23:50 | a: 1.0"],
+        "1-1-20230101": ["2023-01-01 00:00 | a: 1.0"],
+    }
+    assert sum("_year" in line for line in exchanges) == 1 and not any("_month" in line for line in exchanges)
+
+
+def test_marks_tell_zeros_nulls_and_values_apart(spark):
+    ts = dt.datetime(2023, 1, 1, 6)
+    rows = [(str(i), 1, ts, "a", v) for i, v in enumerate((0.0, -0.0, None, float("nan"), 1.0))]
+    long = spark.createDataFrame(rows, "pozo string, numero_equipo int, timestamp timestamp, sensor string, valor double")
+    assert len({r.hashes for r in documents.chunk_marks(long, "UTC").collect()}) == 5
+
+
 def test_empty_input_gives_empty_tables_with_full_schema(spark):
     e = fixtures.exports(spark, [], [], [])
     f = LakeFrames(e, as_of="2024-01-01")

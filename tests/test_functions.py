@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pumpline.functions.filenames import route, well_from_name
 from pumpline.functions.ids import file_load_id
 from pumpline.functions.localtime import compact_day, local_day, local_minute_text
-from pumpline.functions.numtext import value_text, value_text_py
+from pumpline.functions.numtext import number_texts, value_text, value_text_py
 from pumpline.functions.timeparse import parse_reading_time, parse_run_date
 
 
@@ -133,3 +134,9 @@ def test_load_ids_are_uuid4_per_file(spark):
         assert len(i) == 36 and i == i.lower() and i[14] == "4" and i[19] in "89ab"
     other = df.select(file_load_id("other-seed", F.col("f")).alias("i")).first().i
     assert other != ids[0]
+
+
+def test_number_texts_of_an_array_follow_the_rule():
+    edges = [10.0**e * f for e in range(-7, 19) for f in (1, -1, 1.5, 0.1 + 0.2, 0.9999999999999999)]
+    values = [None, float("nan"), float("inf"), -0.0, 0.0, 2e23, 5e-324, 123456789.125, *edges]
+    assert number_texts(pa.array(values, pa.float64())).to_pylist() == list(map(value_text_py, values))
