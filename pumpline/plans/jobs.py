@@ -167,7 +167,8 @@ def read_lecturas(lake: Lake) -> DataFrame:
 
 def write_lecturas(lake: Lake, readings: DataFrame, runs: DataFrame) -> None:
     """Resample bronze readings within their runs and write ``lecturas_silver``, one partition per series."""
-    lake.replace_table("silver", "lecturas_silver", timeseries.interpolate(intervals.readings_in_runs(readings, runs)))
+    lecturas = timeseries.interpolate(intervals.readings_in_runs(readings, runs))
+    lake.replace_table("silver", "lecturas_silver", lecturas, gathered=True)
     lake.register("silver", "lecturas_silver")
 
 
@@ -217,7 +218,7 @@ def write_coverage(lake: Lake, min_share: float = DEFAULT_MIN_VALID_SHARE) -> No
 def write_chunks(lake: Lake, tz: str = DEFAULT_TZ) -> None:
     """Write ``document_chunks`` from the written silver readings and coverage table."""
     chunks = documents.chunks_of_readings(read_lecturas(lake), read_gold_cobertura(lake), tz)
-    lake.replace_table("gold", "document_chunks", chunks)
+    lake.replace_table("gold", "document_chunks", chunks, gathered=True)
     lake.register("gold", "document_chunks")
 
 

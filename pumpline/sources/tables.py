@@ -210,7 +210,7 @@ class Lake:
         current = self.path(layer, table)
         return sorted(f"{self.home(layer, table)}/{n}" for n in names if n.startswith("data-") and not current.endswith(f"/{n}"))
 
-    def _write(self, layer: str, table: str, df: DataFrame, mode: str) -> None:
+    def _write(self, layer: str, table: str, df: DataFrame, mode: str, gathered: bool = False) -> None:
         """``replace`` the table, or ``append`` to it or overwrite the ``partitions`` of ``df`` in its current version."""
         parts = PARTITIONS.get((layer, table), ())
         fields = {f.name: StructField(f.name, f.dataType) for f in df.schema.fields}
@@ -221,7 +221,7 @@ class Lake:
         else:
             folder = f"{self.home(layer, table)}/data-{uuid.uuid4().hex[:12]}"
         schema = StructType([f for n, f in fields.items() if n not in parts] + [fields[p] for p in parts])
-        if parts:  # rows gathered by partition give each few files; adaptive execution splits only those too large for a task
+        if parts and not gathered:  # rows gathered by partition give each few files; adaptive execution splits only those too large for a task
             df = df.hint("rebalance", *parts)
         writer = df.write.option("compression", "zstd").option("partitionOverwriteMode", "dynamic")
         with small_tasks(self.spark):
@@ -247,9 +247,12 @@ class Lake:
         """Write rows, replacing only the partitions present in ``df``."""
         self._write(layer, table, df, "partitions")
 
-    def replace_table(self, layer: str, table: str, df: DataFrame) -> None:
-        """Replace a whole table, which ``df`` may itself read. Until all is written, readers see the old version."""
-        self._write(layer, table, df, "replace")
+    def replace_table(self, layer: str, table: str, df: DataFrame, gathered: bool = False) -> None:
+        """Replace a whole table, which ``df`` may itself read. Until all is written, readers see the old version.
+
+        ``gathered``: each partition's rows lie in a few tasks already, so they are written without another shuffle.
+        """
+        self._write(layer, table, df, "replace", gathered)
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, keys: DataFrame) -> None:
         """Replace the partitions that ``keys`` names by the rows of ``df``; the others keep their files.
