@@ -1,8 +1,8 @@
 """Bronze rows: typed export rows with lineage.
 
 Each function maps export rows (text dates, source file name) to the rows of
-one bronze table. All work is per row, so these steps never shuffle: they run
-inside the scan's stage, whatever the size of a file or a well.
+one bronze table. All work is per row, or a join with the short list of files, so these
+steps never shuffle the rows: they run inside the scan's stage, whatever the size of a file or a well.
 """
 
 from __future__ import annotations
@@ -34,29 +34,32 @@ class LoadRun:
     field_code: str = DEFAULT_FIELD
 
 
-def with_lineage(df: DataFrame, table_name: str, run: LoadRun, file_col: str = "source_file") -> DataFrame:
+def with_lineage(
+    df: DataFrame, table_name: str, run: LoadRun, file_col: str = "source_file", files: DataFrame | None = None
+) -> DataFrame:
     """Append ``pozo, id_ingestion, source_file, ingestion_timestamp``.
 
     ``pozo`` comes from the file name and fails the query, naming the file, when
     the name does not fit the export kind. All rows of a file share one id and
     one load instant.
+
+    ``files`` has each file to keep once, in the column ``source_file``. With it, wells and
+    ids are made once for each file and joined to its rows.
     """
     name = F.col(file_col)
-    return df.withColumns(
-        {
-            "pozo": well_from_name(name, table_name, run.field_code),
-            "id_ingestion": file_load_id(run.seed, name),
-            "source_file": name,
-            "ingestion_timestamp": F.lit(run.loaded_at).cast("timestamp"),
-        }
-    )
+    origin = {"pozo": well_from_name(name, table_name, run.field_code), "id_ingestion": file_load_id(run.seed, name)}
+    loaded_at = F.lit(run.loaded_at).cast("timestamp")
+    if files is not None:
+        rows = df.withColumn("source_file", name)
+        return rows.join(files.select("source_file").withColumns(origin), "source_file").withColumn("ingestion_timestamp", loaded_at)
+    return df.withColumns(origin | {"source_file": name, "ingestion_timestamp": loaded_at})
 
 
 def _optional(df: DataFrame, name: str, dtype: str = "string"):
     return (F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name)
 
 
-def bronze_readings(exports: DataFrame, run: LoadRun) -> DataFrame:
+def bronze_readings(exports: DataFrame, run: LoadRun, files: DataFrame | None = None) -> DataFrame:
     """``sensor_data`` rows: parsed time, every sensor as double, lineage. Null times stay."""
     sensors = sensor_columns(exports)
     typed = exports.select(
@@ -64,11 +67,11 @@ def bronze_readings(exports: DataFrame, run: LoadRun) -> DataFrame:
         *[named(s).cast("double").alias(s) for s in sensors],
         F.col("source_file"),
     )
-    out = with_lineage(typed, BRONZE_READINGS, run)
+    out = with_lineage(typed, BRONZE_READINGS, run, files=files)
     return out.select("timestamp", *map(named, sensors), "pozo", "id_ingestion", "source_file", "ingestion_timestamp")
 
 
-def bronze_runs(exports: DataFrame, run: LoadRun) -> DataFrame:
+def bronze_runs(exports: DataFrame, run: LoadRun, files: DataFrame | None = None) -> DataFrame:
     """``equipos`` rows: descriptive columns as given, parsed start and end, lineage."""
     typed = exports.select(
         _optional(exports, "numero_equipo", "int"),
@@ -79,7 +82,7 @@ def bronze_runs(exports: DataFrame, run: LoadRun) -> DataFrame:
         parse_run_date(F.col("fecha_salida_operacion")).alias("fecha_salida_operacion"),
         F.col("source_file"),
     )
-    out = with_lineage(typed, BRONZE_RUNS, run)
+    out = with_lineage(typed, BRONZE_RUNS, run, files=files)
     return out.select(
         "numero_equipo",
         "modelo_bomba",
@@ -94,7 +97,7 @@ def bronze_runs(exports: DataFrame, run: LoadRun) -> DataFrame:
     )
 
 
-def bronze_stoppages(exports: DataFrame, run: LoadRun) -> DataFrame:
+def bronze_stoppages(exports: DataFrame, run: LoadRun, files: DataFrame | None = None) -> DataFrame:
     """``eventos`` rows: stop and restart renamed to ``fecha_inicio``/``fecha_fin`` and parsed.
 
     Text columns are kept exactly as exported; a file without ``comentario``
@@ -108,7 +111,7 @@ def bronze_stoppages(exports: DataFrame, run: LoadRun) -> DataFrame:
         _optional(exports, "comentario"),
         F.col("source_file"),
     )
-    out = with_lineage(typed, BRONZE_STOPPAGES, run)
+    out = with_lineage(typed, BRONZE_STOPPAGES, run, files=files)
     return out.select(
         "categoria_principal",
         "categoria_secundaria",

@@ -9,7 +9,9 @@ position, each sensor on its own.
 
 Scale design. A series can be arbitrarily long (one far-future reading in an
 open run stretches its grid) and one well may hold a large share of all rows,
-so no step keeps a whole series in one task:
+so no step keeps more than a block of a series, ``block_slots`` grid slots, in one task.
+Nearly all series fit into one block. They are filled reading by reading, and their
+empty slots become rows in the last step. For longer ones:
 
 * grid slots are generated in two levels, blocks first, spread by a
   repartition, then slots inside each block;
@@ -23,9 +25,9 @@ so no step keeps a whole series in one task:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pumpline.config import GRID_STEP_MICROS
@@ -87,6 +89,10 @@ class GridBounds:
     n_series: int
     multi_block: bool
 
+    def only(self, condition: str) -> GridBounds:
+        """The bounds of the series that meet ``condition``."""
+        return replace(self, table=self.table.where(condition))
+
     def side(self) -> DataFrame:
         """The bounds as a join side: broadcast when their checked row count allows it."""
         return F.broadcast(self.table) if self.n_series <= BROADCAST_SERIES_MAX else self.table
@@ -260,15 +266,65 @@ def interpolate(
     ``hi`` (at ``i_hi``) becomes ``lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))``.
     Leading and trailing nulls stay null; NaN is a value.
 
-    Neighbours inside a block are the last values so far, going forwards and then
-    backwards: one pass each for all sensors, where ``lag`` and ``lead`` that
-    ignore nulls would take one pass for each sensor. Only series longer
-    than one block need the per-block summary that carries neighbours and row
-    offsets across block edges; the filter on the block count is a partition
-    key, so Catalyst pushes it to the sources and other series skip that work.
+    Series of one block, nearly all, are filled reading by reading. Longer ones go
+    through every slot, with a per-block summary that carries neighbours and row
+    offsets across block edges.
     """
     in_runs, sensors, names = _plain_names(in_runs)
     bounds = grid_bounds(in_runs, step_micros, block_slots)
+    filled = _fill_short_series(in_runs, bounds.only("_nblk = 1"), sensors, step_micros)
+    if bounds.multi_block:
+        filled = filled.unionByName(_fill_long_series(in_runs, bounds.only("_nblk > 1"), sensors, step_micros, block_slots))
+    return filled.toDF(*names)
+
+
+def _fill_short_series(in_runs: DataFrame, bounds: GridBounds, sensors: tuple[str, ...], step_micros: int) -> DataFrame:
+    """Grid and fill series of one block each.
+
+    Only readings are sorted. Each knows its row position, its nearest values and
+    the number of empty slots that follow it; these become rows in the last step.
+    """
+    tagged = _on_grid_readings(in_runs, bounds, step_micros, carry=("grid_slots",))
+    readings = tagged.where("_on_grid").select("pozo", "numero_equipo", "_slot", "grid_slots", "timestamp", *sensors)
+    series = Window.partitionBy("pozo", "numero_equipo")
+    by_value = [F.col(s).asc_nulls_last() for s in sensors]
+    row = F.row_number().over(series.orderBy("_slot", *by_value))
+    ranked = readings.repartition(_partitions(in_runs), "pozo", "numero_equipo").withColumn("_row", row)
+    # Rows so far: the readings, and one for each slot without any.
+    place = F.col("_row") + F.col("_slot") - F.dense_rank().over(series.orderBy("_slot"))
+    placed = ranked.withColumn("_rn", (place + 1).cast("long")).drop("_row")
+
+    def nearest(side: str, window: WindowSpec) -> dict[str, Column]:
+        values = {f"{side}_{s}": F.last(s, ignorenulls=True).over(window) for s in sensors}
+        places = {s: F.last(F.when(F.col(s).isNotNull(), F.col("_rn")), ignorenulls=True) for s in sensors}
+        return values | {f"{side}_pos_{s}": p.over(window) for s, p in places.items()}
+
+    forwards, backwards = series.orderBy("_slot", *by_value), series.orderBy(F.desc("_rn"))
+    near = placed.withColumns(nearest("_prev", forwards.rowsBetween(Window.unboundedPreceding, 0)))
+    following = F.coalesce(F.lag("_slot").over(backwards), F.col("grid_slots"))
+    near = near.withColumns(
+        nearest("_next", backwards.rowsBetween(Window.unboundedPreceding, -1))
+        | {"_empty": F.greatest(following - F.col("_slot") - 1, F.lit(0))}
+    )
+    rows = near.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), "_empty")))
+
+    def value(s: str) -> Column:
+        measured = F.when(F.col("_k") == 0, F.col(s))
+        return F.coalesce(measured, _line(s, F.col("_rn") + F.col("_k") - 1, F.lit(0), None, None)).alias(s)
+
+    time = F.timestamp_micros(F.unix_micros("timestamp") + F.col("_k") * F.lit(step_micros))
+    return rows.select(time.alias("timestamp"), *map(value, sensors), "pozo", "numero_equipo")
+
+
+def _fill_long_series(
+    in_runs: DataFrame, bounds: GridBounds, sensors: tuple[str, ...], step_micros: int, block_slots: int
+) -> DataFrame:
+    """Grid and fill series of several blocks each, block by block.
+
+    Neighbours inside a block are the last values so far, going forwards and then
+    backwards: one pass each for all sensors, where ``lag`` and ``lead`` that
+    ignore nulls would take one pass for each sensor.
+    """
     grid = _grid_rows(in_runs, bounds, sensors, step_micros, block_slots)
     in_block = Window.partitionBy("pozo", "_run", "_blk", "_nblk").orderBy(*_row_order(sensors))
     ranked = grid.withColumn("_rn", F.row_number().over(in_block).cast("long"))
@@ -279,13 +335,8 @@ def interpolate(
         near |= {f"{side}_pos_{s}": F.last(F.when(F.col(s).isNotNull(), F.col("_rn")), ignorenulls=True).over(so_far) for s in sensors}
         with_near = with_near.withColumns(near)
 
-    if not bounds.multi_block:
-        return with_near.select(
-            "timestamp", *[_filled(s, F.col("_rn") - 1, F.lit(0), None, None) for s in sensors], "pozo", "numero_equipo"
-        ).toDF(*names)
-
-    # Per-block summary of multi-block series: row count, first and last non-null per sensor.
-    marked = ranked.where(F.col("_nblk") > 1).withColumns({f"_p_{s}": _present(s) for s in sensors})
+    # Per-block summary: row count, first and last non-null per sensor.
+    marked = ranked.withColumns({f"_p_{s}": _present(s) for s in sensors})
     summary = (
         marked
         .groupBy("pozo", "_run", "_blk", "_nblk")
@@ -340,15 +391,19 @@ def interpolate(
         *[_filled(s, i, offset, F.col(f"_cprev_{s}"), F.col(f"_cnext_{s}")) for s in sensors],
         "pozo",
         "numero_equipo",
-    ).toDF(*names)
+    )
 
 
-def _filled(s: str, i: Column, offset: Column, cprev: Column | None, cnext: Column | None) -> Column:
+def _filled(s: str, i: Column, offset: Column, cprev: Column, cnext: Column) -> Column:
     """Sensor ``s`` with a null filled from its nearest non-null neighbours (global positions)."""
+    return F.coalesce(F.col(s), _line(s, i, offset, cprev, cnext)).alias(s)
+
+
+def _line(s: str, i: Column, offset: Column, cprev: Column | None, cnext: Column | None) -> Column:
+    """The value at position ``i`` on the line between the nearest non-null neighbours of sensor ``s``."""
     i_lo, lo = offset + F.col(f"_prev_pos_{s}") - 1, F.col(f"_prev_{s}")
     i_hi, hi = offset + F.col(f"_next_pos_{s}") - 1, F.col(f"_next_{s}")
     if cprev is not None:
         i_lo, lo = F.coalesce(i_lo, cprev["pos"]), F.coalesce(lo, cprev["v"])
         i_hi, hi = F.coalesce(i_hi, cnext["pos"]), F.coalesce(hi, cnext["v"])
-    line = lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))
-    return F.when(F.col(s).isNotNull(), F.col(s)).otherwise(line).alias(s)
+    return lo + (i - i_lo) * ((hi - lo) / (i_hi - i_lo))

@@ -84,21 +84,22 @@ def write_bronze(lake: Lake, plan: IngestPlan, run: bronze.LoadRun, tables: tupl
     A kind of export of which no file has arrived yet gets an empty table, so that later layers can read it.
     """
     builders = {
-        BRONZE_READINGS: (plan.snapshot.readings, lambda df: bronze.bronze_readings(df, run)),
-        BRONZE_RUNS: (plan.snapshot.runs, lambda df: bronze.bronze_runs(df, run)),
-        BRONZE_STOPPAGES: (plan.snapshot.stoppages, lambda df: bronze.bronze_stoppages(df, run)),
+        BRONZE_READINGS: (plan.snapshot.readings, bronze.bronze_readings),
+        BRONZE_RUNS: (plan.snapshot.runs, bronze.bronze_runs),
+        BRONZE_STOPPAGES: (plan.snapshot.stoppages, bronze.bronze_stoppages),
     }
     planned = {row.table_name for row in plan.files.select("table_name").distinct().collect()}
     for table in tables:
         source, build = builders[table]
         if table not in planned:
             if not lake.exists("bronze", table):
-                lake.replace_table("bronze", table, build(source.limit(0)))
+                lake.replace_table("bronze", table, build(source.limit(0), run))
                 lake.register("bronze", table)
             continue
         names = plan.files.where(F.col("table_name") == table).select(F.col("file_name").alias("source_file"))
-        rows = source.join(names, "source_file", "left_semi")
-        lake.replace_files(table, build(rows))
+        # Rows are gathered by file as exported, before wells and load ids make them wider.
+        rows = source.join(names, "source_file", "left_semi").hint("rebalance", "source_file")
+        lake.replace_files(table, build(rows, run, names), gathered=True)
         lake.register("bronze", table)
 
 

@@ -22,7 +22,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -62,12 +62,15 @@ LEDGER_SCHEMA = StructType(
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Within it, the session has this setting."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -78,6 +81,11 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, adaptive execution keeps several tasks for each core, so that no core waits long for the largest one."""
+    return _setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", str(4 * spark.sparkContext.defaultParallelism))
+
+
 def few_listings(spark: SparkSession) -> AbstractContextManager[None]:
     """Within it, a few tasks for each core list a table's folders; Spark would start one for each folder, up to 10,000."""
     tasks = 4 * spark.sparkContext.defaultParallelism
@@ -224,7 +232,7 @@ class Lake:
         if parts and not gathered:  # rows gathered by partition give each few files; adaptive execution splits only those too large for a task
             df = df.hint("rebalance", *parts)
         writer = df.write.option("compression", "zstd").option("partitionOverwriteMode", "dynamic")
-        with small_tasks(self.spark):
+        with small_tasks(self.spark), even_tasks(self.spark) if parts else nullcontext():
             writer.mode("overwrite" if mode == "partitions" else "append").partitionBy(*parts).parquet(folder)
         if before is None or folder != before.folder or schema != before.schema:
             self._publish(layer, table, before, folder, schema)
@@ -239,13 +247,13 @@ class Lake:
     def exists(self, layer: str, table: str) -> bool:
         return self.version(layer, table) is not None
 
-    def replace_files(self, table: str, df: DataFrame) -> None:
-        """Write bronze rows, replacing only the partitions of the files present in ``df``."""
-        self.replace_present("bronze", table, df)
+    def replace_files(self, table: str, df: DataFrame, gathered: bool = False) -> None:
+        """Write bronze rows, replacing only the partitions of the files present in ``df``; ``gathered`` as in ``replace_table``."""
+        self.replace_present("bronze", table, df, gathered)
 
-    def replace_present(self, layer: str, table: str, df: DataFrame) -> None:
+    def replace_present(self, layer: str, table: str, df: DataFrame, gathered: bool = False) -> None:
         """Write rows, replacing only the partitions present in ``df``."""
-        self._write(layer, table, df, "partitions")
+        self._write(layer, table, df, "partitions", gathered)
 
     def replace_table(self, layer: str, table: str, df: DataFrame, gathered: bool = False) -> None:
         """Replace a whole table, which ``df`` may itself read. Until all is written, readers see the old version.

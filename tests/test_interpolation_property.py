@@ -108,3 +108,13 @@ def test_all_sensors_find_their_neighbours_in_two_passes(spark):
     assert sorted((r.a, r.b) for r in filled.collect()) == [(1.0, None), (2.0, None), (3.0, 2.0)]
     plan = filled._jdf.queryExecution().optimizedPlan().toString()
     assert "lead(" not in plan
+
+
+def test_empty_slots_become_rows_after_the_windows(spark):
+    """Made before them, they would be shuffled and sorted along with the readings."""
+    rows = [("01", 1, T0, 1.0), ("01", 1, T0 + dt.timedelta(days=1), 145.0)]
+    readings = spark.createDataFrame(rows, "pozo string, numero_equipo int, timestamp timestamp, a double")
+    filled = timeseries.interpolate(readings.select("timestamp", "a", "pozo", "numero_equipo"))
+    assert sorted(r.a for r in filled.collect()) == [float(i) for i in range(1, 146)]
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.index("Generate explode") < plan.index("Window")
