@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpline.session import stored
+
 # Words that may stand between the parts of a sensor's name in a Spanish question.
 LINK_WORDS = r"\W+(?:(?:de|del|la|el)\W+)*"
 
@@ -53,7 +55,8 @@ def chunk_retrieval(chunks: DataFrame, questions: DataFrame, k: int = 5) -> Data
     one that names nothing known, or is null, gets none.
     """
     found = F.array_sort(F.array_distinct(F.regexp_extract_all("content", F.lit(r"\| (.+): "), F.lit(1))))
-    index = chunks.select("id", "pozo", "fecha", found.alias("has"))
+    # Finding the sensors reads every line of every chunk, so it is done once.
+    index = stored(chunks.select("id", "pozo", "fecha", found.alias("has")), "chunk-index")
     by_sensor = index.withColumn("sensor", F.explode("has"))
     # One name per sensor column of the lake.
     sensors = sorted(r.sensor for r in by_sensor.select("sensor").distinct().collect())
@@ -80,4 +83,6 @@ def chunk_retrieval(chunks: DataFrame, questions: DataFrame, k: int = 5) -> Data
     matches = in_well.select(*columns).unionByName(on_day.select(*columns)).unionByName(by_name.select(*columns))
     best = Window.partitionBy("question_id").orderBy(F.desc(F.size("sensors")), F.desc("fecha"), "id")
     ranked = matches.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    # Stored, the answers have a known size: if they are few, they go to the chunks' texts instead of the texts to them.
+    ranked = stored(ranked.select("question_id", "rank", "id", "sensors"), "answers")
     return ranked.join(chunks.select("id", "content"), "id").select("question_id", "rank", "id", "sensors", "content")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumpline.config import DEFAULT_MIN_VALID_SHARE, DEFAULT_TZ
 from pumpline.operators import bronze, documents, intervals, profile, timeseries
-from pumpline.session import shared_dir
+from pumpline.session import stored
 from pumpline.sources.exports import Exports, load_exports
 
 
@@ -76,14 +76,13 @@ class LakeFrames:
 
     @cached_property
     def lecturas_stored(self) -> DataFrame:
-        """The silver readings checkpointed in the shared folder, for plans that read them twice.
+        """The silver readings stored in the shared folder, for plans that read them twice.
 
         Gold reads the readings once for coverage and again for the chunks;
         materializing them once (as the daily jobs do with the written table)
         keeps the resampling from running twice.
         """
-        shared_dir(self.exports.readings.sparkSession)
-        return self.lecturas.checkpoint(eager=True)
+        return stored(self.lecturas, "lecturas")
 
     # Gold
     @cached_property

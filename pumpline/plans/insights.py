@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pumpline.config import DEFAULT_TZ
 from pumpline.operators import kpis, retrieval, stoppage_audit, stoppage_risk, warning_signs
 from pumpline.plans.frames import LakeFrames
-from pumpline.plans.refresh import fresh_lake, publish_chunks
-from pumpline.sources.exports import table_path
+from pumpline.plans.refresh import fresh_lake
+from pumpline.session import stored
+from pumpline.sources.exports import load_exports, table_path
+from pumpline.sources.tables import even_tasks
 
 
 def _now() -> dt.datetime:
@@ -36,15 +38,22 @@ def well_monthly_kpis(
     return lake.read("gold", "well_monthly_kpis")
 
 
+def _daily_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily chunks, stored once in a few large files: searching reads them several times, but never by series."""
+    chunks = LakeFrames(load_exports(spark, source_dir, with_ledger=False)).daily_chunks
+    with even_tasks(spark):
+        return stored(chunks, "daily-chunks")
+
+
 def chunk_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """A vector for every daily chunk."""
-    return retrieval.chunk_embeddings(publish_chunks(spark, source_dir))
+    return retrieval.chunk_embeddings(_daily_chunks(spark, source_dir))
 
 
 def chunk_retrieval(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily chunks that best answer each of the operators' questions."""
     questions = spark.read.parquet(table_path(source_dir, "operator_questions"))
-    return retrieval.chunk_retrieval(publish_chunks(spark, source_dir), questions)
+    return retrieval.chunk_retrieval(_daily_chunks(spark, source_dir), questions)
 
 
 def stoppage_prediction(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -175,3 +175,13 @@ def test_features_use_no_later_reading(spark):
     whole = drift_features(readings).where(F.col("at") <= F.lit(cut))
     past = drift_features(readings.where(F.col("timestamp") < F.lit(cut)))
     assert sorted(map(str, whole.collect())) == sorted(map(str, past.collect()))
+
+
+def test_a_search_reads_the_lines_of_each_chunk_once(spark):
+    """Looking for sensors in the lines takes most of the time, and each kind of question needs them."""
+    content = "2023-01-01 00:00 | frecuencia: 60.0\n2023-01-01 00:00 | temp_motor: 90.5"
+    chunks = spark.createDataFrame([("417-1-20230101", "417", content)], "id string, pozo string, content string")
+    questions = spark.createDataFrame([(1, "frecuencia del pozo 417"), (2, "temp motor")], "question_id long, question string")
+    found = chunk_retrieval(chunks.selectExpr("*", "date'2023-01-01' AS fecha"), questions)
+    assert sorted((r.question_id, r.sensors) for r in found.collect()) == [(1, ["frecuencia"]), (2, ["temp_motor"])]
+    assert "regexp_extract_all(content" not in found._jdf.queryExecution().optimizedPlan().toString()
