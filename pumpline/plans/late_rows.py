@@ -38,7 +38,7 @@ def update_silver(lake: Lake, series: DataFrame, as_of: dt.datetime | str | None
     """Resample ``series`` from all of bronze, then rebuild the small silver tables."""
     readings, runs, _ = jobs.read_bronze(lake)
     lecturas = timeseries.interpolate(intervals.readings_in_runs(readings, with_keys(runs, series)))
-    lake.replace_partitions("silver", "lecturas_silver", lecturas, series)
+    lake.replace_partitions("silver", "lecturas_silver", lecturas, series, gathered=True)
     jobs.write_series_and_runs(lake, as_of)
 
 

@@ -262,9 +262,11 @@ class Lake:
         """
         self._write(layer, table, df, "replace", gathered)
 
-    def replace_partitions(self, layer: str, table: str, df: DataFrame, keys: DataFrame) -> None:
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, keys: DataFrame, gathered: bool = False) -> None:
         """Replace the partitions that ``keys`` names by the rows of ``df``; the others keep their files.
 
+        ``gathered`` is as in ``replace_table``.
+
         A dynamic overwrite leaves partitions that get no new rows as they were;
         those that still hold an old file afterwards are emptied. Spark can't
         name a partition of a null value: to empty one, the table is written anew.
@@ -275,7 +277,7 @@ class Lake:
             return self.read(layer, table).select(*parts, F.col("_metadata.file_path").alias("file")).distinct()
 
         old = stored(with_keys(files(), keys.select(*parts)), "old-files")
-        self._write(layer, table, df, "partitions")
+        self._write(layer, table, df, "partitions", gathered)
         self.register(layer, table)
         stale = stored(with_keys(files(), old).select(*parts).distinct(), "stale-partitions")
         if not stale.where(" OR ".join(f"`{p}` IS NULL" for p in parts)).isEmpty():

@@ -94,3 +94,14 @@ def test_many_partitions_are_listed_by_few_tasks(spark, lake):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism < 300
     assert table.count() == 300
+
+
+def test_gathered_rows_replace_partitions_from_where_they_are(spark, lake):
+    schema = "id string, content string, fecha date, pozo string, numero_equipo int"
+    rows = spark.createDataFrame([(str(i), "x", None, "7", 1) for i in range(8)], schema).repartition(2)
+    lake.replace_table("gold", "document_chunks", rows)
+    lake.register("gold", "document_chunks")
+    lake.replace_partitions("gold", "document_chunks", rows, rows.select("pozo", "numero_equipo").distinct(), gathered=True)
+    # Another shuffle would have brought them into one file.
+    assert len(glob.glob(f"{lake.path('gold', 'document_chunks')}/pozo=7/numero_equipo=1/*.parquet")) == 2
+    assert lake.read("gold", "document_chunks").count() == 8
